@@ -33,21 +33,25 @@ def _bad_count(token: Column) -> Column:
     return ~token.rlike(_INTEGER_TOKEN) | token.try_cast("bigint").isNull()
 
 
-def parse_count_lines(count_lines: DataFrame, key: str = "entry_id") -> DataFrame:
-    """Visible, de-duplicated count lines with their tokens and a verdict:
-    ``path, line_no, tokens, malformed`` (plus ``written_at`` when present).
+def judge_lines(rows: DataFrame) -> DataFrame:
+    """Tokenise count lines and judge each one:
+    ``path, line_no, [written_at,] tokens, malformed``.
 
     A line is malformed when it has an odd number of tokens or a count that
     is not an optional sign and ASCII digits within signed 64 bits.
     """
+    toks = raw_tokens("text")
+    malformed = (F.size(toks) % 2 == 1) | F.exists(_count_tokens(toks), _bad_count)
+    extra = ["written_at"] if "written_at" in rows.columns else []
+    return rows.select("path", "line_no", *extra, toks.alias("tokens"), malformed.alias("malformed"))
+
+
+def parse_count_lines(count_lines: DataFrame, key: str = "entry_id") -> DataFrame:
+    """Visible count lines, once per ``key``, tokenised and judged."""
     cols = ["entry_id", "path", "line_no", "text"]
     if "written_at" in count_lines.columns:
         cols.append("written_at")
-    once = distinct_by_key(visible_rows(count_lines.select(*cols)), key)
-    toks = raw_tokens("text")
-    malformed = (F.size(toks) % 2 == 1) | F.exists(_count_tokens(toks), _bad_count)
-    extra = ["written_at"] if "written_at" in cols else []
-    return once.select("path", "line_no", *extra, toks.alias("tokens"), malformed.alias("malformed"))
+    return judge_lines(distinct_by_key(visible_rows(count_lines.select(*cols)), key))
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:

@@ -1,0 +1,67 @@
+"""Versioned tables written from ``foreachBatch``.
+
+A streaming job publishes batch ``N`` by writing a complete new version to
+``<table>/v=<N>``; the version counts only once its ``_SUCCESS`` marker is
+there.  A replayed batch (after a crash between the write and the stream's
+own commit) rewrites the same version from the same inputs, so publishing is
+idempotent, and readers never see a half-written version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v="
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
+    fs, hpath, _ = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def version_path(table: str, version: int) -> str:
+    return f"{table.rstrip('/')}/{_PREFIX}{version:012d}"
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Versions of ``table`` whose write completed, in ascending order."""
+    fs, root, jvm = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(_PREFIX):]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
+    """Newest committed version (optionally older than ``before``), or None."""
+    versions = [v for v in committed_versions(spark, table) if before is None or v < before]
+    return versions[-1] if versions else None
+
+
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    """Write ``df`` as version ``version`` of ``table`` (replacing a partial one)."""
+    df.write.mode("overwrite").parquet(version_path(table, version))
+
+
+def read_version(spark: SparkSession, table: str, version: int | None, schema: str) -> DataFrame:
+    """Version ``version`` of ``table``, or an empty frame when it is None."""
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(table, version))
+
+
+def read_latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest committed version of ``table`` (empty when none exists)."""
+    return read_version(spark, table, latest_version(spark, table), schema)
