@@ -46,16 +46,19 @@ def with_positions(
     range-partitioned and sorted in that order.
     """
     n = num_partitions or _shuffle_partitions(df)
-    keys = [F.col(g) for g in group_cols] + list(order)
+    # Every column is appended as a trailing tie-breaker.  The leading keys
+    # are already unique, so the order does not change; but the exchange
+    # now needs every column, so the size branch below cannot be pruned to a
+    # narrower -- hence different, separately sampled -- exchange.  Both
+    # branches then read one shared, reused range shuffle.
+    keys = [F.col(g) for g in group_cols] + list(order) + [F.col(c) for c in df.columns]
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_RID, F.monotonically_increasing_id())
     )
-    sizes = tagged.groupBy(_PID, *group_cols).agg(
-        F.count(F.lit(1)).alias(_N), F.min(_RID).alias(_FIRST)
-    )
+    sizes = tagged.groupBy(_PID, *group_cols).agg(F.count(F.lit(1)).alias(_N), F.min(_RID).alias(_FIRST))
     earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1
     )

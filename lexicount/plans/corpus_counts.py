@@ -90,6 +90,116 @@ SPACE_WORD_COUNT_SQL = _ranked_sql("space")
 
 READ_CORPUS_LINES_SQL = CORPUS_LINES_SQL + "SELECT line_id, path, line_no, text FROM corpus"
 
+# Documents as corpus input: one row per doc_id, NULL text has no tokens.
+DOCUMENT_LINES_SQL = """
+WITH corpus AS (SELECT doc_id AS line_id, NULL::VARCHAR AS path, text FROM documents)
+"""
+
+
+def _counts_sql(mode: str) -> str:
+    return f"SELECT word, count(*)::BIGINT AS cnt FROM ({_tokens_sql(mode)}) GROUP BY word"
+
+
+def _ranked_from(prefix: str, mode: str) -> str:
+    key = "word" if mode == "normalized" else utf16_key_sql("word")
+    return (
+        prefix
+        + f", counts AS ({_counts_sql(mode)})\n"
+        + f"SELECT word, cnt, row_number() OVER (ORDER BY cnt DESC, {key}) AS pos FROM counts"
+    )
+
+
+DOCUMENTS_WORD_COUNT_SQL = _ranked_from(DOCUMENT_LINES_SQL, "raw")
+DOCUMENTS_NORMALIZED_WORD_COUNT_SQL = _ranked_from(DOCUMENT_LINES_SQL, "normalized")
+DOCUMENTS_SPACE_WORD_COUNT_SQL = _ranked_from(DOCUMENT_LINES_SQL, "space")
+
+# Unranked totals, as the running (streaming) counts publish them.
+WORD_TOTALS_SQL = CORPUS_LINES_SQL + _counts_sql("raw")
+NORMALIZED_WORD_TOTALS_SQL = CORPUS_LINES_SQL + _counts_sql("normalized")
+
+
+def _token_list_sql(mode: str) -> str:
+    if mode == "raw":
+        return f"regexp_extract_all(text, {RAW_TOKEN_SQL})"
+    if mode == "space":
+        return f"regexp_extract_all(text, {SPACE_TOKEN_SQL})"
+    cleaned = f"list_transform(regexp_extract_all(text, {RAW_TOKEN_SQL}), lambda t: {normalize_sql('t')})"
+    return f"list_filter({cleaned}, lambda t: t <> '')"
+
+
+def _tokenize_sql(mode: str) -> str:
+    return CORPUS_LINES_SQL + (
+        "SELECT line_id, generate_subscripts(toks, 1)::BIGINT AS token_no, unnest(toks) AS token "
+        f"FROM (SELECT line_id, {_token_list_sql(mode)} AS toks FROM corpus)"
+    )
+
+
+TOKENIZE_RAW_SQL = _tokenize_sql("raw")
+TOKENIZE_SPACE_SQL = _tokenize_sql("space")
+TOKENIZE_NORMALIZED_SQL = _tokenize_sql("normalized")
+
+_ALL_MODE_COUNTS_SQL = (
+    CORPUS_LINES_SQL
+    + ", mode_counts AS ("
+    + " UNION ALL ".join(f"SELECT '{m}' AS mode, word, cnt FROM ({_counts_sql(m)})" for m in MODES)
+    + ")\n"
+)
+
+CORPUS_TOTALS_SQL = _ALL_MODE_COUNTS_SQL + (
+    "SELECT m.mode, coalesce(count(c.word), 0)::BIGINT AS n_words, coalesce(sum(c.cnt), 0)::BIGINT AS n_tokens "
+    "FROM (VALUES ('raw'), ('space'), ('normalized')) m(mode) LEFT JOIN mode_counts c USING (mode) GROUP BY m.mode"
+)
+
+FREQUENCY_OF_FREQUENCIES_SQL = _ALL_MODE_COUNTS_SQL + (
+    "SELECT mode, cnt, count(*)::BIGINT AS n_words FROM mode_counts GROUP BY mode, cnt"
+)
+
+TOKENIZER_DISAGREEMENTS_SQL = CORPUS_LINES_SQL + (
+    f", r AS ({_counts_sql('raw')}), s AS ({_counts_sql('space')})\n"
+    "SELECT coalesce(r.word, s.word) AS word, coalesce(r.cnt, 0)::BIGINT AS raw_cnt, "
+    "coalesce(s.cnt, 0)::BIGINT AS space_cnt FROM r FULL OUTER JOIN s ON r.word = s.word "
+    "WHERE coalesce(r.cnt, 0) <> coalesce(s.cnt, 0)"
+)
+
+NORMALIZATION_MAP_SQL = CORPUS_LINES_SQL + (
+    f", r AS ({_counts_sql('raw')})\n"
+    f"SELECT {normalize_sql('word')} AS word, word AS token, cnt FROM r WHERE {normalize_sql('word')} <> ''"
+)
+
+FILE_WORD_COUNTS_SQL = CORPUS_LINES_SQL + (
+    f"SELECT path, word, count(*)::BIGINT AS cnt FROM ({_tokens_sql('raw')}) GROUP BY path, word"
+)
+
+FILE_TOTALS_SQL = CORPUS_LINES_SQL + (
+    f", fw AS (SELECT path, word, count(*) AS cnt FROM ({_tokens_sql('raw')}) GROUP BY path, word),\n"
+    "ft AS (SELECT path, sum(cnt)::BIGINT AS n_tokens, count(*)::BIGINT AS n_words FROM fw GROUP BY path),\n"
+    "fl AS (SELECT path, count(DISTINCT line_id)::BIGINT AS n_lines FROM corpus GROUP BY path)\n"
+    "SELECT fl.path, n_lines, coalesce(n_tokens, 0)::BIGINT AS n_tokens, coalesce(n_words, 0)::BIGINT AS n_words "
+    "FROM fl LEFT JOIN ft USING (path)"
+)
+
+SECONDARY_SORT_BUCKETS_SQL = CORPUS_LINES_SQL + (
+    f", counts AS ({_counts_sql('normalized')})\n"
+    "SELECT (cnt % 16)::INTEGER AS bucket, word, cnt, "
+    "row_number() OVER (PARTITION BY cnt % 16 ORDER BY cnt DESC, word) AS pos FROM counts"
+)
+
+FREQUENCY_GROUPS_SQL = CORPUS_LINES_SQL + (
+    f", counts AS ({_counts_sql('raw')})\n"
+    f"SELECT cnt, count(*)::BIGINT AS n_words, list(word ORDER BY {utf16_key_sql('word')}) AS words "
+    "FROM counts GROUP BY cnt"
+)
+
+NORMALIZED_FREQUENCY_GROUPS_SQL = CORPUS_LINES_SQL + (
+    f", counts AS ({_counts_sql('normalized')})\n"
+    "SELECT cnt, count(*)::BIGINT AS n_words, list(word ORDER BY word) AS words FROM counts GROUP BY cnt"
+)
+
+FREQUENT_WORDS_SQL = CORPUS_LINES_SQL + (
+    f", counts AS ({_counts_sql('raw')})\n"
+    "SELECT word, cnt AS est_cnt FROM counts WHERE cnt >= 0.001 * (SELECT sum(cnt) FROM counts)"
+)
+
 
 # --- corpus reports --------------------------------------------------------
 
@@ -278,3 +388,28 @@ def documents_space_word_count(spark: SparkSession, tables_dir: str) -> DataFram
 def read_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visible corpus lines (``line_id, path, line_no, text``)."""
     return corpus_lines(load_table(spark, tables_dir, "text_lines"))
+
+
+# Heavy hitters: report words at or above this share of all token occurrences.
+HEAVY_HITTER_SHARE = 0.001
+
+
+def frequent_words(lines: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """``word, est_cnt`` for raw tokens making up at least ``share`` of all
+    token occurrences.
+
+    The token total is one map-side count (no shuffle); the per-word counts
+    are combined map-side before their shuffle, and only words above the
+    threshold survive.  The estimates are exact counts, so they are within
+    any error bound and the report is deterministic.
+    """
+    toks = words(lines, "raw")
+    total = toks.count()
+    counts = count_words(toks)
+    threshold = F.lit(share) * F.lit(total)
+    return counts.where(F.col("cnt") >= threshold).select("word", F.col("cnt").alias("est_cnt"))
+
+
+def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw tokens with at least 0.1% of all occurrences, with their counts."""
+    return frequent_words(_lines(spark, tables_dir))

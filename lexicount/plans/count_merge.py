@@ -12,11 +12,11 @@ from ..sources.count_files import accepted_pairs, merge_pairs, parse_count_lines
 # Visible count lines once per entry_id, tokenised, each line judged.
 COUNT_LINES_SQL = r"""
 WITH lines AS (
-  SELECT path, line_no, regexp_extract_all(text, '[^ \t\n\r\f]+') AS toks
-  FROM (SELECT DISTINCT entry_id, path, line_no, text FROM count_lines)
+  SELECT path, line_no, written_at, regexp_extract_all(text, '[^ \t\n\r\f]+') AS toks
+  FROM (SELECT DISTINCT entry_id, path, line_no, text, written_at FROM count_lines)
   WHERE NOT regexp_matches(regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', ''), '(^|/)[_.]')
 ), judged AS (
-  SELECT path, line_no, toks,
+  SELECT path, line_no, written_at, toks,
          len(toks) % 2 = 1
          OR len(list_filter(range(1, len(toks) + 1), lambda i: i % 2 = 0
                AND (NOT regexp_full_match(toks[i], '[+-]?[0-9]+') OR TRY_CAST(toks[i] AS BIGINT) IS NULL))) > 0
@@ -26,8 +26,8 @@ WITH lines AS (
   SELECT path, count(DISTINCT line_no)::BIGINT AS bad_lines, min(line_no) AS first_bad_line
   FROM judged WHERE malformed GROUP BY path
 ), pairs AS (
-  SELECT path, line_no, k::BIGINT AS pair_no, toks[2 * k - 1] AS word, CAST(toks[2 * k] AS BIGINT) AS cnt
-  FROM (SELECT path, line_no, toks, unnest(range(1, len(toks) // 2 + 1)) AS k
+  SELECT path, line_no, written_at, k::BIGINT AS pair_no, toks[2 * k - 1] AS word, CAST(toks[2 * k] AS BIGINT) AS cnt
+  FROM (SELECT path, line_no, written_at, toks, unnest(range(1, len(toks) // 2 + 1)) AS k
         FROM judged WHERE path NOT IN (SELECT path FROM rejected))
 )
 """
@@ -40,6 +40,13 @@ MERGE_SHARD_COUNTS_SQL = COUNT_LINES_SQL + (
     "SELECT word, sum(cnt)::BIGINT AS cnt, count(DISTINCT path)::BIGINT AS n_files FROM pairs GROUP BY word"
 )
 
+# Final state of the running totals: each accepted file once.
+SHARD_TOTALS_SQL = COUNT_LINES_SQL + (
+    ", per_file AS (SELECT path, word, sum(cnt) AS cnt, max(written_at) AS written_at FROM pairs GROUP BY path, word)\n"
+    "SELECT word, sum(cnt)::BIGINT AS cnt, count(*)::BIGINT AS n_files, max(written_at) AS last_written_at "
+    "FROM per_file GROUP BY word"
+)
+
 RANKED_COUNTS_TSV_SQL = COUNT_LINES_SQL + (
     ", totals AS (SELECT word, sum(cnt)::BIGINT AS total FROM pairs GROUP BY word)\n"
     "SELECT row_number() OVER (ORDER BY total DESC, word) AS pos, word || chr(9) || total::VARCHAR AS line "
