@@ -47,8 +47,23 @@ def corpus_word_counts(lines: DataFrame, mode: str = "raw", keep: Sequence[str]
 
 
 def counts_all_modes(lines: DataFrame, modes: Sequence[str] = MODES) -> DataFrame:
-    """``mode, word, cnt`` for several tokenisers from a single scan."""
-    return count_words(words_all_modes(lines, modes), ["mode"])
+    """``mode, word, cnt`` for several tokenisers from a single scan.
+
+    Raw and space tokens are counted in one aggregation; normalised counts
+    are folded from the raw counts, so the cleanup regex runs over the
+    vocabulary only."""
+    split_modes = [m for m in modes if m != "normalized"]
+    if "normalized" in modes and "raw" not in split_modes:
+        split_modes.append("raw")
+    counts = count_words(words_all_modes(lines, split_modes), ["mode"])
+    parts = [counts.where(F.col("mode").isin(*[m for m in modes if m != "normalized"]))]
+    if "normalized" in modes:
+        raw = counts.where(F.col("mode") == "raw").drop("mode")
+        parts.append(normalize_counts(raw).select(F.lit("normalized").alias("mode"), "word", "cnt"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def merge_counts(*counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:

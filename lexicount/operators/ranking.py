@@ -52,20 +52,30 @@ def with_positions(
     # narrower -- hence different, separately sampled -- exchange.  Both
     # branches then read one shared, reused range shuffle.
     keys = [F.col(g) for g in group_cols] + list(order) + [F.col(c) for c in df.columns]
+    parted = df.repartitionByRange(n, *keys)
+    # Row branch: sorted partitions, numbered locally in order.
     tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        parted.sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_RID, F.monotonically_increasing_id())
+        .withColumn(_RID, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("bigint"), 33))
     )
-    sizes = tagged.groupBy(_PID, *group_cols).agg(F.count(F.lit(1)).alias(_N), F.min(_RID).alias(_FIRST))
-    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(
-        Window.unboundedPreceding, -1
+    # Size branch: rows per (partition, group) need no sort.  Within a
+    # partition groups appear in ascending order, so a group's first local
+    # index is the number of rows of smaller groups in that partition, and
+    # its offset is the number of its rows in earlier partitions.
+    sizes = parted.withColumn(_PID, F.spark_partition_id()).groupBy(_PID, *group_cols).agg(
+        F.count(F.lit(1)).alias(_N)
     )
+    if group_cols:
+        in_partition = Window.partitionBy(_PID).orderBy(*[F.col(g).asc() for g in group_cols])
+        first = F.coalesce(F.sum(_N).over(in_partition.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    else:
+        first = F.lit(0).cast("bigint")
+    earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         _PID,
         *group_cols,
-        _FIRST,
+        first.alias(_FIRST),
         F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_BEFORE),
     )
     # ``offsets`` has at most (partitions + groups) rows: bounded by the
@@ -90,9 +100,13 @@ def rank_words(
     then word ascending by code point (``utf8``) or UTF-16 code unit (``utf16``).
     No limit: every word gets a row.
     """
-    ranked = with_positions(
-        counts, rank_order(tie_break), group_cols=group_cols, num_partitions=num_partitions
-    )
+    if tie_break == "utf8":
+        keyed, order = counts, [F.col("cnt").desc(), F.col("word").asc()]
+    else:
+        # Encode once into a column instead of in every sort and exchange.
+        keyed = counts.withColumn("__key", word_order_key("word", tie_break))
+        order = [F.col("cnt").desc(), F.col("__key").asc()]
+    ranked = with_positions(keyed, order, group_cols=group_cols, num_partitions=num_partitions)
     return ranked.select(*group_cols, "word", "cnt", "pos")
 
 

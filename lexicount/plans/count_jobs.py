@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.paths import drop_trailing_slash, path_ancestors
-from ..functions.text import MODES, word_order_key
+from ..functions.text import MODES, normalize_token, tokens_for_mode, word_order_key
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import with_positions
 from ..operators.sinks import write_counts
-from ..operators.tokenize import words_all_modes
 from ..sources.corpus import corpus_lines, load_table
 from .corpus_counts import CORPUS_LINES_SQL, RAW_TOKEN_SQL, SPACE_TOKEN_SQL, normalize_sql, utf16_key_sql
 
@@ -125,27 +124,47 @@ def request_results(job_requests: DataFrame, text_lines: DataFrame) -> DataFrame
     """``request_id, word, cnt, pos`` for every accepted request: its input's
     visible corpus lines counted with its mode and ranked by count
     descending, then word by UTF-16 code unit (raw, space) or code point
-    (normalized)."""
+    (normalized).
+
+    The plan keeps the corpus side narrow: requests are matched to files on
+    the small list of stored paths; each covered line is split once per mode
+    that some request needs (normalised counts fold from raw ones); words
+    are counted per file and mode; and only those per-file counts fan out to
+    the requests that cover the file.
+    """
     status = request_status(job_requests, text_lines)
     accepted = _requests(job_requests).join(status.where(F.col("status") == "accepted"), "request_id")
     accepted = accepted.select("request_id", "mode", "input")
-    # The set of modes in use is at most three values.
-    modes = [r["mode"] for r in accepted.select("mode").distinct().collect()]
-    if not modes:
-        empty = "request_id bigint, word string, cnt bigint, pos bigint"
-        return job_requests.sparkSession.createDataFrame([], empty)
-    lines = corpus_lines(text_lines)
-    per_file = words_all_modes(lines, modes, keep=("path",)).groupBy("mode", "path", "word").agg(
+    req_side, _ = bounded_broadcast(accepted)
+    # (path, request) pairs: one row per stored file and request covering it.
+    coverage = (
+        _ancestors(text_lines.select("path").distinct())
+        .join(req_side, F.col("ancestor") == F.col("input"))
+        .select("path", "request_id", "mode")
+    )
+    coverage_side, _ = bounded_broadcast(coverage)
+    # The tokeniser a mode splits with: normalised counts start from raw tokens.
+    split_mode = F.when(F.col("mode") == "space", "space").otherwise("raw")
+    needed = coverage_side.select("path", split_mode.alias("split")).distinct()
+    lines = corpus_lines(text_lines).join(F.broadcast(needed), "path")
+    toks = F.when(F.col("split") == "space", tokens_for_mode(F.col("text"), "space")).otherwise(
+        tokens_for_mode(F.col("text"), "raw")
+    )
+    per_file = lines.select("path", "split", F.explode(toks).alias("word")).groupBy("split", "path", "word").agg(
         F.count(F.lit(1)).alias("cnt")
     )
-    req_side, _ = bounded_broadcast(accepted)
-    matched = (
-        per_file.select("mode", "word", "cnt", F.explode(path_ancestors("path")).alias("input"))
-        .join(req_side, ["mode", "input"])
+    fanned = per_file.join(coverage_side.withColumn("split", split_mode), ["path", "split"])
+    word = F.when(F.col("mode") == "normalized", normalize_token("word")).otherwise(F.col("word"))
+    counts = (
+        fanned.select("request_id", "mode", word.alias("word"), "cnt")
+        .where(F.col("word") != "")
+        .groupBy("request_id", "mode", "word")
+        .agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    )
+    keyed = counts.withColumn(
+        "__key", F.when(F.col("mode") == "normalized", F.encode("word", "UTF-8")).otherwise(word_order_key("word", "utf16"))
     )
-    counts = matched.groupBy("request_id", "mode", "word").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    key = F.when(F.col("mode") == "normalized", F.encode("word", "UTF-8")).otherwise(word_order_key("word", "utf16"))
-    ranked = with_positions(counts, [F.col("cnt").desc(), key.asc()], group_cols=["request_id"])
+    ranked = with_positions(keyed, [F.col("cnt").desc(), F.col("__key").asc()], group_cols=["request_id"])
     return ranked.select("request_id", "word", "cnt", "pos")
 
 

@@ -23,6 +23,17 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
+    partitions than that (a large file with one row group is read by one
+    task).  Well-partitioned inputs -- the normal case at scale -- pass
+    through unchanged, so no shuffle is added there."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def visible_rows(lines: DataFrame) -> DataFrame:
     """Rows whose path has no folder or file name starting with '_' or '.'."""
     return lines.where(~is_hidden_path("path"))
@@ -36,7 +47,7 @@ def corpus_lines(lines: DataFrame) -> DataFrame:
     the copy check then only looks at the ids of visible rows.
     """
     visible = visible_rows(lines.select(*LINE_COLUMNS))
-    once = distinct_by_key(visible, "line_id")
+    once = spread(distinct_by_key(visible, "line_id"))
     return once.withColumn("text", strip_leading_bom("text", F.col("line_no") == 1))
 
 
@@ -49,4 +60,4 @@ def document_lines(documents: DataFrame) -> DataFrame:
     """A documents table (``doc_id, text``) as corpus input: one row per
     ``doc_id``; a text may span many lines, which the tokenisers split on.
     The ids are unique, so no copy check is needed."""
-    return documents.select(F.col("doc_id").alias("line_id"), "text")
+    return spread(documents.select(F.col("doc_id").alias("line_id"), "text"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.text import raw_tokens
 from ..operators.dedupe import distinct_by_key
 from ..operators.joins import filter_by_keys
-from .corpus import load_table, visible_rows
+from .corpus import load_table, spread, visible_rows
 
 # A count token: optional sign, then ASCII digits (range checked separately).
 _INTEGER_TOKEN = r"^[+-]?[0-9]+$"
@@ -51,7 +51,7 @@ def parse_count_lines(count_lines: DataFrame, key: str = "entry_id") -> DataFram
     cols = ["entry_id", "path", "line_no", "text"]
     if "written_at" in count_lines.columns:
         cols.append("written_at")
-    return judge_lines(distinct_by_key(visible_rows(count_lines.select(*cols)), key))
+    return judge_lines(spread(distinct_by_key(visible_rows(count_lines.select(*cols)), key)))
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
