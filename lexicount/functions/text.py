@@ -18,6 +18,10 @@ RAW_DELIMITERS = r"[ \t\n\r\f]+"
 # tokens; tabs and form feeds stay inside tokens.
 SPACE_DELIMITERS = r"[ \n\r]+"
 
+# The tokens themselves: maximal runs of non-separator characters.
+RAW_TOKEN = r"[^ \t\n\r\f]+"
+SPACE_TOKEN = r"[^ \n\r]+"
+
 # Characters a normalised token keeps: Unicode letters and decimal digits.
 # The raw delimiters are kept as well when cleaning a whole line, so that the
 # cleaned line still splits into the same token boundaries.
@@ -33,22 +37,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_tokens(text: Column | str, delimiters: str) -> Column:
-    """Array of the non-empty pieces of ``text`` between delimiter runs.
+def match_tokens(text: Column | str, token_pattern: str) -> Column:
+    """Array of the maximal matches of ``token_pattern`` in ``text``, left to right.
 
-    NULL text gives NULL, which ``explode`` turns into no rows.
+    Matching the tokens (rather than splitting on separators and dropping
+    empty pieces) never yields an empty token and stays a single
+    code-generated expression.  NULL text gives NULL, which ``explode`` turns
+    into no rows.
     """
-    return F.filter(F.split(_col(text), delimiters, -1), lambda t: t != F.lit(""))
+    return F.regexp_extract_all(_col(text), F.lit(token_pattern), 0)
 
 
 def raw_tokens(text: Column | str) -> Column:
     """Tokens split on space, tab, LF, CR and form feed; case and punctuation kept."""
-    return split_tokens(text, RAW_DELIMITERS)
+    return match_tokens(text, RAW_TOKEN)
 
 
 def space_tokens(text: Column | str) -> Column:
     """Tokens split on space, LF and CR only."""
-    return split_tokens(text, SPACE_DELIMITERS)
+    return match_tokens(text, SPACE_TOKEN)
 
 
 def normalize_token(token: Column | str) -> Column:

@@ -89,18 +89,28 @@ def stem_sequences(runs_with_stems: DataFrame) -> DataFrame:
     """Every sequence of ``arity`` stems of each run: ``run_id, seq, word``.
 
     Sequence ``s`` picks stem ``(s div n**(arity-1-j)) mod n`` at place j.
+    The place values are computed once per run; the per-sequence decoding
+    is unrolled up to the largest arity, so every generated row is decoded
+    by plain code-generated arithmetic and ``element_at``.
     """
+    max_arity = runs_with_stems.agg(F.max("arity")).first()[0] or 0
     base = runs_with_stems.withColumn("__n_seq", _power(F.col("n_stems"), F.col("arity")))
-    base = base.where(F.col("n_stems") > 0)
-    seqs = _chunked_range(base, "__n_seq", "seq", ["run_id", "arity", "stems", "n_stems"])
-    digits = F.transform(
-        F.sequence(F.lit(0), F.col("arity") - 1),
-        lambda j: F.element_at(
-            F.col("stems"),
-            (F.pmod(_idiv(F.col("seq"), _power(F.col("n_stems"), F.col("arity") - 1 - j)), F.col("n_stems")) + 1).cast("int"),
-        ),
+    base = base.where(F.col("n_stems") > 0).withColumn(
+        "__weights",
+        F.transform(F.sequence(F.lit(1), F.greatest(F.col("arity"), F.lit(1))), lambda j: _power(F.col("n_stems"), F.col("arity") - j)),
     )
-    word = F.when(F.col("arity") > 0, F.array_join(digits, "")).otherwise(F.lit(""))
+    seqs = _chunked_range(base, "__n_seq", "seq", ["run_id", "arity", "stems", "n_stems", "__weights"])
+    pieces = [
+        F.when(
+            F.col("arity") > j,
+            F.element_at(
+                F.col("stems"),
+                (F.pmod(_idiv(F.col("seq"), F.element_at(F.col("__weights"), j + 1)), F.col("n_stems")) + 1).cast("int"),
+            ),
+        ).otherwise(F.lit(""))
+        for j in range(max_arity)
+    ]
+    word = F.concat(*pieces) if pieces else F.lit("")
     return seqs.select("run_id", "seq", word.alias("word"))
 
 
@@ -176,7 +186,7 @@ def run_outcomes(counted: DataFrame, runs: DataFrame) -> DataFrame:
         return F.when(st["s"] == "running", advanced).otherwise(st)
 
     final = F.aggregate(F.array_repeat(F.lit(0), MAX_SCALING_ROUNDS), start, step)
-    out = table.select("run_id", "line_width", final.alias("f"))
+    out = table.select("run_id", "line_width", "hist", final.alias("f"))
     status = F.when(F.col("f.s") == "running", "no_progress").otherwise(F.col("f.s"))
     ok = status == "ok"
     n_words = F.aggregate(F.col("f.h"), F.lit(0).cast("bigint"), lambda a, e: a + F.when(e["c"] > 0, e["n"]).otherwise(0))
@@ -187,6 +197,8 @@ def run_outcomes(counted: DataFrame, runs: DataFrame) -> DataFrame:
         F.when(ok, F.col("f.k")).cast("int").alias("rounds"),
         F.when(ok, n_words).cast("bigint").alias("n_words"),
         F.when(ok, F.col("f.t")).cast("bigint").alias("n_tokens"),
+        # Initial value -> final value, aligned entry by entry with the histogram.
+        F.when(ok, F.arrays_zip(F.col("hist.c").alias("c0"), F.col("f.h.c").alias("c"))).alias("value_map"),
     )
 
 
@@ -196,12 +208,18 @@ def scaled_counts(runs: DataFrame, stems: DataFrame) -> tuple[DataFrame, DataFra
     outcome table."""
     counted = assign_frequencies(runs, stems)
     outcomes = run_outcomes(counted, runs.select(*RUN_COLUMNS))
-    ok_runs = outcomes.where(F.col("status") == "ok").select("run_id", "rounds")
-    # One row per run: a tiny side, broadcast without a size question.
-    words = counted.join(F.broadcast(ok_runs), "run_id").withColumn(
-        "cnt", scale_count(F.col("cnt0"), F.col("rounds"))
+    # (run, initial count) -> final count for every run that does not fail:
+    # at most max_freq + 1 rows per run, so the side is bounded by the run
+    # settings and is broadcast; each word then finds its final count by an
+    # equi-join instead of replaying the rounds.
+    value_map = outcomes.where(F.col("status") == "ok").select(
+        "run_id", "rounds", F.explode("value_map").alias("m")
+    ).select("run_id", "rounds", F.col("m.c0").alias("cnt0"), F.col("m.c").alias("cnt"))
+    words = counted.join(F.broadcast(value_map), ["run_id", "cnt0"])
+    return (
+        words.select("run_id", "word", "cnt0", "rounds", "cnt", "seed_eff", "line_width"),
+        outcomes.drop("value_map"),
     )
-    return words.select("run_id", "word", "cnt0", "rounds", "cnt", "seed_eff", "line_width"), outcomes
 
 
 def answer_key(words: DataFrame) -> DataFrame:

@@ -110,3 +110,10 @@ def test_report_and_closed_loop(spark, tables):
     assert report[108]["status"] == "bad_width" and report[108]["n_tokens"] is None
     check = synthesis.generated_corpus_check(spark, tables).where("run_id IN (102, 103, 104, 112)").collect()
     assert len(check) == 12 and all(r["matches"] for r in check)
+
+
+def test_scaled_counts_equal_replayed_rounds(spark, tables):
+    scaled = synthesis.scale_to_total(spark, tables).where("run_id IN (102, 104, 113)")
+    replayed = scaled.where(synth.scale_count(F.col("cnt0"), F.col("rounds")) != F.col("cnt"))
+    assert scaled.count() > 0 and replayed.count() == 0
+    assert scaled.where("run_id = 102").select(F.max("rounds")).first()[0] == 8
