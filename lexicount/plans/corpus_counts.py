@@ -25,6 +25,7 @@ from ..operators.ranking import (
     order_by_count,
     rank_words,
     secondary_sort,
+    top_k_per_group,
 )
 from ..operators.tokenize import tokenize, words, words_all_modes
 from ..sources.corpus import corpus_lines, document_lines, load_table, read_corpus_lines
@@ -413,3 +414,22 @@ def frequent_words(lines: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataF
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw tokens with at least 0.1% of all occurrences, with their counts."""
     return frequent_words(_lines(spark, tables_dir))
+
+
+# Length of the per-file top list.
+TOP_WORDS_PER_FILE = 10
+
+
+def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS_PER_FILE) -> DataFrame:
+    """``path, rank, word, cnt``: the ``k`` most frequent raw words of every
+    visible file, ties broken by UTF-16 code-unit order.  A top-k report, so
+    the limit is the feature; the hot file is ranked in salted slices."""
+    per_file = count_words(words(_lines(spark, tables_dir), "raw", keep=("path",)), ["path"])
+    return top_k_per_group(per_file, "path", k, "utf16")
+
+
+TOP_WORDS_PER_FILE_SQL = CORPUS_LINES_SQL + (
+    f", fw AS (SELECT path, word, count(*)::BIGINT AS cnt FROM ({_tokens_sql('raw')}) GROUP BY path, word)\n"
+    "SELECT path, rank, word, cnt FROM (SELECT path, word, cnt, row_number() OVER "
+    f"(PARTITION BY path ORDER BY cnt DESC, {utf16_key_sql('word')}) AS rank FROM fw) WHERE rank <= 10"
+)

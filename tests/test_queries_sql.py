@@ -24,6 +24,7 @@ CASES = [
     (cc.tokenizer_disagreements, cc.TOKENIZER_DISAGREEMENTS_SQL),
     (cc.normalization_map, cc.NORMALIZATION_MAP_SQL),
     (cc.file_totals, cc.FILE_TOTALS_SQL),
+    (cc.top_words_per_file, cc.TOP_WORDS_PER_FILE_SQL),
     (cc.secondary_sort_buckets, cc.SECONDARY_SORT_BUCKETS_SQL),
     (cc.frequency_groups, cc.FREQUENCY_GROUPS_SQL),
     (cc.flatten_frequency_groups, cc.WORD_COUNT_SQL),

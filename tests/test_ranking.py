@@ -14,6 +14,7 @@ from lexicount.operators.ranking import (
     order_by_count,
     rank_words,
     secondary_sort,
+    top_k_per_group,
     with_positions,
 )
 
@@ -74,3 +75,16 @@ def test_totals_and_merge(spark):
     assert (empty["n_words"], empty["n_tokens"]) == (0, 0)
     merged = merge_counts(_counts(spark, [("a", 1), ("b", 2)]), _counts(spark, [("a", 3)])).collect()
     assert {r["word"]: r["cnt"] for r in merged} == {"a": 4, "b": 2}
+
+
+def test_top_k_per_group_with_a_hot_group(spark):
+    rnd = random.Random(3)
+    rows = [("hot", f"w{i}", rnd.randint(1, 50)) for i in range(5000)] + [
+        ("small", f"s{i}", rnd.randint(1, 5)) for i in range(7)
+    ]
+    df = spark.createDataFrame(rows, "g string, word string, cnt bigint")
+    got = top_k_per_group(df, "g", 4, "utf8", salts=8).collect()
+    for g in ("hot", "small"):
+        expected = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:4]
+        mine = sorted((r for r in got if r["g"] == g), key=lambda r: r["rank"])
+        assert [(r["rank"], r["word"], r["cnt"]) for r in mine] == [(i + 1, w, c) for i, (_, w, c) in enumerate(expected)]
