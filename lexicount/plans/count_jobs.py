@@ -112,8 +112,8 @@ def request_status(job_requests: DataFrame, text_lines: DataFrame) -> DataFrame:
         )
         .when(F.col("covered").isNull(), "missing_input")
     )
-    judged = req.join(covered, "request_id", "left").withColumn("reason", reason)
-    return judged.select(
+    classified = req.join(covered, "request_id", "left").withColumn("reason", reason)
+    return classified.select(
         "request_id",
         F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("status"),
         "reason",

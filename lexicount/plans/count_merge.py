@@ -9,13 +9,13 @@ from ..operators.ranking import with_positions
 from ..sources.corpus import load_table
 from ..sources.count_files import accepted_pairs, merge_pairs, parse_count_lines
 
-# Visible count lines once per entry_id, tokenised, each line judged.
+# Visible count lines once per entry_id, tokenised, each line classified.
 COUNT_LINES_SQL = r"""
 WITH lines AS (
   SELECT path, line_no, written_at, regexp_extract_all(text, '[^ \t\n\r\f]+') AS toks
   FROM (SELECT DISTINCT entry_id, path, line_no, text, written_at FROM count_lines)
   WHERE NOT regexp_matches(regexp_replace(path, '^[A-Za-z][A-Za-z0-9+.\-]*://[^/]*', ''), '(^|/)[_.]')
-), judged AS (
+), classified AS (
   SELECT path, line_no, written_at, toks,
          len(toks) % 2 = 1
          OR len(list_filter(range(1, len(toks) + 1), lambda i: i % 2 = 0
@@ -24,11 +24,11 @@ WITH lines AS (
   FROM lines
 ), rejected AS (
   SELECT path, count(DISTINCT line_no)::BIGINT AS bad_lines, min(line_no) AS first_bad_line
-  FROM judged WHERE malformed GROUP BY path
+  FROM classified WHERE malformed GROUP BY path
 ), pairs AS (
   SELECT path, line_no, written_at, k::BIGINT AS pair_no, toks[2 * k - 1] AS word, CAST(toks[2 * k] AS BIGINT) AS cnt
   FROM (SELECT path, line_no, written_at, toks, unnest(range(1, len(toks) // 2 + 1)) AS k
-        FROM judged WHERE path NOT IN (SELECT path FROM rejected))
+        FROM classified WHERE path NOT IN (SELECT path FROM rejected))
 )
 """
 

@@ -33,8 +33,8 @@ def _bad_count(token: Column) -> Column:
     return ~token.rlike(_INTEGER_TOKEN) | token.try_cast("bigint").isNull()
 
 
-def judge_lines(rows: DataFrame) -> DataFrame:
-    """Tokenise count lines and judge each one:
+def classify_lines(rows: DataFrame) -> DataFrame:
+    """Tokenise count lines and classify each one:
     ``path, line_no, [written_at,] tokens, malformed``.
 
     A line is malformed when it has an odd number of tokens or a count that
@@ -47,11 +47,11 @@ def judge_lines(rows: DataFrame) -> DataFrame:
 
 
 def parse_count_lines(count_lines: DataFrame, key: str = "entry_id") -> DataFrame:
-    """Visible count lines, once per ``key``, tokenised and judged."""
+    """Visible count lines, once per ``key``, tokenised and classified."""
     cols = ["entry_id", "path", "line_no", "text"]
     if "written_at" in count_lines.columns:
         cols.append("written_at")
-    return judge_lines(spread(distinct_by_key(visible_rows(count_lines.select(*cols)), key)))
+    return classify_lines(spread(distinct_by_key(visible_rows(count_lines.select(*cols)), key)))
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:

@@ -7,14 +7,14 @@ nothing is applied twice:
 
 1. ``lines/epoch=N`` stores the batch's visible lines whose ``entry_id`` was
    never stored before (a re-delivered file adds nothing).
-2. Every file touched by the batch is judged again from all of its stored
+2. Every file touched by the batch is checked again from all of its stored
    lines; an accepted file contributes its per-word sums, a file with a
    malformed line contributes nothing (and loses what it gave before).
 3. ``ledger/v=N`` holds each accepted file's contribution;
    ``totals/v=N`` is the previous totals with only the affected words
    recomputed from the ledger -- an upsert keyed by word.
 
-Because a file is re-judged whenever new lines of it arrive, the totals are
+Because a file is checked again whenever new lines of it arrive, the totals are
 right however a file's lines are split across batches, and the final state
 after the whole stream counts each accepted file exactly once.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.corpus import visible_rows
-from ..sources.count_files import accepted_pairs, judge_lines, rejected_files
+from ..sources.count_files import accepted_pairs, classify_lines, rejected_files
 from . import versioned
 from .word_count import job_folder, table_source
 
@@ -58,8 +58,8 @@ def apply_batch(batch: DataFrame, epoch: int, state: str) -> None:
     new_rows = spark.read.parquet(f"{store}/epoch={epoch}")
     touched = new_rows.select("path").distinct()
     lines = _stored_lines(spark, store, epoch).join(touched, "path", "left_semi").drop("epoch")
-    judged = judge_lines(lines)
-    pairs = accepted_pairs(judged, rejected_files(judged))
+    classified = classify_lines(lines)
+    pairs = accepted_pairs(classified, rejected_files(classified))
     contribution = pairs.groupBy("path", "word").agg(
         F.sum("cnt").cast("bigint").alias("cnt"), F.max("written_at").alias("written_at")
     )

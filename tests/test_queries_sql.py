@@ -1,4 +1,4 @@
-"""Table queries against DuckDB reference SQL on the smallest and the odd tables."""
+"""Table queries against their DuckDB SQL on the smallest and the odd tables."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, folder, query, sql):
+def test_matches_duckdb_sql(spark, folder, query, sql):
     path, con = folder
     assert_same(query(spark, path), con, sql)
 
