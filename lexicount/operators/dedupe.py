@@ -5,7 +5,9 @@ A plain ``dropDuplicates`` would shuffle every row, text included, by the id.
 Copies are rare, so instead only the id column is shuffled to find the ids
 that occur more than once; when that set is small enough to broadcast (it is
 counted first), every row is filtered map-side against it and no row text
-moves at all.  Beyond the bound the plain shuffle dedupe is used.
+moves at all.  Beyond the bound the rows are joined to the repeated ids with
+a shuffle-hash join (no sort of the text); frames without a row identity
+fall back to ``dropDuplicates``.
 """
 
 from __future__ import annotations
@@ -58,13 +60,16 @@ def distinct_by_key(
         side, n = bounded_broadcast(repeated, max_broadcast_rows)
         if n == 0:
             return df
-        if side is not repeated:
-            return (
-                tagged.join(side, key, "left")
-                .where(F.col(_KEEP).isNull() | (F.col(_KEEP) == F.col(_ROW_ID)))
-                .select(*df.columns)
-            )
-        return df.dropDuplicates([key])
+        if side is repeated:
+            # Too many repeated ids to broadcast: both sides are shuffled by
+            # the id, and the repeated ids (a small share of each partition)
+            # become the hash table, so the lines are streamed, never sorted.
+            side = repeated.hint("shuffle_hash")
+        return (
+            tagged.join(side, key, "left")
+            .where(F.col(_KEEP).isNull() | (F.col(_KEEP) == F.col(_ROW_ID)))
+            .select(*df.columns)
+        )
 
     repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
     side, n = bounded_broadcast(repeated, max_broadcast_rows)

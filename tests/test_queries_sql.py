@@ -12,6 +12,8 @@ from lexicount.plans import count_jobs as cj
 from lexicount.plans import count_merge as cm
 from lexicount.plans import synthesis as sy
 from lexicount.sources import count_files as cf
+from lexicount.streaming import shard_totals as st
+from lexicount.streaming import word_count as wc
 
 CASES = [
     (cc.read_corpus, cc.READ_CORPUS_LINES_SQL),
@@ -38,6 +40,14 @@ CASES = [
     (cj.job_request_status, cj.JOB_REQUEST_STATUS_SQL),
     (cj.job_request_results, cj.JOB_REQUEST_RESULTS_SQL),
     (sy.vocabulary_collisions, sy.VOCABULARY_COLLISIONS_SQL),
+    (cc.tokenize_raw, cc.TOKENIZE_RAW_SQL),
+    (cc.tokenize_space, cc.TOKENIZE_SPACE_SQL),
+    (cc.normalized_frequency_groups, cc.NORMALIZED_FREQUENCY_GROUPS_SQL),
+    (cc.documents_space_word_count, cc.DOCUMENTS_SPACE_WORD_COUNT_SQL),
+    (cc.file_word_counts, cc.FILE_WORD_COUNTS_SQL),
+    (wc.streaming_word_count, cc.WORD_TOTALS_SQL),
+    (wc.streaming_normalized_word_count, cc.NORMALIZED_WORD_TOTALS_SQL),
+    (st.upsert_shard_totals, cm.SHARD_TOTALS_SQL),
 ]
 
 
