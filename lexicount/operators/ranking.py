@@ -6,9 +6,9 @@ rows are range-partitioned on the full sort key (Spark samples the key, so a
 count shared by half the vocabulary is still spread over many tasks), sorted
 within each partition, and numbered locally.  A small table of per-partition
 sizes -- at most one row per partition and group -- gives each partition its
-starting offset, and is broadcast back.  Both branches read the same range
-shuffle (Spark reuses the exchange), so the local numbering and the sizes
-agree.
+starting offset, and is broadcast back.  The numbered rows are checkpointed
+before the sizes are taken, so the numbering and the sizes come from the
+same stored rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import word_order_key
+from ..session import checkpoint_root
 
 _PID = "__part"
 _RID = "__row"
@@ -42,40 +43,31 @@ def with_positions(
     group (or overall when ``group_cols`` is empty), without gaps.
 
     ``group_cols`` followed by ``order`` must be unique per row; the result is
-    then deterministic however the input is partitioned.  The output is left
-    range-partitioned and sorted in that order.
+    then deterministic however the input is partitioned.
+
+    The rows are range-partitioned on the key, sorted and numbered within
+    each partition, and checkpointed (written once to the shared checkpoint
+    folder).  Partition sizes and the local numbers are then read from the
+    same stored rows, so they agree whatever the optimizer does with the
+    plan, and a lost executor cannot renumber anything: the lineage ends at
+    the checkpoint.
     """
+    checkpoint_root(df.sparkSession)
     n = num_partitions or _shuffle_partitions(df)
-    # Every column is appended as a trailing tie-breaker.  The leading keys
-    # are already unique, so the order does not change; but the exchange
-    # now needs every column, so the size branch below cannot be pruned to a
-    # narrower -- hence different, separately sampled -- exchange.  Both
-    # branches then read one shared, reused range shuffle.
-    keys = [F.col(g) for g in group_cols] + list(order) + [F.col(c) for c in df.columns]
-    parted = df.repartitionByRange(n, *keys)
-    # Row branch: sorted partitions, numbered locally in order.
+    keys = [F.col(g) for g in group_cols] + list(order)
     tagged = (
-        parted.sortWithinPartitions(*keys)
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_RID, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("bigint"), 33))
+        .checkpoint(eager=True)
     )
-    # Size branch: rows per (partition, group) need no sort.  Within a
-    # partition groups appear in ascending order, so a group's first local
-    # index is the number of rows of smaller groups in that partition, and
-    # its offset is the number of its rows in earlier partitions.
-    sizes = parted.withColumn(_PID, F.spark_partition_id()).groupBy(_PID, *group_cols).agg(
-        F.count(F.lit(1)).alias(_N)
-    )
-    if group_cols:
-        in_partition = Window.partitionBy(_PID).orderBy(*[F.col(g).asc() for g in group_cols])
-        first = F.coalesce(F.sum(_N).over(in_partition.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    else:
-        first = F.lit(0).cast("bigint")
+    sizes = tagged.groupBy(_PID, *group_cols).agg(F.count(F.lit(1)).alias(_N), F.min(_RID).alias(_FIRST))
     earlier = Window.partitionBy(*group_cols).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         _PID,
         *group_cols,
-        first.alias(_FIRST),
+        _FIRST,
         F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_BEFORE),
     )
     # ``offsets`` has at most (partitions + groups) rows: bounded by the

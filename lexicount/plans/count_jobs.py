@@ -88,22 +88,30 @@ def _ancestors(paths: DataFrame) -> DataFrame:
     return paths.select("path", F.explode(path_ancestors("path")).alias("ancestor"))
 
 
-def request_status(job_requests: DataFrame, text_lines: DataFrame) -> DataFrame:
+def request_matches(job_requests: DataFrame, text_lines: DataFrame) -> DataFrame:
+    """``path, request_id``: every stored file (hidden ones included) at or
+    below each request's input.  Small: files times the requests covering
+    them."""
+    req_side, _ = bounded_broadcast(_requests(job_requests).select("request_id", "input"))
+    matches = (
+        _ancestors(text_lines.select("path").distinct())
+        .join(req_side, F.col("ancestor") == F.col("input"))
+        .select("path", "request_id")
+    )
+    return matches
+
+
+def request_status(
+    job_requests: DataFrame, text_lines: DataFrame, matches: DataFrame | None = None
+) -> DataFrame:
     """``request_id, status, reason``: 'accepted' with NULL reason, or
     'rejected' with the first failing rule: 'bad_mode' (mode not exactly
     raw, normalized or space), 'output_contains_input' (output equals the
     input or is a folder above it), 'missing_input' (no stored line, hidden
     files included, lies at or below the input)."""
     req = _requests(job_requests)
-    stored_paths = text_lines.select("path").distinct()
-    req_side, _ = bounded_broadcast(req.select("request_id", "input"))
-    covered = (
-        _ancestors(stored_paths)
-        .join(req_side, F.col("ancestor") == F.col("input"))
-        .select("request_id")
-        .distinct()
-        .withColumn("covered", F.lit(True))
-    )
+    matches = matches if matches is not None else request_matches(job_requests, text_lines)
+    covered = matches.select("request_id").distinct().withColumn("covered", F.lit(True))
     reason = (
         F.when(~F.col("mode").isin(*MODES), "bad_mode")
         .when(
@@ -132,17 +140,12 @@ def request_results(job_requests: DataFrame, text_lines: DataFrame) -> DataFrame
     are counted per file and mode; and only those per-file counts fan out to
     the requests that cover the file.
     """
-    status = request_status(job_requests, text_lines)
+    matches = request_matches(job_requests, text_lines)
+    status = request_status(job_requests, text_lines, matches)
     accepted = _requests(job_requests).join(status.where(F.col("status") == "accepted"), "request_id")
-    accepted = accepted.select("request_id", "mode", "input")
-    req_side, _ = bounded_broadcast(accepted)
-    # (path, request) pairs: one row per stored file and request covering it.
-    coverage = (
-        _ancestors(text_lines.select("path").distinct())
-        .join(req_side, F.col("ancestor") == F.col("input"))
-        .select("path", "request_id", "mode")
-    )
-    coverage_side, _ = bounded_broadcast(coverage)
+    # (path, request) pairs: one row per stored file and accepted request covering it.
+    coverage = matches.join(F.broadcast(accepted.select("request_id", "mode")), "request_id")
+    coverage_side, _ = bounded_broadcast(coverage.select("path", "request_id", "mode"))
     # The tokeniser a mode splits with: normalised counts start from raw tokens.
     split_mode = F.when(F.col("mode") == "space", "space").otherwise("raw")
     needed = coverage_side.select("path", split_mode.alias("split")).distinct()

@@ -23,13 +23,17 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
-    partitions than that (a large file with one row group is read by one
-    task).  Well-partitioned inputs -- the normal case at scale -- pass
-    through unchanged, so no shuffle is added there."""
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its input arrives in
+    fewer partitions than that (a large file with one row group is read by
+    one task).  Well-partitioned inputs -- the normal case at scale -- pass
+    through unchanged, so no shuffle is added there.
+
+    The partition count is read from ``scan`` (the plain table scan that
+    ``df`` is derived from, default ``df`` itself): asking a frame that
+    already holds exchanges would make adaptive execution run them."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if (scan if scan is not None else df).rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -47,7 +51,7 @@ def corpus_lines(lines: DataFrame) -> DataFrame:
     the copy check then only looks at the ids of visible rows.
     """
     visible = visible_rows(lines.select(*LINE_COLUMNS))
-    once = spread(distinct_by_key(visible, "line_id"))
+    once = spread(distinct_by_key(visible, "line_id"), scan=lines)
     return once.withColumn("text", strip_leading_bom("text", F.col("line_no") == 1))
 
 

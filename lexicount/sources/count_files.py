@@ -51,7 +51,8 @@ def parse_count_lines(count_lines: DataFrame, key: str = "entry_id") -> DataFram
     cols = ["entry_id", "path", "line_no", "text"]
     if "written_at" in count_lines.columns:
         cols.append("written_at")
-    return classify_lines(spread(distinct_by_key(visible_rows(count_lines.select(*cols)), key)))
+    once = distinct_by_key(visible_rows(count_lines.select(*cols)), key)
+    return classify_lines(spread(once, scan=count_lines))
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
