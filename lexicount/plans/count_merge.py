@@ -75,3 +75,31 @@ def ranked_lines(totals: DataFrame) -> DataFrame:
 def ranked_counts_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged count-file totals as ranked word-tab-count lines."""
     return ranked_lines(merge_shard_counts(spark, tables_dir).select("word", "cnt"))
+
+
+# The run folder of a count file: ``.../count_jobs/run-NN/shard-.../part-r-...``.
+_RUN_FOLDER = r"/(run-[^/]+)/"
+
+
+def run_totals(pairs: DataFrame) -> DataFrame:
+    """``run, word, cnt, n_files``: accepted pairs summed per count-job run
+    folder (files outside a ``run-*`` folder share the run ``''``).  Pairs
+    are summed per (file, word) first, so each run-word sum sees at most
+    one row per file."""
+    per_file = pairs.groupBy("path", "word").agg(F.sum("cnt").alias("cnt"))
+    with_run = per_file.withColumn("run", F.regexp_extract("path", _RUN_FOLDER, 1))
+    return with_run.groupBy("run", "word").agg(
+        F.sum("cnt").cast("bigint").alias("cnt"), F.count(F.lit(1)).alias("n_files")
+    )
+
+
+def shard_word_counts_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged totals of the accepted count files of each count-job run."""
+    return run_totals(accepted_pairs(parse_count_lines(load_table(spark, tables_dir, "count_lines"))))
+
+
+SHARD_WORD_COUNTS_BY_RUN_SQL = COUNT_LINES_SQL + (
+    ", per_file AS (SELECT path, word, sum(cnt) AS cnt FROM pairs GROUP BY path, word)\n"
+    "SELECT coalesce(regexp_extract(path, '/(run-[^/]+)/', 1), '') AS run, word, sum(cnt)::BIGINT AS cnt, "
+    "count(*)::BIGINT AS n_files FROM per_file GROUP BY ALL"
+)
