@@ -247,7 +247,7 @@ def shuffle_tokens(words: DataFrame) -> DataFrame:
     The order is a hash of (seed, word, occ); positions come from the
     range-partitioned numbering, so no run is ever gathered in one task."""
     occ = expand_tokens(words, keep=("seed_eff",))
-    keyed = occ.withColumn("__h", F.xxhash64(F.col("seed_eff"), F.col("word"), F.col("occ")))
+    keyed = occ.select("run_id", "word", "occ", F.xxhash64("seed_eff", "word", "occ").alias("__h"))
     ranked = with_positions(
         keyed, [F.col("__h").asc(), F.col("word").asc(), F.col("occ").asc()], group_cols=["run_id"], pos_col="__p"
     )
@@ -263,14 +263,15 @@ def line_of_token(i: Column, width: Column) -> Column:
 def pack_lines(shuffled: DataFrame, widths: DataFrame) -> DataFrame:
     """``run_id, line_no, text, n_tokens``: tokens packed into lines, each token
     followed by one space.  A line holds at most ``line_width`` tokens, so the
-    per-line collect is bounded by the run's setting."""
+    per-line aggregate is bounded by the run's setting; the words are joined
+    in token order by ``listagg ... WITHIN GROUP (ORDER BY i)``."""
     with_w = shuffled.join(F.broadcast(widths.select("run_id", "line_width")), "run_id")
     lined = with_w.withColumn("line_no", line_of_token(F.col("i"), F.col("line_width").cast("bigint")))
     grouped = lined.groupBy("run_id", "line_no").agg(
-        F.sort_array(F.collect_list(F.struct("i", "word"))).alias("toks")
+        F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY i)").alias("joined"),
+        F.count(F.lit(1)).alias("n_tokens"),
     )
-    text = F.concat(F.array_join(F.transform("toks", lambda t: t["word"]), " "), F.lit(" "))
-    return grouped.select("run_id", "line_no", text.alias("text"), F.size("toks").cast("bigint").alias("n_tokens"))
+    return grouped.select("run_id", "line_no", F.concat("joined", F.lit(" ")).alias("text"), "n_tokens")
 
 
 def n_lines(n_tokens: Column, width: Column) -> Column:
