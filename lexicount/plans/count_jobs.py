@@ -144,12 +144,13 @@ def request_results(job_requests: DataFrame, text_lines: DataFrame) -> DataFrame
     status = request_status(job_requests, text_lines, matches)
     accepted = _requests(job_requests).join(status.where(F.col("status") == "accepted"), "request_id")
     # (path, request) pairs: one row per stored file and accepted request covering it.
-    coverage = matches.join(F.broadcast(accepted.select("request_id", "mode")), "request_id")
+    accepted_side, _ = bounded_broadcast(accepted.select("request_id", "mode"))
+    coverage = matches.join(accepted_side, "request_id")
     coverage_side, _ = bounded_broadcast(coverage.select("path", "request_id", "mode"))
     # The tokeniser a mode splits with: normalised counts start from raw tokens.
     split_mode = F.when(F.col("mode") == "space", "space").otherwise("raw")
-    needed = coverage_side.select("path", split_mode.alias("split")).distinct()
-    lines = corpus_lines(text_lines).join(F.broadcast(needed), "path")
+    needed, _ = bounded_broadcast(coverage_side.select("path", split_mode.alias("split")).distinct())
+    lines = corpus_lines(text_lines).join(needed, "path")
     toks = F.when(F.col("split") == "space", tokens_for_mode(F.col("text"), "space")).otherwise(
         tokens_for_mode(F.col("text"), "raw")
     )
