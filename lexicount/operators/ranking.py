@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import word_order_key
 from ..session import checkpoint_root
+from .joins import bounded_broadcast
 
 _PID = "__part"
 _RID = "__row"
@@ -70,9 +71,10 @@ def with_positions(
         _FIRST,
         F.coalesce(F.sum(_N).over(earlier), F.lit(0)).alias(_BEFORE),
     )
-    # ``offsets`` has at most (partitions + groups) rows: bounded by the
-    # partition count for the group counts used in this library.
-    out = tagged.join(F.broadcast(offsets), [_PID, *group_cols], "inner")
+    # ``offsets`` has at most (partitions + groups) rows; it is broadcast
+    # after a size check (cheap: it is read from the checkpoint).
+    offsets_side, _ = bounded_broadcast(offsets)
+    out = tagged.join(offsets_side, [_PID, *group_cols], "inner")
     pos = (F.col(_RID) - F.col(_FIRST) + F.col(_BEFORE) + F.lit(1)).cast("bigint")
     return out.withColumn(pos_col, pos).drop(_PID, _RID, _FIRST, _BEFORE)
 

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import MODES, tie_break_for_mode, tokens_for_mode, word_order_key
+from .joins import bounded_broadcast
 from .ranking import with_positions
 
 # Sequences (and occurrences) are generated in chunks of this many rows, so
@@ -137,7 +138,8 @@ def assign_frequencies(runs: DataFrame, stems: DataFrame) -> DataFrame:
     seeded = with_effective_seed(runs.select(*RUN_COLUMNS))
     vocab = build_vocabulary(seeded.select("run_id", "list_name", "arity"), stems)
     settings = seeded.select("run_id", "max_freq", "min_total", "line_width", "seed_eff")
-    joined = vocab.join(F.broadcast(settings), "run_id")
+    settings_side, _ = bounded_broadcast(settings)
+    joined = vocab.join(settings_side, "run_id")
     return joined.withColumn("cnt0", initial_count(F.col("seed_eff"), F.col("word"), F.col("max_freq")))
 
 
@@ -209,13 +211,14 @@ def scaled_counts(runs: DataFrame, stems: DataFrame) -> tuple[DataFrame, DataFra
     counted = assign_frequencies(runs, stems)
     outcomes = run_outcomes(counted, runs.select(*RUN_COLUMNS))
     # (run, initial count) -> final count for every run that does not fail:
-    # at most max_freq + 1 rows per run, so the side is bounded by the run
-    # settings and is broadcast; each word then finds its final count by an
-    # equi-join instead of replaying the rounds.
+    # at most max_freq + 1 rows per run; broadcast after a size check, so
+    # each word finds its final count by an equi-join instead of replaying
+    # the rounds.
     value_map = outcomes.where(F.col("status") == "ok").select(
         "run_id", "rounds", F.explode("value_map").alias("m")
     ).select("run_id", "rounds", F.col("m.c0").alias("cnt0"), F.col("m.c").alias("cnt"))
-    words = counted.join(F.broadcast(value_map), ["run_id", "cnt0"])
+    value_side, _ = bounded_broadcast(value_map)
+    words = counted.join(value_side, ["run_id", "cnt0"])
     return (
         words.select("run_id", "word", "cnt0", "rounds", "cnt", "seed_eff", "line_width"),
         outcomes.drop("value_map"),
@@ -265,7 +268,8 @@ def pack_lines(shuffled: DataFrame, widths: DataFrame) -> DataFrame:
     followed by one space.  A line holds at most ``line_width`` tokens, so the
     per-line aggregate is bounded by the run's setting; the words are joined
     in token order by ``listagg ... WITHIN GROUP (ORDER BY i)``."""
-    with_w = shuffled.join(F.broadcast(widths.select("run_id", "line_width")), "run_id")
+    widths_side, _ = bounded_broadcast(widths.select("run_id", "line_width"))
+    with_w = shuffled.join(widths_side, "run_id")
     lined = with_w.withColumn("line_no", line_of_token(F.col("i"), F.col("line_width").cast("bigint")))
     grouped = lined.groupBy("run_id", "line_no").agg(
         F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY i)").alias("joined"),
