@@ -23,6 +23,13 @@ def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_RO
     return small, n
 
 
+def broadcast_within(small: DataFrame, row_bound: int, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``small`` when ``row_bound`` -- an upper bound on its rows,
+    proven from a smaller input it derives from -- is within ``max_rows``.
+    Use it where counting ``small`` itself would recompute a large plan."""
+    return F.broadcast(small) if row_bound <= max_rows else small
+
+
 def filter_by_keys(
     df: DataFrame,
     keys: DataFrame,

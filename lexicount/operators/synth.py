@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import MODES, tie_break_for_mode, tokens_for_mode, word_order_key
-from .joins import bounded_broadcast
+from .joins import bounded_broadcast, broadcast_within
 from .ranking import with_positions
 
 # Sequences (and occurrences) are generated in chunks of this many rows, so
@@ -138,7 +138,7 @@ def assign_frequencies(runs: DataFrame, stems: DataFrame) -> DataFrame:
     seeded = with_effective_seed(runs.select(*RUN_COLUMNS))
     vocab = build_vocabulary(seeded.select("run_id", "list_name", "arity"), stems)
     settings = seeded.select("run_id", "max_freq", "min_total", "line_width", "seed_eff")
-    settings_side, _ = bounded_broadcast(settings)
+    settings_side, _ = bounded_broadcast(settings)  # one row per run
     joined = vocab.join(settings_side, "run_id")
     return joined.withColumn("cnt0", initial_count(F.col("seed_eff"), F.col("word"), F.col("max_freq")))
 
@@ -217,8 +217,9 @@ def scaled_counts(runs: DataFrame, stems: DataFrame) -> tuple[DataFrame, DataFra
     value_map = outcomes.where(F.col("status") == "ok").select(
         "run_id", "rounds", F.explode("value_map").alias("m")
     ).select("run_id", "rounds", F.col("m.c0").alias("cnt0"), F.col("m.c").alias("cnt"))
-    value_side, _ = bounded_broadcast(value_map)
-    words = counted.join(value_side, ["run_id", "cnt0"])
+    # Rows: at most max_freq + 1 per run, a bound read from the runs table.
+    bound = runs.agg(F.coalesce(F.sum(F.col("max_freq").cast("bigint") + 1), F.lit(0))).first()[0]
+    words = counted.join(broadcast_within(value_map, bound), ["run_id", "cnt0"])
     return (
         words.select("run_id", "word", "cnt0", "rounds", "cnt", "seed_eff", "line_width"),
         outcomes.drop("value_map"),
@@ -263,12 +264,12 @@ def line_of_token(i: Column, width: Column) -> Column:
     return (F.lit(1) + _idiv(i + width - 1, width)).cast("bigint")
 
 
-def pack_lines(shuffled: DataFrame, widths: DataFrame) -> DataFrame:
+def pack_lines(shuffled: DataFrame, runs: DataFrame) -> DataFrame:
     """``run_id, line_no, text, n_tokens``: tokens packed into lines, each token
     followed by one space.  A line holds at most ``line_width`` tokens, so the
     per-line aggregate is bounded by the run's setting; the words are joined
     in token order by ``listagg ... WITHIN GROUP (ORDER BY i)``."""
-    widths_side, _ = bounded_broadcast(widths.select("run_id", "line_width"))
+    widths_side, _ = bounded_broadcast(runs.select("run_id", "line_width"))  # one row per run
     with_w = shuffled.join(widths_side, "run_id")
     lined = with_w.withColumn("line_no", line_of_token(F.col("i"), F.col("line_width").cast("bigint")))
     grouped = lined.groupBy("run_id", "line_no").agg(

@@ -89,8 +89,9 @@ def shuffle_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def generated_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``run_id, line_no, text, n_tokens``: the synthetic corpus as text lines."""
-    words, outcomes = _scaled(spark, tables_dir)
-    return synth.pack_lines(synth.shuffle_tokens(words), outcomes.where(F.col("status") == "ok"))
+    runs, stems = _inputs(spark, tables_dir)
+    words, _ = synth.scaled_counts(runs, stems)
+    return synth.pack_lines(synth.shuffle_tokens(words), runs)
 
 
 def run_report(outcomes: DataFrame) -> DataFrame:
@@ -115,8 +116,9 @@ def generate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generated_corpus_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``run_id, mode, n_words, n_tokens, matches``: each corpus counted with
     the three tokenisers and compared with its answer key."""
-    words, outcomes = _scaled(spark, tables_dir)
-    lines = synth.pack_lines(synth.shuffle_tokens(words), outcomes.where(F.col("status") == "ok"))
+    runs, stems = _inputs(spark, tables_dir)
+    words, _ = synth.scaled_counts(runs, stems)
+    lines = synth.pack_lines(synth.shuffle_tokens(words), runs)
     return synth.check_corpus(lines, synth.answer_key(words))
 
 
@@ -125,9 +127,10 @@ def generate_corpus_job(spark: SparkSession, tables_dir: str, output_dir: str) -
     ``<output_dir>/answer/run_id=<id>/`` (word TAB count lines in rank order) and
     its corpus to ``<output_dir>/corpus/run_id=<id>/`` (text lines in order).
     Failed runs write nothing.  Returns the per-run report."""
-    words, outcomes = _scaled(spark, tables_dir)
+    runs, stems = _inputs(spark, tables_dir)
+    words, outcomes = synth.scaled_counts(runs, stems)
     answer = synth.answer_key(words)
-    lines = synth.pack_lines(synth.shuffle_tokens(words), outcomes.where(F.col("status") == "ok"))
+    lines = synth.pack_lines(synth.shuffle_tokens(words), runs)
     base = output_dir.rstrip("/")
     write_lines(
         answer.select("run_id", "pos", F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("line")),
