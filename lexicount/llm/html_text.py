@@ -61,6 +61,9 @@ _IMPLIED = (
     | {"option": (frozenset(("option",)), frozenset(("select",))), "body": (frozenset(("head",)), frozenset())}
 )
 
+# Elements that an end tag does not reach beyond; for all others, table cells.
+_SHIELDS = dict.fromkeys(("table", "body", "html"), frozenset()) | dict.fromkeys(_CELLS | _SECTIONS | {"tr"}, frozenset(("table",)))
+
 
 class Element:
     __slots__ = ("tag", "attributes", "children")
@@ -101,7 +104,8 @@ def parse(html: str) -> Element:
             if not open_tags[tag]:
                 del open_tags[tag]
 
-    while (m := _TAG.search(html, at)) is not None:
+    last = html.rfind(">") + 1  # no tag ends beyond; without this, open quotes are searched again and again
+    while (m := _TAG.search(html, at, last)) is not None:
         if m.start() > at:
             stack[-1].children.append(unescape(html[at : m.start()]))
         at = m.end()
@@ -110,8 +114,7 @@ def parse(html: str) -> Element:
             continue
         tag = name.lower()
         if closing:
-            shields = frozenset() if tag in ("table", "body", "html") else frozenset(("table",)) if tag in _CELLS | _SECTIONS | {"tr"} else _CELLS
-            end({tag}, shields, outermost=False)
+            end({tag}, _SHIELDS.get(tag, _CELLS), outermost=False)
             continue
         if tag in _IMPLIED:
             end(*_IMPLIED[tag])
