@@ -4,10 +4,11 @@ A window is a run of consecutive words of one document. Words that lie in a
 window whose words also start somewhere in a document with a smaller id are
 removed. All windows are compared as the documents came in.
 
-Every window is hashed to 64 bits, and so is each ten-word gram. Equal windows
-have the same least gram, so windows are sent to the task of that gram, in runs
-that share it, and the smallest document of each window is found there. Texts
-themselves are shuffled once, to meet the ranges to remove.
+Equal windows have the same least ten-word gram (by hash). So the places of
+each gram are gathered first; where documents share one, the words around it go
+to the task of that gram. There the passages form the shards of an FM-index, and
+a backward search of each passage finds the first document with each of its
+windows. Words are compared by 31-bit codes.
 
 Null texts have no words. Documents shorter than a window keep all. Repeated
 rows, and other texts under the same id, never remove each other's words.
@@ -19,15 +20,16 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexicount.llm.common import id_and_text, shuffle_partitions, slices, table
+from lexicount.llm.fm_index import FmIndex
 
 WINDOW_WORDS = 50
 GRAM_WORDS = 10
 TEXTS_AT_ONCE = 64
-RUNS_AT_ONCE = 50_000
+PASSAGES_AT_ONCE = 20_000  # about 1.4 million words in one index
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _CODES = np.where(_SPACE, 0, np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)).astype(np.uint64)
@@ -71,77 +73,105 @@ def hash_spans(words: np.ndarray, length: int) -> np.ndarray:
     return _spans(words, length, lambda a, b: _mixed(a * _ODD + b))
 
 
-def window_runs(docs: DataFrame, window: int) -> DataFrame:
-    """``gram, row, doc_id, first, windows``: hashes of consecutive windows that share their least gram."""
+def gram_runs(texts: DataFrame, window: int) -> DataFrame:
+    """``gram, row, doc_id, first, windows``: from which word on how many windows have that least gram."""
     gram = min(GRAM_WORDS, window)
 
     def run(batches):
         for part in slices(batches, TEXTS_AT_ONCE):
-            texts = part.column(2).cast(pa.binary()).to_pylist()
-            words, starts = word_hashes(b" ".join(texts))
+            batch = part.column(2).cast(pa.binary()).to_pylist()
+            words, starts = word_hashes(b" ".join(batch))
             if len(words) < window:
                 continue
-            edges = np.cumsum([len(t) + 1 for t in texts])
-            doc = np.searchsorted(edges, starts, side="right")
-            hashes = hash_spans(words, window)
+            doc = np.searchsorted(np.cumsum([len(t) + 1 for t in batch]), starts, side="right")
             least = _spans(hash_spans(words, gram), window - gram + 1, np.minimum)
-            at = np.flatnonzero(doc[: len(hashes)] == doc[window - 1 :])
+            at = np.flatnonzero(doc[: len(least)] == doc[window - 1 :])
             if not len(at):
                 continue
             least, owner = least[at], doc[at]
             first = np.append(0, np.flatnonzero((np.diff(least) != 0) | (np.diff(owner) != 0)) + 1)
             place = at[first] - np.searchsorted(doc, owner[first])
-            lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(at)), pa.int32()), pa.array(hashes[at].view(np.int64)))
             rows = part.select(["row", "doc_id"]).take(pa.array(owner[first]))
+            sizes = np.diff(np.append(first, len(at)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(least[first].view(np.int64)), *rows.columns, pa.array(place.astype(np.int32)), lists],
+                [pa.array(least[first].view(np.int64)), *rows.columns, pa.array(place.astype(np.int32)), pa.array(sizes.astype(np.int32))],
                 ["gram", "row", "doc_id", "first", "windows"],
             )
 
-    return docs.select("row", "doc_id", "text").mapInArrow(run, "gram long, row long, doc_id long, first int, windows array<long>")
-
-
-def _repeated(runs: pa.Table, window: int) -> pa.RecordBatch:
-    """Word ranges of windows that a smaller document has; ``runs`` holds all runs of its grams."""
-    lists = runs.column("windows").combine_chunks()
-    hashes, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-    run = np.repeat(np.arange(len(sizes)), sizes)
-    doc = runs.column("doc_id").to_numpy()[run]
-    order = np.lexsort((doc, hashes))
-    starts = np.append(True, np.diff(hashes[order]) != 0)
-    smallest = doc[order][np.flatnonzero(starts)[np.cumsum(starts) - 1]]
-    hit = np.sort(order[doc[order] > smallest])
-    if len(hit):
-        begins = np.append(True, (np.diff(hit) > 1) | (np.diff(run[hit]) != 0))
-        first, last = hit[begins], hit[np.append(begins[1:], True)]
-    else:
-        first = last = hit
-    place = runs.column("first").to_numpy()[run[first]] + first - (np.cumsum(sizes) - sizes)[run[first]]
-    rows = runs.column("row").to_numpy()[run[first]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(rows), pa.array(place.astype(np.int32)), pa.array((place + last - first + window).astype(np.int32))], ["row", "start", "end"]
-    )
-
-
-def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
+    return texts.select("row", "doc_id", "text").mapInArrow(run, "gram long, row long, doc_id long, first int, windows int")
+
+
+def shared_passages(texts: DataFrame, window: int) -> DataFrame:
+    """``gram, row, doc_id, first, words``: codes of the words around each gram that several documents have."""
+    same = Window.partitionBy("gram")
+    runs = gram_runs(texts, window).withColumn("shared", F.min("doc_id").over(same) < F.max("doc_id").over(same)).where("shared")
+    places = runs.groupBy("row").agg(F.collect_set(F.struct("gram", "first", "windows")).alias("places"))
+
+    def cut(batches):
+        for part in slices(batches):
+            columns = [[], [], [], [], []]
+            for row, doc_id, text, places in zip(*(c.to_pylist() for c in (*part.columns[:2], part.column(2).cast(pa.binary()), part.column(3)))):
+                codes = np.maximum(word_hashes(text)[0] >> np.uint64(33), np.uint64(1)).astype(np.int32)
+                for p in places:
+                    passage = codes[p["first"] : p["first"] + p["windows"] + window - 1]
+                    for column, value in zip(columns, (p["gram"], row, doc_id, p["first"], passage)):
+                        column.append(value)
+            *numbers, words = columns
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, words)]), pa.int32()), pa.array(np.concatenate(words)))
+            types = (pa.int64(), pa.int64(), pa.int64(), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, numbers, types), lists], ["gram", "row", "doc_id", "first", "words"]
+            )
+
+    found = texts.join(places, "row").select("row", "doc_id", "text", "places")
+    return found.mapInArrow(cut, "gram long, row long, doc_id long, first int, words array<int>")
+
+
+def _repeated(parts: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
+    """Word ranges of windows that a smaller document has; ``parts`` hold all passages of their grams."""
+    passages = pa.Table.from_batches(parts)
+    docs = passages.column("doc_id").to_numpy()
+    lists = passages.column("words").combine_chunks()
+    words, edges = lists.values.to_numpy(), lists.offsets.to_numpy()
+    # Passages with the same words are indexed once, for the smallest document.
+    known: dict[bytes, int] = {}
+    own = np.array([known.setdefault(words[a:b].tobytes(), len(known)) for a, b in zip(edges, edges[1:])])
+    smallest = np.full(len(known), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, own, docs)
+    texts = [np.frombuffer(w, np.int32).astype(np.int64) for w in known]
+    first_docs = FmIndex(texts, smallest, window).matches(texts)
+
+    rows, starts, ends = [], [], []
+    for row, doc, first, text in zip(passages.column("row").to_pylist(), docs, passages.column("first").to_pylist(), own):
+        hit = np.flatnonzero(first_docs[text] < doc)
+        if len(hit):
+            gaps = np.flatnonzero(np.diff(hit) > 1)
+            starts += (first + hit[np.append(0, gaps + 1)]).tolist()
+            ends += (first + hit[np.append(gaps, len(hit) - 1)] + window).tolist()
+            rows += [row] * (len(gaps) + 1)
+    return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *(pa.array(c, pa.int32()) for c in (starts, ends))], ["row", "start", "end"])
+
+
+def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     """``row, start, end``: ranges of words to remove; they may overlap."""
 
     def compare(batches):
         held, rows = [], 0
-        for batch in batches:
+        for batch in slices(batches, PASSAGES_AT_ONCE):
             grams = batch.column(0).to_numpy()
-            # Runs of the last gram may go on in the next batch.
-            cut = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
-            if rows + cut >= RUNS_AT_ONCE and (cut or held[-1].column(0)[-1].as_py() != grams[0]):
-                yield _repeated(pa.Table.from_batches([*held, batch.slice(0, cut)]), window)
+            # Passages of the last gram may go on in the next batch.
+            cut = int(np.searchsorted(grams, grams[-1]))
+            if rows + cut >= PASSAGES_AT_ONCE and (cut or held[-1].column(0)[-1].as_py() != grams[0]):
+                yield _repeated([*held, batch.slice(0, cut)], window)
                 held, rows, batch = [], 0, batch.slice(cut)
             held.append(batch)
             rows += batch.num_rows
         if rows:
-            yield _repeated(pa.Table.from_batches(held), window)
+            yield _repeated(held, window)
 
-    runs = window_runs(docs, window)
-    return runs.repartition(shuffle_partitions(runs), "gram").sortWithinPartitions("gram").mapInArrow(compare, "row long, start int, end int")
+    passages = shared_passages(texts, window)
+    dealt = passages.repartition(shuffle_partitions(passages), "gram").sortWithinPartitions("gram")
+    return dealt.mapInArrow(compare, "row long, start int, end int")
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
