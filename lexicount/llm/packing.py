@@ -60,21 +60,26 @@ class Curve:
 def fit_curve(texts: DataFrame, partitions: int) -> Curve:
     """Scale and partition limits from a sample of about 60 texts per partition.
 
-    They decide only where partitions begin, not what is packed.
+    They decide only where partitions begin, not what is packed. Partitions get
+    equal amounts of text, as texts that lie together are often alike in length.
     """
 
     def run(batches):
         for part in slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(project(part.column(1).to_pylist()).tolist())], ["doc_id", "at"])
+            texts = part.column(1).to_pylist()
+            columns = [part.column(0), pa.array([len(t) + 1 for t in texts], pa.int64()), pa.array(project(texts).tolist())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "at"])
 
     share = min(1.0, SAMPLED_PER_PARTITION * partitions / max(texts.count(), 1))
-    rows = texts.sample(share, seed=1).mapInArrow(run, "doc_id long, at array<double>").collect()
+    rows = texts.sample(share, seed=1).mapInArrow(run, "doc_id long, size long, at array<double>").collect()
     places = np.array([r.at for r in rows]).reshape(-1, DIMS)
     if not len(rows):
         return Curve(np.zeros(DIMS), np.ones(DIMS), np.zeros(0, np.int64))
     curve = Curve(places.mean(0), np.maximum(places.std(0), 1e-9), np.zeros(0, np.int64))
-    keys = np.sort(curve.keys(np.array([r.doc_id for r in rows]), places))
-    curve.starts = keys[np.arange(1, partitions) * len(keys) // partitions]
+    keys = curve.keys(np.array([r.doc_id for r in rows]), places)
+    order = np.argsort(keys)
+    before = np.cumsum(np.array([r.size for r in rows])[order])
+    curve.starts = keys[order][np.searchsorted(before, before[-1] * np.arange(1, partitions) / partitions)]
     return curve
 
 
