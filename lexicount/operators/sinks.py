@@ -11,30 +11,49 @@ from __future__ import annotations
 
 import os
 import re
+from fnmatch import fnmatchcase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.\-]*:")
+_URI = re.compile(r"^([A-Za-z][A-Za-z0-9+.\-]*):(?://([^/:]*)(?::\d+)?)?(?=/|$)")
 
 
-def _normalise(path: str) -> str:
-    p = path.rstrip("/") or "/"
-    if not _SCHEME.match(p):
-        p = os.path.abspath(p)
-    elif p.startswith("file:"):
-        p = "/" + p[len("file:"):].lstrip("/")
-    return p.rstrip("/") or "/"
+def _alternatives(path: str) -> list[str]:
+    """``path`` with each choice of its ``{a,b}`` parts."""
+    choice = re.search(r"\{([^{}]*)\}", path)
+    if not choice:
+        return [path]
+    return [p for part in choice[1].split(",") for p in _alternatives(path[: choice.start()] + part + path[choice.end() :])]
+
+
+def _located(path: str) -> tuple[str, str, list[str]]:
+    """Scheme, host and folder names; a path without a scheme is in the default file system."""
+    uri = _URI.match(path)
+    if not uri:
+        spark = SparkSession.getActiveSession()
+        default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") if spark else "file:///"
+        uri, rest = _URI.match(default), path
+    else:
+        rest = path[uri.end() :]
+    scheme, host = uri[1].lower(), (uri[2] or "").lower()
+    rest = os.path.abspath(rest) if scheme == "file" else os.path.normpath(f"/{rest}")
+    return scheme, host, [name for name in rest.split("/") if name]
 
 
 def check_output_path(input_path: str, output_path: str) -> None:
-    """Refuse an output that equals or contains the input.
+    """Refuse an output that equals or contains the input, or may do so.
 
     Overwriting such an output would delete the input before it is read, so
-    the check runs before anything is deleted or written."""
-    src, dst = _normalise(input_path), _normalise(output_path)
-    if src == dst or src.startswith(dst.rstrip("/") + "/"):
-        raise ValueError(f"output path {output_path!r} equals or contains the input {input_path!r}")
+    the check runs before anything is deleted or written. Ports are ignored,
+    and an input pattern counts as every path that it could match."""
+    scheme, host, target = _located(output_path)
+    for path in _alternatives(input_path):
+        from_scheme, from_host, names = _located(path)
+        if (from_scheme, from_host) != (scheme, host) or len(names) < len(target):
+            continue
+        if all(fnmatchcase(there, name) or there == name for there, name in zip(target, names)):
+            raise ValueError(f"output path {output_path!r} equals or contains the input {input_path!r}")
 
 
 def write_lines(

@@ -53,6 +53,7 @@ def count_line_table(spark: SparkSession, tables_dir: str, output_path: str, mod
 
 def write_count_sorted(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Write ``count<TAB>word`` lines of raw-token counts, counts descending."""
+    check_output_path(f"{tables_dir.rstrip('/')}/text_lines.parquet", output_path)
     ordered = order_by_count(corpus_word_counts(read_corpus_lines(spark, tables_dir), "raw"))
     write_lines(ranked_lines(ordered, first="cnt", second="word"), output_path)
 
@@ -60,6 +61,7 @@ def write_count_sorted(spark: SparkSession, tables_dir: str, output_path: str) -
 def write_secondary_sort(spark: SparkSession, tables_dir: str, output_path: str, n_buckets: int = 16) -> None:
     """Write normalised counts as one folder per bucket (``bucket=<b>``),
     rows ``word<TAB>count`` in the bucket's order."""
+    check_output_path(f"{tables_dir.rstrip('/')}/text_lines.parquet", output_path)
     counts = corpus_word_counts(read_corpus_lines(spark, tables_dir), "normalized")
     buckets = secondary_sort(counts, n_buckets, "utf8")
     lines = buckets.select("bucket", "pos", F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("line"))
@@ -68,5 +70,6 @@ def write_secondary_sort(spark: SparkSession, tables_dir: str, output_path: str,
 
 def write_merged_counts(spark: SparkSession, tables_dir: str, output_path: str) -> None:
     """Merge the accepted count files and write ranked ``word<TAB>total`` lines."""
+    check_output_path(f"{tables_dir.rstrip('/')}/count_lines.parquet", output_path)
     totals = merge_shard_counts(spark, tables_dir).select("word", "cnt")
     write_lines(ranked_total_lines(totals), output_path)

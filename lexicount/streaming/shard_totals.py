@@ -36,10 +36,11 @@ LINE_COLUMNS = ("entry_id", "path", "line_no", "text", "written_at")
 
 
 def _stored_lines(spark: SparkSession, store: str, upto: int) -> DataFrame | None:
-    if not versioned.exists(spark, store):
+    """Lines of all finished batches up to ``upto``; a half-written one does not count."""
+    epochs = [e for e in versioned.committed_versions(spark, store, "epoch=") if e <= upto]
+    if not epochs:
         return None
-    stored = spark.read.parquet(store)
-    return stored.where(F.col("epoch") <= upto)
+    return spark.read.option("basePath", store).parquet(*(f"{store}/epoch={e}" for e in epochs))
 
 
 def apply_batch(batch: DataFrame, epoch: int, state: str) -> None:

@@ -30,7 +30,7 @@ def version_path(table: str, version: int) -> str:
     return f"{table.rstrip('/')}/{_PREFIX}{version:012d}"
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
+def committed_versions(spark: SparkSession, table: str, prefix: str = _PREFIX) -> list[int]:
     """Versions of ``table`` whose write completed, in ascending order."""
     fs, root, jvm = _fs(spark, table)
     if not fs.exists(root):
@@ -38,9 +38,9 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(_PREFIX):]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 

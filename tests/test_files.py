@@ -104,3 +104,27 @@ def test_job_refuses_before_deleting(spark, scratch):
     with pytest.raises(ValueError):
         count_text_files(spark, src, scratch)
     assert os.path.exists(os.path.join(src, "k.txt"))
+
+
+@pytest.mark.parametrize(
+    ("source", "target"),
+    [
+        ("/data/*/a", "/data/x"),
+        ("/data/{x,y/z}/a", "/data/y"),
+        ("hdfs://nn/x", "hdfs://nn:8020/x/"),
+        ("hdfs://nn:8020/a/b", "hdfs://nn/a"),
+        ("file:///data/in/part", "/data/in"),
+    ],
+)
+def test_output_that_may_hold_the_input_is_refused(spark, source, target):
+    with pytest.raises(ValueError, match="equals or contains"):
+        check_output_path(source, target)
+
+
+def test_merge_onto_its_own_tables_keeps_them(spark, scratch):
+    from lexicount.plans.file_jobs import write_merged_counts
+
+    spark.range(3).write.parquet(f"{scratch}/count_lines.parquet")
+    with pytest.raises(ValueError, match="equals or contains"):
+        write_merged_counts(spark, scratch, scratch)
+    assert spark.read.parquet(f"{scratch}/count_lines.parquet").count() == 3
