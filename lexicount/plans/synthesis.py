@@ -115,11 +115,21 @@ def generate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def generated_corpus_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``run_id, mode, n_words, n_tokens, matches``: each corpus counted with
-    the three tokenisers and compared with its answer key."""
+    the three tokenisers and compared with its answer key.  A run that succeeds
+    without any token has zeros and matches."""
     runs, stems = _inputs(spark, tables_dir)
-    words, _ = synth.scaled_counts(runs, stems)
+    words, outcomes = synth.scaled_counts(runs, stems)
     lines = synth.pack_lines(synth.shuffle_tokens(words), runs)
-    return synth.check_corpus(lines, synth.answer_key(words))
+    found = synth.check_corpus(lines, synth.answer_key(words))
+    modes = F.explode(F.array(*map(F.lit, synth.MODES))).alias("mode")
+    wanted = outcomes.where("status = 'ok'").select("run_id", modes)
+    return wanted.join(found, ["run_id", "mode"], "left").select(
+        "run_id",
+        "mode",
+        F.coalesce("n_words", F.lit(0)).cast("bigint").alias("n_words"),
+        F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
+        F.coalesce("matches", F.lit(True)).alias("matches"),
+    )
 
 
 def generate_corpus_job(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:

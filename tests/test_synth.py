@@ -108,8 +108,9 @@ def test_report_and_closed_loop(spark, tables):
     report = {r["run_id"]: r for r in synthesis.generate_corpus(spark, tables).collect()}
     assert report[101]["status"] == "ok" and report[101]["n_lines"] == 1 + (report[101]["n_tokens"] - 1 + 99_999) // 100_000
     assert report[108]["status"] == "bad_width" and report[108]["n_tokens"] is None
-    check = synthesis.generated_corpus_check(spark, tables).where("run_id IN (102, 103, 104, 112)").collect()
-    assert len(check) == 12 and all(r["matches"] for r in check)
+    check = synthesis.generated_corpus_check(spark, tables).where("run_id IN (102, 103, 104, 111, 112)").collect()
+    assert len(check) == 15 and all(r["matches"] for r in check)
+    assert {r["n_tokens"] for r in check if r["run_id"] == 111} == {0}
 
 
 def test_scaled_counts_equal_replayed_rounds(spark, tables):
