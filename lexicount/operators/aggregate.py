@@ -49,21 +49,24 @@ def corpus_word_counts(lines: DataFrame, mode: str = "raw", keep: Sequence[str]
 def counts_all_modes(lines: DataFrame, modes: Sequence[str] = MODES) -> DataFrame:
     """``mode, word, cnt`` for several tokenisers from a single scan.
 
-    Raw and space tokens are counted in one aggregation; normalised counts
-    are folded from the raw counts, so the cleanup regex runs over the
-    vocabulary only."""
-    split_modes = [m for m in modes if m != "normalized"]
-    if "normalized" in modes and "raw" not in split_modes:
-        split_modes.append("raw")
-    counts = count_words(words_all_modes(lines, split_modes), ["mode"])
-    parts = [counts.where(F.col("mode").isin(*[m for m in modes if m != "normalized"]))]
-    if "normalized" in modes:
-        raw = counts.where(F.col("mode") == "raw").drop("mode")
-        parts.append(normalize_counts(raw).select(F.lit("normalized").alias("mode"), "word", "cnt"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    The text is split once per delimiter set. Each distinct token then gives
+    its raw, space and normalised rows, so the cleanup regex runs over the
+    vocabulary only, and a second, small aggregation folds them."""
+    source = {m: "raw" if m == "normalized" else m for m in modes}
+    split_modes = sorted(set(source.values()))
+    per_token = words_all_modes(lines, split_modes).groupBy("word").agg(
+        *[F.count_if(F.col("mode") == m).alias(m) for m in split_modes]
+    )
+    rows = [
+        F.struct(
+            F.lit(mode).alias("mode"),
+            (normalize_token("word") if mode == "normalized" else F.col("word")).alias("word"),
+            F.col(counted).alias("cnt"),
+        )
+        for mode, counted in source.items()
+    ]
+    found = per_token.select(F.inline(F.array(*rows))).where((F.col("cnt") > 0) & (F.col("word") != ""))
+    return found.groupBy("mode", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def merge_counts(*counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
