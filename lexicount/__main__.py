@@ -5,6 +5,11 @@ Jobs:
             text files in, ranked word<TAB>count lines out
   table     TABLES OUTPUT [--mode ...]     the text_lines table of a table folder
   merge     TABLES OUTPUT                  merged totals of accepted count files
+  merge-files COUNTS OUTPUT [--recursive]  the same for count files in a folder
+  update    COUNTS TEXT OUTPUT             earlier counts plus the words of new text files
+  by-count  TABLES OUTPUT                  count<TAB>word lines, counts descending
+  buckets   TABLES OUTPUT [--buckets N]    normalised counts, one folder per bucket of counts
+  pairs     TABLES OUTPUT                  ranked counts of two-word phrases
   requests  TABLES                         validate and run every submitted count job
   generate  TABLES OUTPUT                  synthetic corpora with their answers
 """
@@ -34,6 +39,20 @@ def main(argv: list[str] | None = None) -> int:
     merge = sub.add_parser("merge")
     merge.add_argument("tables")
     merge.add_argument("output")
+    merge_files = sub.add_parser("merge-files")
+    merge_files.add_argument("counts")
+    merge_files.add_argument("output")
+    merge_files.add_argument("--recursive", action="store_true")
+    update = sub.add_parser("update")
+    update.add_argument("counts")
+    update.add_argument("text")
+    update.add_argument("output")
+    for name in ("by-count", "buckets", "pairs"):
+        report = sub.add_parser(name)
+        report.add_argument("tables")
+        report.add_argument("output")
+        if name == "buckets":
+            report.add_argument("--buckets", type=int, default=16)
     requests = sub.add_parser("requests")
     requests.add_argument("tables")
     generate = sub.add_parser("generate")
@@ -51,6 +70,16 @@ def main(argv: list[str] | None = None) -> int:
         file_jobs.count_line_table(spark, args.tables, args.output, args.mode)
     elif args.job == "merge":
         file_jobs.write_merged_counts(spark, args.tables, args.output)
+    elif args.job == "merge-files":
+        file_jobs.merge_count_files(spark, args.counts, args.output, args.recursive)
+    elif args.job == "update":
+        file_jobs.update_count_files(spark, args.counts, args.text, args.output)
+    elif args.job == "by-count":
+        file_jobs.write_count_sorted(spark, args.tables, args.output)
+    elif args.job == "buckets":
+        file_jobs.write_secondary_sort(spark, args.tables, args.output, args.buckets)
+    elif args.job == "pairs":
+        file_jobs.write_pair_counts(spark, args.tables, args.output)
     elif args.job == "requests":
         verdicts = count_jobs.run_job_requests(
             load_table(spark, args.tables, "job_requests"), load_table(spark, args.tables, "text_lines")

@@ -35,12 +35,6 @@ def drop_trailing_slash(path: Column | str) -> Column:
     return F.regexp_replace(_col(path), "/$", "")
 
 
-def is_under(path: Column | str, root: Column | str) -> Column:
-    """True when ``path`` equals ``root`` or lies below ``root/``."""
-    p, r = _col(path), _col(root)
-    return (p == r) | p.startswith(F.concat(r, F.lit("/")))
-
-
 def path_ancestors(path: Column | str) -> Column:
     """Array of ``path`` itself and every prefix of it that ends before a '/'.
 

@@ -58,14 +58,22 @@ def space_tokens(text: Column | str) -> Column:
     return match_tokens(text, SPACE_TOKEN)
 
 
+def lowercase(text: Column) -> Column:
+    """Lower case by the full Unicode mapping, whatever the JVM's locale.
+
+    Plain ``lower`` follows that locale, and a Turkish one turns ``I`` into ``ı``.
+    """
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def normalize_token(token: Column | str) -> Column:
     """Delete everything but letters and decimal digits, then lowercase.
 
-    Lowercasing is the JVM's full Unicode mapping, so ``İ`` becomes ``i``
+    Lowercasing is the full Unicode mapping, so ``İ`` becomes ``i``
     plus U+0307 and a word-final ``Σ`` becomes ``ς``.  The result may be
     empty; callers drop empty results.
     """
-    return F.lower(F.regexp_replace(_col(token), _NOT_WORD_CHAR, ""))
+    return lowercase(F.regexp_replace(_col(token), _NOT_WORD_CHAR, ""))
 
 
 def normalize_line(text: Column | str) -> Column:
@@ -76,7 +84,7 @@ def normalize_line(text: Column | str) -> Column:
     normalising each raw token and dropping the empty ones.  Doing it once
     per line instead of once per token keeps a single regex pass per row.
     """
-    return F.lower(F.regexp_replace(_col(text), _NOT_WORD_CHAR_OR_RAW_DELIMITER, ""))
+    return lowercase(F.regexp_replace(_col(text), _NOT_WORD_CHAR_OR_RAW_DELIMITER, ""))
 
 
 def normalized_tokens(text: Column | str) -> Column:

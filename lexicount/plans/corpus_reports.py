@@ -97,7 +97,7 @@ CORPUS_KEYWORDS_SQL = CORPUS_LINES_SQL + (
     "  sum(a) OVER (PARTITION BY corpus) AS c, sum(a) OVER () - sum(a) OVER (PARTITION BY corpus) AS d FROM known),\n"
     "scores AS (SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d)))\n"
     "  + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END) AS score FROM sums WHERE a * d > b * c)\n"
-    "SELECT corpus, word, a::BIGINT AS cnt, b::BIGINT AS other_cnt, round(score, 6) AS score FROM scores WHERE score >= 3.84"
+    "SELECT corpus, word, a::BIGINT AS cnt, b::BIGINT AS other_cnt, score FROM scores WHERE score >= 3.84"
 )
 
 # --- late lines ------------------------------------------------------------

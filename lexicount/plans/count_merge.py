@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import with_positions
-from ..sources.corpus import load_table
+from ..operators.tokenize import words
+from ..sources.corpus import load_table, read_corpus_lines
 from ..sources.count_files import accepted_pairs, merge_pairs, parse_count_lines
+from .corpus_counts import WORD_TOTALS_SQL
 
 # Visible count lines once per entry_id, tokenised, each line classified.
 COUNT_LINES_SQL = r"""
@@ -77,6 +79,34 @@ def ranked_counts_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked_lines(merge_shard_counts(spark, tables_dir).select("word", "cnt"))
 
 
+def updated_counts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``word, old_cnt, cnt, pos``: earlier counts plus the raw tokens of new text,
+    ranked by count descending then word by code point.
+
+    Earlier pairs and new tokens go through one aggregation, so each word is
+    combined before the shuffle and no join is needed."""
+    earlier = pairs.select("word", F.col("cnt").alias("old"), F.lit(0).cast("bigint").alias("new"))
+    added = words(lines, "raw").select("word", F.lit(0).cast("bigint").alias("old"), F.lit(1).cast("bigint").alias("new"))
+    sums = earlier.unionByName(added).groupBy("word").agg(F.sum("old").alias("old_cnt"), F.sum("new").alias("new"))
+    totals = sums.select("word", "old_cnt", (F.col("old_cnt") + F.col("new")).alias("cnt"))
+    return with_positions(totals, [F.col("cnt").desc(), F.col("word").asc()]).select("word", "old_cnt", "cnt", "pos")
+
+
+def update_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accepted count files of a table folder, updated with its corpus text."""
+    pairs = accepted_pairs(parse_count_lines(load_table(spark, tables_dir, "count_lines")))
+    return updated_counts(pairs, read_corpus_lines(spark, tables_dir))
+
+
+UPDATE_WORD_COUNTS_SQL = (
+    f"WITH old AS ({COUNT_LINES_SQL} SELECT word, cnt AS old_cnt, 0 AS new_cnt FROM pairs),\n"
+    f"new AS (SELECT word, 0, cnt FROM ({WORD_TOTALS_SQL})),\n"
+    "totals AS (SELECT word, sum(old_cnt)::BIGINT AS old_cnt, sum(old_cnt + new_cnt)::BIGINT AS cnt\n"
+    "FROM (FROM old UNION ALL FROM new) GROUP BY word)\n"
+    "SELECT word, old_cnt, cnt, row_number() OVER (ORDER BY cnt DESC, word) AS pos FROM totals"
+)
+
+
 # The run folder of a count file: ``.../count_jobs/run-NN/shard-.../part-r-...``.
 _RUN_FOLDER = r"/(run-[^/]+)/"
 

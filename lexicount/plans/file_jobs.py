@@ -8,25 +8,21 @@ exits normally) when a step fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import order_by_count, secondary_sort
 from ..operators.sinks import check_output_path, ranked_lines, write_counts, write_lines
 from ..sources.corpus import read_corpus_lines
+from ..sources.count_files import accepted_pairs, merge_pairs, read_count_folder
 from ..sources.text_files import read_text_files
-from ..functions.text import tie_break_for_mode
 from ..operators.aggregate import corpus_word_counts
-from ..operators.ranking import rank_words
-from .count_merge import merge_shard_counts
+from .corpus_counts import ranked_word_counts
+from .corpus_reports import ranked_pairs
+from .count_merge import merge_shard_counts, updated_counts
 from .count_merge import ranked_lines as ranked_total_lines
 
 
-def ranked_counts(lines: DataFrame, mode: str) -> DataFrame:
-    """``word, cnt, pos`` of ``lines`` (a ``text`` column) under ``mode``."""
-    return rank_words(corpus_word_counts(lines, mode), tie_break_for_mode(mode))
-
-
 def count_text_files(
     spark: SparkSession,
     input_path: str,
@@ -39,15 +35,15 @@ def count_text_files(
     ``word<TAB>count`` lines to ``output_path``.  Space-mode output is one
     part file unless ``single_file`` says otherwise."""
     check_output_path(input_path, output_path)
-    lines = read_text_files(spark, input_path, recursive=recursive)
+    lines = read_text_files(spark, input_path, recursive=recursive, numbered=False)
     one_file = (mode == "space") if single_file is None else single_file
-    write_counts(ranked_counts(lines, mode), output_path, single_file=one_file)
+    write_counts(ranked_word_counts(lines, mode), output_path, single_file=one_file)
 
 
 def count_line_table(spark: SparkSession, tables_dir: str, output_path: str, mode: str = "raw") -> None:
     """Count the ``text_lines`` table of ``tables_dir`` and write ranked lines."""
     check_output_path(f"{tables_dir.rstrip('/')}/text_lines.parquet", output_path)
-    ranked = ranked_counts(read_corpus_lines(spark, tables_dir), mode)
+    ranked = ranked_word_counts(read_corpus_lines(spark, tables_dir), mode)
     write_counts(ranked, output_path, single_file=(mode == "space"))
 
 
@@ -73,3 +69,28 @@ def write_merged_counts(spark: SparkSession, tables_dir: str, output_path: str)
     check_output_path(f"{tables_dir.rstrip('/')}/count_lines.parquet", output_path)
     totals = merge_shard_counts(spark, tables_dir).select("word", "cnt")
     write_lines(ranked_total_lines(totals), output_path)
+
+
+def merge_count_files(spark: SparkSession, counts_path: str, output_path: str, recursive: bool = False) -> None:
+    """Merge the count files at ``counts_path``, such as the output folders of
+    earlier jobs, and write ranked ``word<TAB>total`` lines."""
+    check_output_path(counts_path, output_path)
+    totals = merge_pairs(accepted_pairs(read_count_folder(spark, counts_path, recursive)))
+    write_lines(ranked_total_lines(totals), output_path)
+
+
+def update_count_files(spark: SparkSession, counts_path: str, text_path: str, output_path: str) -> None:
+    """Add the words of the text files at ``text_path`` to the counts that an
+    earlier job left at ``counts_path``. The ranked lines at ``output_path`` can
+    serve as the earlier counts of a next run."""
+    check_output_path(counts_path, output_path)
+    check_output_path(text_path, output_path)
+    pairs = accepted_pairs(read_count_folder(spark, counts_path))
+    write_counts(updated_counts(pairs, read_text_files(spark, text_path, numbered=False)), output_path)
+
+
+def write_pair_counts(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write ranked ``first second<TAB>count`` lines of the corpus's two-word phrases."""
+    check_output_path(f"{tables_dir.rstrip('/')}/text_lines.parquet", output_path)
+    pairs = ranked_pairs(read_corpus_lines(spark, tables_dir))
+    write_counts(pairs.withColumn("word", F.concat_ws(" ", "first_word", "second_word")), output_path)

@@ -16,6 +16,7 @@ from ..functions.text import raw_tokens
 from ..operators.dedupe import distinct_by_key
 from ..operators.joins import filter_by_keys
 from .corpus import load_table, spread, visible_rows
+from .text_files import read_text_files
 
 # A count token: optional sign, then ASCII digits (range checked separately).
 _INTEGER_TOKEN = r"^[+-]?[0-9]+$"
@@ -55,6 +56,11 @@ def parse_count_lines(count_lines: DataFrame, key: str = "entry_id") -> DataFram
     return classify_lines(spread(once, scan=count_lines))
 
 
+def read_count_folder(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+    """Classified lines of the count files at ``path``, such as a count job's output folder."""
+    return classify_lines(read_text_files(spark, path, recursive=recursive))
+
+
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """``path, bad_lines, first_bad_line`` for every file with a malformed line."""
     bad = parsed.where("malformed").select("path", "line_no").distinct()

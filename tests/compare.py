@@ -31,6 +31,8 @@ def _cell(v) -> str:
         return ts.isoformat()
     if isinstance(v, float) and v.is_integer():
         return str(int(v))
+    if isinstance(v, float):
+        return f"{v:.9g}"  # sums in another order may differ in the last bits
     return str(v)
 
 

@@ -6,7 +6,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same, duck_over_tables
 from lexicount.plans import corpus_reports as cr
@@ -19,7 +18,7 @@ from lexicount.plans import corpus_reports as cr
         (cr.word_pair_count, cr.WORD_PAIR_COUNT_SQL),
         (cr.late_line_report, cr.LATE_LINE_REPORT_SQL),
         (cr.normalized_frequency_delta, cr.NORMALIZED_FREQUENCY_DELTA_SQL),
-        (lambda *a: cr.corpus_keywords(*a).withColumn("score", F.round("score", 6)), cr.CORPUS_KEYWORDS_SQL),
+        (cr.corpus_keywords, cr.CORPUS_KEYWORDS_SQL),
     ],
     ids=["word_pair_count", "late_line_report", "normalized_frequency_delta", "corpus_keywords"],
 )

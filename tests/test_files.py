@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexicount.operators.sinks import check_output_path, write_counts
-from lexicount.plans.file_jobs import count_text_files
+from lexicount.plans.file_jobs import count_text_files, merge_count_files, update_count_files
 from lexicount.sources.text_files import read_text_files
 
 
@@ -128,3 +128,28 @@ def test_merge_onto_its_own_tables_keeps_them(spark, scratch):
     with pytest.raises(ValueError, match="equals or contains"):
         write_merged_counts(spark, scratch, scratch)
     assert spark.read.parquet(f"{scratch}/count_lines.parquet").count() == 3
+
+
+def test_counting_files_moves_no_text(spark, scratch):
+    _write(scratch, "a.txt", b"a b\n")
+    plan = read_text_files(spark, scratch, numbered=False)._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_written_counts_update_and_merge(spark, scratch):
+    for folder, text in (("old", b"b a\na \"q\"\n"), ("new", b"c a\n\nb b b\n")):
+        os.makedirs(os.path.join(scratch, folder))
+        _write(os.path.join(scratch, folder), "t.txt", text)
+    old, new, first, second, both = (os.path.join(scratch, n) for n in ("old", "new", "first", "second", "both"))
+    count_text_files(spark, old, first)
+    update_count_files(spark, first, new, second)
+    assert _read_parts(second)[1] == 'b\t4\na\t3\n"q"\t1\nc\t1\n'
+    merge_count_files(spark, f"{scratch}/{{first,second}}", both)
+    assert _read_parts(both)[1] == 'a\t5\nb\t5\n"q"\t2\nc\t1\n'
+    # A file with one broken line gives nothing at all.
+    _write(first, "part-broken", b"x\t1\ny\tmany\n")
+    merge_count_files(spark, first, both)
+    assert _read_parts(both)[1] == 'a\t2\n"q"\t1\nb\t1\n'
+    for source in (first, new):
+        with pytest.raises(ValueError, match="equals or contains"):
+            update_count_files(spark, first, new, source)

@@ -36,6 +36,7 @@ CASES = [
     (cf.read_count_files, cm.READ_COUNT_FILES_SQL),
     (cf.rejected_count_files, cm.REJECTED_COUNT_FILES_SQL),
     (cm.merge_shard_counts, cm.MERGE_SHARD_COUNTS_SQL),
+    (cm.update_word_counts, cm.UPDATE_WORD_COUNTS_SQL),
     (cm.ranked_counts_tsv, cm.RANKED_COUNTS_TSV_SQL),
     (cm.shard_word_counts_by_run, cm.SHARD_WORD_COUNTS_BY_RUN_SQL),
     (cj.job_request_status, cj.JOB_REQUEST_STATUS_SQL),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -64,3 +67,18 @@ def test_tie_breaks_differ_only_above_bmp(spark):
     start = ["z", "10", "9", "B", "a", "b", "é"]
     assert utf8 == start + ["\uff5e", "\U0001f600"]
     assert utf16 == start + ["\U0001f600", "\uff5e"]
+
+
+def test_lowercasing_ignores_the_locale():
+    # The locale is fixed when a JVM starts, so this needs a process of its own.
+    script = (
+        "from pyspark.sql import SparkSession\n"
+        "from lexicount.functions.text import normalize_token\n"
+        "spark = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "row = spark.createDataFrame([('TITLE',)], 'w string').select(normalize_token('w')).first()\n"
+        "print('lowercased', row[0])\n"
+    )
+    env = os.environ | {"JAVA_TOOL_OPTIONS": "-Duser.language=tr -Duser.country=TR", "PYTHONPATH": os.pathsep.join(sys.path)}
+    env = {name: value for name, value in env.items() if not name.startswith("PYSPARK_GATEWAY")}
+    done = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=120)
+    assert "lowercased title" in done.stdout, done.stderr[-2000:]
