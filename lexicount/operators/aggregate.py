@@ -46,15 +46,15 @@ def corpus_word_counts(lines: DataFrame, mode: str = "raw", keep: Sequence[str]
     return count_words(words(lines, mode, keep=keep), keep)
 
 
-def counts_all_modes(lines: DataFrame, modes: Sequence[str] = MODES) -> DataFrame:
-    """``mode, word, cnt`` for several tokenisers from a single scan.
+def counts_all_modes(lines: DataFrame, modes: Sequence[str] = MODES, keep: Sequence[str] = ()) -> DataFrame:
+    """``*keep, mode, word, cnt`` for several tokenisers from a single scan.
 
     The text is split once per delimiter set. Each distinct token then gives
     its raw, space and normalised rows, so the cleanup regex runs over the
     vocabulary only, and a second, small aggregation folds them."""
     source = {m: "raw" if m == "normalized" else m for m in modes}
     split_modes = sorted(set(source.values()))
-    per_token = words_all_modes(lines, split_modes).groupBy("word").agg(
+    per_token = words_all_modes(lines, split_modes, keep=keep).groupBy(*keep, "word").agg(
         *[F.count_if(F.col("mode") == m).alias(m) for m in split_modes]
     )
     rows = [
@@ -65,8 +65,8 @@ def counts_all_modes(lines: DataFrame, modes: Sequence[str] = MODES) -> DataFram
         )
         for mode, counted in source.items()
     ]
-    found = per_token.select(F.inline(F.array(*rows))).where((F.col("cnt") > 0) & (F.col("word") != ""))
-    return found.groupBy("mode", "word").agg(F.sum("cnt").alias("cnt"))
+    found = per_token.select(*keep, F.inline(F.array(*rows))).where((F.col("cnt") > 0) & (F.col("word") != ""))
+    return found.groupBy(*keep, "mode", "word").agg(F.sum("cnt").alias("cnt"))
 
 
 def merge_counts(*counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..session import checkpoint_root
 from .joins import DEFAULT_MAX_BROADCAST_ROWS, bounded_broadcast
 
 _ROW_ID = "__row_identity"
@@ -48,6 +49,7 @@ def distinct_by_key(
     """Keep exactly one row per value of ``key``; rows sharing a key must be
     identical, so which copy survives does not matter.
     """
+    checkpoint_root(df.sparkSession)
     tagged = _with_row_identity(df)
     if tagged is not None:
         # Ids seen more than once, each with the identity of the copy to keep.
@@ -56,6 +58,7 @@ def distinct_by_key(
             .agg(F.count(F.lit(1)).alias(_COPIES), F.min(_ROW_ID).alias(_KEEP))
             .where(F.col(_COPIES) > 1)
             .select(key, _KEEP)
+            .checkpoint()  # counted and joined below, but searched for once
         )
         side, n = bounded_broadcast(repeated, max_broadcast_rows)
         if n == 0:
@@ -71,7 +74,7 @@ def distinct_by_key(
             .select(*df.columns)
         )
 
-    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
+    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key).checkpoint()
     side, n = bounded_broadcast(repeated, max_broadcast_rows)
     if n == 0:
         return df

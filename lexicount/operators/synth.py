@@ -12,8 +12,8 @@ Every step is a distributed DataFrame job:
   integer arithmetic, in chunks spread over tasks (no join at all);
 * counts come from a hash of (seed, word), so they do not depend on
   partitioning and one run can be rebuilt exactly;
-* the number of scaling rounds is found on the tiny histogram of counts,
-  then applied to every word in one projection;
+* the number of scaling rounds is found from sums over the histogram of
+  counts, and each word looks its final count up;
 * occurrences are expanded in bounded chunks, shuffled by hash and
   numbered with the range-partitioned ``with_positions``.
 """
@@ -25,16 +25,18 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import MODES, tie_break_for_mode, tokens_for_mode, word_order_key
-from .joins import bounded_broadcast, broadcast_within
+from ..functions.text import MODES, tie_break_for_mode, word_order_key
+from ..session import checkpoint_root
+from .aggregate import counts_all_modes
+from .joins import bounded_broadcast
 from .ranking import with_positions
 
 # Sequences (and occurrences) are generated in chunks of this many rows, so
 # that no single row explodes into an unbounded number of rows in one task.
 CHUNK_ROWS = 1 << 16
 
-# Upper bound on scaling rounds; a 64-bit total is reached long before this.
-MAX_SCALING_ROUNDS = 400
+# The smallest count that a scaling round changes: 4 * 1.2 truncates to 4 again.
+SMALLEST_GROWING = 5
 
 RUN_COLUMNS = ("run_id", "list_name", "arity", "max_freq", "min_total", "line_width", "seed")
 
@@ -148,59 +150,74 @@ def scale_count(cnt0: Column, rounds: Column) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), rounds.cast("int")), cnt0.cast("bigint"), lambda a, _: _idiv(a * 6, 5))
 
 
-def run_outcomes(counted: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per run: ``run_id, status, rounds, n_words, n_tokens`` from the small
-    histogram of initial counts (at most max_freq + 1 rows per run).
+def _rounds_to_pass(largest: int) -> int:
+    """Rounds after which every growing count has reached ``largest``."""
+    count, rounds = SMALLEST_GROWING, 0
+    while count < largest:
+        count, rounds = count * 6 // 5, rounds + 1
+    return rounds
 
-    Rounds repeat while the total is below min_total; a run fails with
-    ``bad_width`` when line_width < 2 (checked first) and with
-    ``no_progress`` when a round leaves a short total unchanged.
+
+def initial_histogram(counted: DataFrame) -> DataFrame:
+    """``run_id, cnt0, n``: how many words of each run start with each count.
+
+    Stored, as several sums are taken from it and the vocabulary is built once."""
+    checkpoint_root(counted.sparkSession)
+    return counted.groupBy("run_id", "cnt0").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+
+
+def run_outcomes(hist: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: ``run_id, line_width, status, rounds, n_words, n_tokens`` from the
+    histogram of initial counts.
+
+    Rounds repeat while the total is below min_total. A run fails with
+    ``bad_width`` when line_width < 2 (checked first) and with ``no_progress``
+    when its total is short and no count grows.
+
+    Each initial count lists its values round by round until it reaches
+    min_total alone; the totals of all rounds are then ordinary sums per run
+    and round, and the first one that is large enough ends the run.
     """
-    hist = counted.groupBy("run_id", "cnt0").agg(F.count(F.lit(1)).alias("n"))
-    per_run = hist.groupBy("run_id").agg(
-        F.collect_list(F.struct(F.col("cnt0").alias("c"), F.col("n").alias("n"))).alias("hist")
-    )
     settings = runs.select("run_id", "min_total", "line_width")
-    table = settings.join(per_run, "run_id", "left").withColumn(
-        "hist", F.coalesce("hist", F.array().cast("array<struct<c:bigint,n:bigint>>"))
+    rounds = _rounds_to_pass(settings.agg(F.max("min_total")).first()[0] or 0)
+
+    def grow(values: Column, _: Column) -> Column:
+        last = F.element_at(values, -1)
+        return F.when(last >= F.col("min_total"), values).otherwise(F.array_append(values, _idiv(last * 6, 5)))
+
+    grown = F.aggregate(F.array_repeat(F.lit(0), rounds), F.array(F.col("cnt0").cast("bigint")), grow)
+    grows = F.col("cnt0") >= SMALLEST_GROWING
+    sides, _ = bounded_broadcast(settings)  # one row per run
+    values = hist.join(sides, "run_id").where(grows).select("run_id", "n", F.posexplode(grown).alias("k", "c"))
+    tokens = F.col("n").cast("decimal(19,0)") * F.col("c").cast("decimal(19,0)")
+    growing = values.groupBy("run_id", "k").agg(F.sum(tokens).alias("growing"))
+    steady = hist.groupBy("run_id").agg(
+        F.sum(F.when(grows, 0).otherwise(F.col("n") * F.col("cnt0"))).alias("steady"),
+        F.sum(F.when(F.col("cnt0") > 0, F.col("n")).otherwise(0)).alias("n_words"),
     )
-
-    def total(h: Column) -> Column:
-        return F.aggregate(h, F.lit(0).cast("bigint"), lambda a, e: a + e["c"] * e["n"])
-
-    start = F.struct(
-        F.col("hist").alias("h"),
-        total(F.col("hist")).alias("t"),
-        F.lit(0).alias("k"),
-        F.when(F.col("line_width") < 2, "bad_width")
-        .when(total(F.col("hist")) >= F.col("min_total"), "ok")
-        .otherwise("running")
-        .alias("s"),
+    # A run whose counts all stay has its first total only.
+    per_round = settings.join(steady, "run_id", "left").join(growing, "run_id", "left").select(
+        "run_id",
+        F.coalesce("k", F.lit(0)).alias("rounds"),
+        (F.coalesce("growing", F.lit(0)) + F.coalesce("steady", F.lit(0))).alias("total"),
+        F.coalesce("n_words", F.lit(0)).alias("n_words"),
+        "min_total",
     )
-
-    def step(st: Column, _: Column) -> Column:
-        nh = F.transform(st["h"], lambda e: F.struct(_idiv(e["c"] * 6, 5).alias("c"), e["n"].alias("n")))
-        nt = total(nh)
-        status = (
-            F.when(nt >= F.col("min_total"), "ok").when(nt == st["t"], "no_progress").otherwise("running")
-        )
-        advanced = F.struct(nh.alias("h"), nt.alias("t"), (st["k"] + 1).alias("k"), status.alias("s"))
-        return F.when(st["s"] == "running", advanced).otherwise(st)
-
-    final = F.aggregate(F.array_repeat(F.lit(0), MAX_SCALING_ROUNDS), start, step)
-    out = table.select("run_id", "line_width", "hist", final.alias("f"))
-    status = F.when(F.col("f.s") == "running", "no_progress").otherwise(F.col("f.s"))
-    ok = status == "ok"
-    n_words = F.aggregate(F.col("f.h"), F.lit(0).cast("bigint"), lambda a, e: a + F.when(e["c"] > 0, e["n"]).otherwise(0))
-    return out.select(
+    reached = per_round.where(F.col("total") >= F.col("min_total")).groupBy("run_id").agg(
+        F.min(F.struct("rounds", "n_words", "total")).alias("f")
+    )
+    status = (
+        F.when(F.col("line_width") < 2, "bad_width").when(F.col("f").isNull(), "no_progress").otherwise("ok")
+    )
+    found = settings.join(reached, "run_id", "left").withColumn("status", status)
+    ok = F.col("status") == "ok"
+    return found.select(
         "run_id",
         "line_width",
-        status.alias("status"),
-        F.when(ok, F.col("f.k")).cast("int").alias("rounds"),
-        F.when(ok, n_words).cast("bigint").alias("n_words"),
-        F.when(ok, F.col("f.t")).cast("bigint").alias("n_tokens"),
-        # Initial value -> final value, aligned entry by entry with the histogram.
-        F.when(ok, F.arrays_zip(F.col("hist.c").alias("c0"), F.col("f.h.c").alias("c"))).alias("value_map"),
+        "status",
+        F.when(ok, F.col("f.rounds")).cast("int").alias("rounds"),
+        F.when(ok, F.col("f.n_words")).cast("bigint").alias("n_words"),
+        F.when(ok, F.col("f.total")).cast("bigint").alias("n_tokens"),
     )
 
 
@@ -209,21 +226,17 @@ def scaled_counts(runs: DataFrame, stems: DataFrame) -> tuple[DataFrame, DataFra
     seed_eff, line_width`` of every run that does not fail, and the per-run
     outcome table."""
     counted = assign_frequencies(runs, stems)
-    outcomes = run_outcomes(counted, runs.select(*RUN_COLUMNS))
-    # (run, initial count) -> final count for every run that does not fail:
-    # at most max_freq + 1 rows per run; broadcast after a size check, so
-    # each word finds its final count by an equi-join instead of replaying
-    # the rounds.
-    value_map = outcomes.where(F.col("status") == "ok").select(
-        "run_id", "rounds", F.explode("value_map").alias("m")
-    ).select("run_id", "rounds", F.col("m.c0").alias("cnt0"), F.col("m.c").alias("cnt"))
-    # Rows: at most max_freq + 1 per run, a bound read from the runs table.
-    bound = runs.agg(F.coalesce(F.sum(F.col("max_freq").cast("bigint") + 1), F.lit(0))).first()[0]
-    words = counted.join(broadcast_within(value_map, bound), ["run_id", "cnt0"])
-    return (
-        words.select("run_id", "word", "cnt0", "rounds", "cnt", "seed_eff", "line_width"),
-        outcomes.drop("value_map"),
+    hist = initial_histogram(counted)
+    outcomes = run_outcomes(hist, runs.select(*RUN_COLUMNS)).checkpoint()
+    # (run, initial count) -> final count for every run that does not fail, so
+    # each word finds its final count by an equi-join instead of replaying the rounds.
+    rounds, _ = bounded_broadcast(outcomes.where(F.col("status") == "ok").select("run_id", "rounds"))
+    final = hist.join(rounds, "run_id").select(
+        "run_id", "cnt0", "rounds", scale_count(F.col("cnt0"), F.col("rounds")).alias("cnt")
     )
+    final_side, _ = bounded_broadcast(final)
+    words = counted.join(final_side, ["run_id", "cnt0"])
+    return words.select("run_id", "word", "cnt0", "rounds", "cnt", "seed_eff", "line_width"), outcomes
 
 
 def answer_key(words: DataFrame) -> DataFrame:
@@ -287,11 +300,7 @@ def n_lines(n_tokens: Column, width: Column) -> Column:
 def check_corpus(lines: DataFrame, answer: DataFrame, modes: tuple[str, ...] = MODES) -> DataFrame:
     """Count each run's corpus lines with every tokeniser and compare with the
     answer key: ``run_id, mode, n_words, n_tokens, matches``."""
-    per_mode = F.array(*[F.struct(F.lit(m).alias("mode"), tokens_for_mode(F.col("text"), m).alias("t")) for m in modes])
-    toks = lines.select("run_id", F.explode(per_mode).alias("m")).select(
-        "run_id", F.col("m.mode").alias("mode"), F.explode("m.t").alias("word")
-    )
-    counts = toks.groupBy("run_id", "mode", "word").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = counts_all_modes(lines, modes, keep=["run_id"])
     key = F.when(F.col("mode") == "normalized", F.encode("word", "UTF-8"))
     for m in modes:
         if tie_break_for_mode(m) == "utf16":

@@ -12,6 +12,8 @@ are counted per file first; only those per-file counts meet the requests.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from ..functions.text import MODES, normalize_token, tokens_for_mode, word_order
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import with_positions
 from ..operators.sinks import write_counts
+from ..session import checkpoint_root
 from ..sources.corpus import corpus_lines, load_table
 from .corpus_counts import CORPUS_LINES_SQL, RAW_TOKEN_SQL, SPACE_TOKEN_SQL, normalize_sql, utf16_key_sql
 
@@ -140,16 +143,17 @@ def request_results(job_requests: DataFrame, text_lines: DataFrame) -> DataFrame
     are counted per file and mode; and only those per-file counts fan out to
     the requests that cover the file.
     """
-    matches = request_matches(job_requests, text_lines)
+    checkpoint_root(text_lines.sparkSession)
+    matches = request_matches(job_requests, text_lines).checkpoint()
     status = request_status(job_requests, text_lines, matches)
     accepted = _requests(job_requests).join(status.where(F.col("status") == "accepted"), "request_id")
     # (path, request) pairs: one row per stored file and accepted request covering it.
     accepted_side, _ = bounded_broadcast(accepted.select("request_id", "mode"))
-    coverage = matches.join(accepted_side, "request_id")
-    coverage_side, _ = bounded_broadcast(coverage.select("path", "request_id", "mode"))
+    coverage = matches.join(accepted_side, "request_id").select("path", "request_id", "mode").checkpoint()
+    coverage_side, _ = bounded_broadcast(coverage)
     # The tokeniser a mode splits with: normalised counts start from raw tokens.
     split_mode = F.when(F.col("mode") == "space", "space").otherwise("raw")
-    needed, _ = bounded_broadcast(coverage_side.select("path", split_mode.alias("split")).distinct())
+    needed, _ = bounded_broadcast(coverage.select("path", split_mode.alias("split")).distinct())
     lines = corpus_lines(text_lines).join(needed, "path")
     toks = F.when(F.col("split") == "space", tokens_for_mode(F.col("text"), "space")).otherwise(
         tokens_for_mode(F.col("text"), "raw")
@@ -187,10 +191,12 @@ def run_job_requests(job_requests: DataFrame, text_lines: DataFrame) -> DataFram
     ``word<TAB>count`` lines to its output folder, replacing it.  Rejected
     requests write nothing.  Returns the verdicts.
 
-    Every request is checked before any output is touched; the loop below
-    only issues one distributed write per accepted request."""
+    Every request is checked before any output is touched. The results are
+    stored by request first, so each write reads its own rows only."""
     status = request_status(job_requests, text_lines).cache()
-    results = request_results(job_requests, text_lines)
+    stored = f"{checkpoint_root(text_lines.sparkSession)}/request-results-{uuid4().hex}"
+    request_results(job_requests, text_lines).write.partitionBy("request_id").parquet(stored)
+    results = text_lines.sparkSession.read.schema("request_id bigint, word string, cnt bigint, pos bigint").parquet(stored)
     outputs = _requests(job_requests).join(status.where(F.col("status") == "accepted"), "request_id")
     for row in outputs.select("request_id", "output").collect():
         write_counts(results.where(F.col("request_id") == row["request_id"]), row["output"])

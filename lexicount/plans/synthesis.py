@@ -110,7 +110,7 @@ def generate_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     never expands or shuffles a corpus."""
     runs, stems = _inputs(spark, tables_dir)
     counted = synth.assign_frequencies(runs, stems)
-    return run_report(synth.run_outcomes(counted, runs.select(*synth.RUN_COLUMNS)))
+    return run_report(synth.run_outcomes(synth.initial_histogram(counted), runs.select(*synth.RUN_COLUMNS)))
 
 
 def generated_corpus_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,8 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set -- as in a local test session -- a fresh local
-    folder is made and registered, so cluster jobs always use the shared one.
+    When neither is set, a local session gets a fresh local folder; on a
+    cluster that folder would not be shared, so the job fails instead.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -37,6 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="lexicount-checkpoints-")
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def state_root(spark: SparkSession) -> str:
+    """The folder for state that a later session takes up again: ``spark.checkpoint.dir``,
+    or the folder given to ``setCheckpointDir``, in which each session has one of its own."""
+    root = checkpoint_root(spark)
+    return root if spark.conf.get("spark.checkpoint.dir", None) else root.rpartition("/")[0]

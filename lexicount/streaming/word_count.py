@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.paths import is_hidden_path
 from ..functions.text import strip_leading_bom, tokens_for_mode
-from ..session import checkpoint_root
+from ..session import state_root
 from . import versioned
 
 TOTALS_SCHEMA = "word string, cnt bigint"
@@ -82,8 +82,13 @@ def table_source(tables_dir: str, name: str) -> str:
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """Shared folder for a job's checkpoint and published table, one per source."""
-    return f"{checkpoint_root(spark)}/lexicount/{job}/{_digest(source)}"
+    """Shared folder for a job's checkpoint and published table, one per source.
+
+    Later sessions resume from it while files are only added. A source whose
+    oldest file has changed was written anew, and is counted from the start."""
+    files = spark.read.format("binaryFile").load(source).select("modificationTime", "length", "path")
+    oldest = files.agg(F.min(F.struct(*files.columns))).first()[0]
+    return f"{state_root(spark)}/lexicount/{job}/{_digest(f'{source} {oldest}')}"
 
 
 def run_to_completion(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:

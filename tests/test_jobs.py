@@ -76,7 +76,7 @@ def test_generated_corpus_files_count_to_their_answer(spark, data_root, scratch)
     run = 104
     corpus = read_text_files(spark, os.path.join(out, "corpus", f"run_id={run}"))
     assert corpus.count() == report[run]["n_lines"]
-    ranked = file_jobs.ranked_counts(corpus, "raw")
+    ranked = cc.ranked_word_counts(corpus, "raw")
     written = _text(os.path.join(out, "answer", f"run_id={run}"))
     assert written == "".join(f"{r['word']}\t{r['cnt']}\n" for r in ranked.orderBy("pos").collect())
     assert not os.path.exists(os.path.join(out, "answer", "run_id=108"))

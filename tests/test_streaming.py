@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,33 @@ def test_word_count_stream_survives_restart(spark, sf001, scratch):
     assert _same(word_count.current_totals(spark, table), expected)
 
 
+def test_word_count_resumes_in_another_session_with_lines_unread(spark, scratch):
+    for i, text in enumerate(["a b", "b c", "c c"]):
+        row = spark.createDataFrame([(i, "/corpus/t.txt", i + 2, text)], "line_id bigint, path string, line_no bigint, text string")
+        row.coalesce(1).write.parquet(f"{scratch}/src/slice={i}")
+    table, ck = f"{scratch}/table", f"{scratch}/ck"
+    # The first batch reads one file; the next would start ten seconds later.
+    first = word_count.start_word_count_stream(
+        spark, f"{scratch}/src/*", table, ck, available_now=False, max_files_per_trigger=1
+    )
+    while not first.recentProgress:
+        time.sleep(0.1)
+    first.stop()
+    assert word_count.current_totals(spark, table).agg(F.sum("cnt")).first()[0] == 2
+    later = spark.newSession()
+    word_count.start_word_count_stream(later, f"{scratch}/src/*", table, ck).awaitTermination()
+    got = {r["word"]: r["cnt"] for r in word_count.current_totals(later, table).collect()}
+    assert got == {"a": 1, "b": 2, "c": 3}
+
+
+def test_a_rewritten_table_is_counted_anew(spark, scratch):
+    for text, expected in (("a a", {"a": 2}), ("b", {"b": 1})):
+        row = spark.createDataFrame([(1, "/corpus/t.txt", 1, text)], "line_id bigint, path string, line_no bigint, text string")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/text_lines.parquet")
+        for _ in range(2):
+            assert {r["word"]: r["cnt"] for r in word_count.streaming_word_count(spark, scratch).collect()} == expected
+
+
 def test_shard_totals_upsert_across_batches_and_restart(spark, sf001, scratch):
     rows = load_table(spark, sf001, "count_lines")
     src = os.path.join(scratch, "counts")

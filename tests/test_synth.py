@@ -39,7 +39,7 @@ def test_vocabulary_removes_collisions_and_skips_inactive(spark):
 def _scaled_from_counts(spark, counts, min_total, width=10):
     counted = spark.createDataFrame([(1, f"w{i}", c) for i, c in enumerate(counts)], "run_id bigint, word string, cnt0 bigint")
     runs = spark.createDataFrame([(1, min_total, width)], "run_id bigint, min_total bigint, line_width int")
-    return synth.run_outcomes(counted, runs).first()
+    return synth.run_outcomes(synth.initial_histogram(counted), runs).first()
 
 
 def test_scaling_rounds(spark):
@@ -49,6 +49,19 @@ def test_scaling_rounds(spark):
         synth.scale_count(F.lit(10), F.lit(2)).alias("c")).collect()] == [14]
 
 
+def test_scaling_rounds_have_no_limit(spark):
+    target, count, rounds = 10**18, 5, 0
+    while count + 4 < target:
+        count, rounds = count * 6 // 5, rounds + 1
+    out = _scaled_from_counts(spark, [4, 5], target)
+    assert (out["status"], out["rounds"], out["n_tokens"], out["n_words"]) == ("ok", rounds, count + 4, 2)
+
+
+def test_scaling_of_nothing(spark):
+    assert _scaled_from_counts(spark, [0], 0)["n_tokens"] == 0
+    assert _scaled_from_counts(spark, [0, 0], 1)["status"] == "no_progress"
+
+
 def test_scaling_without_progress_fails(spark):
     assert _scaled_from_counts(spark, [4, 3], 10)["status"] == "no_progress"
     assert _scaled_from_counts(spark, [4, 3], 10, width=1)["status"] == "bad_width"
