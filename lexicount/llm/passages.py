@@ -16,7 +16,6 @@ rows, and other texts under the same id, never remove each other's words.
 
 from __future__ import annotations
 
-import hashlib
 
 import numpy as np
 import pyarrow as pa
