@@ -28,6 +28,7 @@ from ..operators.ranking import (
     top_k_per_group,
 )
 from ..operators.tokenize import tokenize, words, words_all_modes
+from ..session import checkpoint_root
 from ..sources.corpus import corpus_lines, document_lines, load_table, read_corpus_lines
 
 
@@ -399,14 +400,13 @@ def frequent_words(lines: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataF
     """``word, est_cnt`` for raw tokens making up at least ``share`` of all
     token occurrences.
 
-    The token total is one map-side count (no shuffle); the per-word counts
-    are combined map-side before their shuffle, and only words above the
-    threshold survive.  The estimates are exact counts, so they are within
+    The text is tokenised once: the stored counts per word give both the token
+    total and the words above the threshold.  The estimates are exact counts, so they are within
     any error bound and the report is deterministic.
     """
-    toks = words(lines, "raw")
-    total = toks.count()
-    counts = count_words(toks)
+    checkpoint_root(lines.sparkSession)
+    counts = count_words(words(lines, "raw")).checkpoint()
+    total = counts.agg(F.sum("cnt")).first()[0] or 0
     threshold = F.lit(share) * F.lit(total)
     return counts.where(F.col("cnt") >= threshold).select("word", F.col("cnt").alias("est_cnt"))
 

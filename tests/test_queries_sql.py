@@ -70,3 +70,9 @@ def test_vocabulary_size_estimate_within_bound(spark, data_root):
     exact = {r["mode"]: r["n_words"] for r in cc.corpus_totals_by_mode(spark, path).collect()}
     for r in cc.approx_vocabulary_size(spark, path).collect():
         assert abs(r["n_words_est"] - exact[r["mode"]]) <= 0.05 * exact[r["mode"]]
+
+
+def test_count_sorted_words_keep_their_counts(spark, folder):
+    path, con = folder
+    ordered = cc.count_sorted_by_frequency(spark, path)
+    assert_same(ordered.select("word", "cnt"), con, cc.WORD_TOTALS_SQL)
