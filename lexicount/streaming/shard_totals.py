@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sources.corpus import visible_rows
 from ..sources.count_files import accepted_pairs, classify_lines, rejected_files
 from . import versioned
-from .word_count import job_folder, table_source
+from .word_count import FILES_PER_BATCH, job_folder, table_source
 
 LEDGER_SCHEMA = "path string, word string, cnt bigint, written_at timestamp"
 TOTALS_SCHEMA = "word string, cnt bigint, n_files bigint, last_written_at timestamp"
@@ -90,13 +90,11 @@ def start_shard_totals_stream(
     state: str,
     checkpoint: str,
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start upserting count files from ``source`` into the totals under ``state``."""
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source).select(*LINE_COLUMNS)
     writer = (
         stream.writeStream.foreachBatch(lambda df, epoch: apply_batch(df, epoch, state))

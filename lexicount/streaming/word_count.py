@@ -24,6 +24,9 @@ from . import versioned
 
 TOTALS_SCHEMA = "word string, cnt bigint"
 
+# A long backlog is read in batches of this many files, so a failure repeats one batch only.
+FILES_PER_BATCH = 1000
+
 
 def line_counts_stream(lines: DataFrame, mode: str = "raw") -> DataFrame:
     """Streaming ``word, cnt`` over a streaming line table."""
@@ -41,14 +44,12 @@ def start_word_count_stream(
     checkpoint: str,
     mode: str = "raw",
     available_now: bool = True,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start counting ``mode`` tokens of the line files at ``source``,
     publishing versions of ``table`` and checkpointing to ``checkpoint``."""
     schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     counts = line_counts_stream(reader.parquet(source), mode)
 
     def publish(batch: DataFrame, epoch: int) -> None:
