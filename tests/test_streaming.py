@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from lexicount.plans import corpus_counts
+from lexicount.plans import corpus_counts, count_merge
 from lexicount.sources.corpus import load_table
 from lexicount.sources.count_files import accepted_pairs, parse_count_lines
 from lexicount.streaming import shard_totals, word_count
@@ -97,3 +97,13 @@ def test_shard_totals_upsert_across_batches_and_restart(spark, sf001, scratch):
         .agg(F.sum("cnt").cast("bigint").alias("cnt"), F.count("*").alias("n_files"), F.max("w").alias("last_written_at"))
     )
     assert _same(shard_totals.current_totals(spark, state), expected)
+
+
+def test_a_half_written_first_batch_is_replayed(spark, sf001, scratch):
+    rows = load_table(spark, sf001, "count_lines")
+    # What a crash during the first write leaves behind: a folder without finished files.
+    os.makedirs(f"{scratch}/state/lines/epoch=0/_temporary")
+    for _ in range(2):
+        shard_totals.apply_batch(rows, 0, f"{scratch}/state")
+    expected = count_merge.merge_shard_counts(spark, sf001)
+    assert _same(shard_totals.current_totals(spark, f"{scratch}/state").select("word", "cnt", "n_files"), expected)
