@@ -4,21 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 # Default bound on the rows of a side that may be broadcast.  Key-only sides
 # (one or two narrow columns) of this many rows stay in the tens of megabytes.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, int]:
+def bounded_broadcast(
+    small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
+) -> tuple[DataFrame, int]:
     """Return ``(side, n)``: ``small`` wrapped in a broadcast hint when it has
-    at most ``max_rows`` rows, else unchanged so that Spark shuffles both sides.
+    at most ``max_rows`` rows and ``max_bytes`` of text (long paths add up),
+    else unchanged so that Spark shuffles both sides.
 
-    The row count is one extra job over ``small`` only; callers pass narrow
+    The sizes are one extra job over ``small`` only; callers pass narrow
     key-only frames, so the check is cheap next to the join it protects.
     """
-    n = small.count()
-    if n <= max_rows:
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in small.schema if isinstance(f.dataType, (StringType, BinaryType))]
+    n, size = small.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)))).first()
+    if n <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(small), n
     return small, n
 

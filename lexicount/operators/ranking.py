@@ -156,14 +156,24 @@ def group_by_frequency(counts: DataFrame, tie_break: str = "utf16") -> DataFrame
     ).orderBy(F.col("cnt").desc())
 
 
-def flatten_groups(groups: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Undo ``group_by_frequency``: one ``word, cnt, pos`` row per group member,
+def group_in_parts(ranked: DataFrame, part_words: int = 10_000) -> DataFrame:
+    """Frequency groups cut into parts of bounded size: ``cnt, first, words``.
+
+    ``ranked`` is a result of ``rank_words``; ``first`` is the position of a
+    part's first word. The group of words seen once holds most of a vocabulary,
+    and in parts it never has to fit into one row or task.
+    """
+    part = F.floor(F.col("pos") / part_words).alias("part")
+    members = F.sort_array(F.collect_list(F.struct("pos", "word")))
+    parts = ranked.groupBy("cnt", part).agg(F.min("pos").alias("first"), members.alias("members"))
+    return parts.select("cnt", "first", F.col("members.word").alias("words"))
+
+
+def flatten_groups(parts: DataFrame) -> DataFrame:
+    """Undo ``group_in_parts``: one ``word, cnt, pos`` row per group member,
     groups by count descending and members in group order."""
-    members = groups.select("cnt", F.posexplode("words").alias("member", "word"))
-    ranked = with_positions(
-        members, [F.col("cnt").desc(), F.col("member").asc()], num_partitions=num_partitions
-    )
-    return ranked.select("word", "cnt", "pos")
+    members = parts.select("cnt", "first", F.posexplode("words").alias("member", "word"))
+    return members.select("word", "cnt", (F.col("first") + F.col("member")).alias("pos"))
 
 
 def top_k_per_group(

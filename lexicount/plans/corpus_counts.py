@@ -21,6 +21,7 @@ from ..operators.aggregate import (
 )
 from ..operators.ranking import (
     flatten_groups,
+    group_in_parts,
     group_by_frequency,
     order_by_count,
     rank_words,
@@ -270,7 +271,7 @@ def normalized_frequency_groups(spark: SparkSession, tables_dir: str) -> DataFra
 
 def flatten_frequency_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency groups turned back into ranked ``word, cnt, pos`` rows."""
-    return flatten_groups(frequency_groups(spark, tables_dir))
+    return flatten_groups(group_in_parts(word_count(spark, tables_dir)))
 
 
 def corpus_totals_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from lexicount.operators.aggregate import corpus_totals, merge_counts
 from lexicount.operators.ranking import (
     flatten_groups,
     group_by_frequency,
+    group_in_parts,
     order_by_count,
     rank_words,
     secondary_sort,
@@ -51,8 +52,11 @@ def test_frequency_groups_and_flatten(spark):
     assert [(r["cnt"], r["n_words"], list(r["words"])) for r in groups] == [
         (4, 1, ["a"]), (3, 2, ["b", "c"]), (2, 1, ["d"]), (1, 1, ["e"])
     ]
-    flat = flatten_groups(group_by_frequency(_counts(spark, F6), "utf16")).orderBy("pos").collect()
-    assert [(r["word"], r["cnt"], r["pos"]) for r in flat] == [(w, c, i + 1) for i, (w, c) in enumerate(F6)]
+    for size in (1, 2, 100):
+        parts = group_in_parts(rank_words(_counts(spark, F6), "utf16"), size)
+        assert parts.where(F.size("words") > size).isEmpty()
+        flat = flatten_groups(parts).orderBy("pos").collect()
+        assert [(r["word"], r["cnt"], r["pos"]) for r in flat] == [(w, c, i + 1) for i, (w, c) in enumerate(F6)]
 
 
 def test_secondary_sort_buckets(spark):
