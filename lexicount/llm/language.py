@@ -61,15 +61,24 @@ def _clustered(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def train(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, text_col: str = "text", lang_col: str = "lang") -> Centroids:
-    """Learn from at most ``texts_per_language`` texts of each language, drawn by hash.
+def train(
+    docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> Centroids:
+    """Learn from at most ``texts_per_language`` texts of each language, drawn by a hash of their ids.
 
     Rows without a language or a letter are left out. The clustering of a
     language is one task's work, over that many vectors at most.
     """
-    usable = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-    sample = stored(usable.withColumn("n", drawn).where(F.col("n") <= texts_per_language).drop("n"))
+    hashed = F.xxhash64(F.col(id_col))
+    usable = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), hashed.alias("draw"))
+    usable = usable.where("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+    # A language may have any share of the rows, so only about twice as many as needed go to its task.
+    # There is one count per language, as there are centroids, which every task holds as well.
+    counts = F.broadcast(stored(usable.groupBy("lang").count()))
+    few = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30) * F.col("count") <= 2 * texts_per_language
+    drawn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    sample = usable.join(counts, "lang").where(few).withColumn("n", drawn)
+    sample = stored(sample.where(F.col("n") <= texts_per_language).select("lang", "text"))
 
     def held(batches):
         total, texts = np.zeros(1 << BITS, np.int64), 0
