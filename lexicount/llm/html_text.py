@@ -5,7 +5,8 @@ left out, and the rest is written with block spacing, list marks and aligned
 table columns:
 
 * paragraphs, headings, lists and tables stand apart by an empty line, other
-  blocks by a line end; white space is one space, except in ``pre``;
+  blocks by a line end; white space is one space, but ``pre`` is kept as it is
+  between its first and last line;
 * list items start with ``- `` or their number, indented by depth;
 * cells of a table row stand side by side, padded to their column's width
   unless the column is wider than 40 characters.
@@ -82,6 +83,7 @@ class Element:
 
 def parse(html: str) -> Element:
     """The tree of a page; texts are strings among an element's children."""
+    html = html.replace("\r\n", "\n").replace("\r", "\n")
     root = Element("html")
     stack, at = [root], 0
     open_tags: Counter[str] = Counter()
@@ -128,25 +130,40 @@ def parse(html: str) -> Element:
         elif tag not in _VOID:
             stack.append(element)
             open_tags[tag] += 1
+            at += tag == "pre" and html.startswith("\n", at)  # not part of the text
     stack[-1].children.append(unescape(html[at:]))
     return root
 
 
 class Lines:
-    """Text being laid out: pending line ends and spaces are written before the next word."""
+    """Text being laid out: pending line ends and spaces are written before the next word.
+
+    ``kept`` counts the pending line ends that stood in preformatted text; the
+    first break of a block after them is the last of these.
+    """
 
     def __init__(self):
         self.parts: list[str] = []
-        self.breaks, self.space, self.indent = 0, False, ""
+        self.breaks, self.kept, self.space, self.indent = 0, 0, False, ""
 
     def block(self, lines: int) -> None:
         self.breaks, self.space = max(self.breaks, lines), False
 
+    def line_ends(self) -> int:
+        breaks = self.breaks if self.parts else 0
+        return self.kept + max(breaks - 1, 0) if self.kept else breaks
+
     def write(self, text: str) -> None:
-        if self.parts:
-            self.parts.append("\n" * self.breaks or " " * self.space)
+        self.parts.append("\n" * self.line_ends() or " " * (self.space and bool(self.parts)))
         self.parts.append(text)
-        self.breaks, self.space = 0, False
+        self.breaks, self.kept, self.space = 0, 0, False
+
+    def exact(self, text: str) -> None:
+        """Preformatted text; its last line ends wait for what follows."""
+        lines = text.rstrip("\n")
+        if lines:
+            self.write(lines)
+        self.breaks, self.kept = 0, self.line_ends() + len(text) - len(lines)
 
     def flow(self, text: str) -> None:
         words = _SPACES.sub(" ", text)
@@ -177,14 +194,17 @@ def render(root: Element) -> str:
         element, children = stack[-1]
         child = next(children, None)
         if isinstance(child, str):
-            if pre and child.strip("\n"):
-                out.write(child.strip("\n"))
-            elif not pre:
+            if pre:
+                out.exact(child)
+            else:
                 out.flow(child)
         elif child is not None:
             tag = child.tag
             if child.hidden():
                 continue
+            if tag == "br" and pre:
+                out.exact("\n")
+                continue
             if tag == "br":
                 out.breaks, out.space = min(out.breaks + 1, 2), False
                 continue
@@ -210,7 +230,9 @@ def render(root: Element) -> str:
         else:
             stack.pop()
             tag = element.tag
-            pre -= tag == "pre"
+            if tag == "pre":
+                pre -= 1
+                out.kept = 0
             if tag in _CELLS and tables:
                 tables[-1][1][-1].append(out.text())
                 out = Lines()

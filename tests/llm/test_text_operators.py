@@ -75,3 +75,14 @@ def test_neighbours_with_ties_and_unusable_vectors(spark):
 def test_page_text_layout():
     page = "<title>no</title><h1>A &amp; b</h1><p>one<p>two<ul><li>x<li>y</ul><table><tr><td>aa<td>1<tr><td>b<td>2</table><p hidden>no"
     assert html_text.render(html_text.parse(page)) == "A & b\n\none\n\ntwo\n\n- x\n- y\n\naa  1\nb   2"
+
+
+def page_text(page):
+    return html_text.render(html_text.parse(page))
+
+
+def test_preformatted_text_keeps_its_lines():
+    assert page_text("<pre><span>a</span>\n<span>b</span></pre>") == "a\nb"
+    assert page_text("x<pre>\r\n  <b>if</b> a:\r\n\r\n\r\n    b <i>c</i>\n\n</pre>y") == "x\n\n  if a:\n\n\n    b c\n\ny"
+    assert page_text("<pre><div>a</div><div>b</div>\nc<br><br><br>d</pre>") == "a\nb\n\nc\n\n\nd"
+    assert page_text("x<pre>\n\n</pre>y") == "x\n\ny"
