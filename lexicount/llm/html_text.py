@@ -8,8 +8,11 @@ table columns:
   blocks by a line end; white space is one space, but ``pre`` is kept as it is
   between its first and last line;
 * list items start with ``- `` or their number, indented by depth;
-* cells of a table row stand side by side, padded to their column's width
-  unless the column is wider than 40 characters.
+* cells of a table row stand side by side, line by line, and begin where their
+  column does. A column is as wide as its widest line, up to 40 characters;
+  beside a wider line the cells to its right go on below it. A row with one
+  cell is written as it is. Columns that begin beyond 1000 characters go on
+  below the others, and so do the cells of tables more than 20 deep.
 
 Scripts, styles, comments, the head, templates and elements hidden by the
 ``hidden`` attribute or an inline style are not visible. A null or empty page
@@ -30,6 +33,8 @@ from pyspark.sql import functions as F
 from lexicount.llm.common import slices, table
 
 WIDEST_COLUMN = 40
+WIDEST_TABLE = 1000
+DEEPEST_TABLE = 20
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]{0,65536}+"|'[^']{0,65536}+')*+)>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>""",
@@ -179,10 +184,37 @@ class Lines:
 
 
 def aligned(rows: list[list[str]]) -> str:
-    """Rows of cells as lines; narrow columns are padded to equal width."""
-    rows = [[" ".join(cell.split("\n")) for cell in row] for row in rows if any(row)]
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
-    return "\n".join("  ".join(c.ljust(w) if w <= WIDEST_COLUMN else c for c, w in zip(r, widths)).rstrip() for r in rows)
+    """Rows of cells as lines, each column at its own place in all rows."""
+    table = []
+    for row in rows:
+        while row and not row[-1]:
+            row.pop()
+        if row:
+            table.append([(cell.expandtabs() if len(row) > 1 else cell).split("\n") for cell in row])
+    widths = [0] * max(map(len, table), default=0)
+    for row in table:
+        for i, cell in enumerate(row[:-1]):
+            widths[i] = max(widths[i], min(max(map(len, cell)), WIDEST_COLUMN))
+    places = [0]
+    for width in widths:
+        place = places[-1] + width + 2 * (width > 0)
+        places.append(place if place <= WIDEST_TABLE else 0)
+    lines = []
+    for row in table:
+        top = len(lines)
+        for cell, place in zip(row, places):
+            if not place:
+                top = len(lines)
+            at = top
+            for line in cell if any(cell) else ():
+                while at < len(lines) and place and len(lines[at]) > place - 2:
+                    at += 1
+                if at == len(lines):
+                    lines.append("")
+                if line:
+                    lines[at] = lines[at].ljust(place) + line
+                at += 1
+    return "\n".join(lines)
 
 
 def render(root: Element) -> str:
@@ -240,7 +272,8 @@ def render(root: Element) -> str:
                 around, rows, depth = tables.pop()
                 loose, out = out.text(), around  # text between the cells comes first
                 del lists[depth:]
-                for text in (loose, aligned(rows)):
+                shallow = len(tables) < DEEPEST_TABLE
+                for text in (loose, aligned(rows) if shallow else "\n".join(cell for row in rows for cell in row if cell)):
                     if text:
                         out.write(text)
                         out.block(1)

@@ -86,3 +86,17 @@ def test_preformatted_text_keeps_its_lines():
     assert page_text("x<pre>\r\n  <b>if</b> a:\r\n\r\n\r\n    b <i>c</i>\n\n</pre>y") == "x\n\n  if a:\n\n\n    b c\n\ny"
     assert page_text("<pre><div>a</div><div>b</div>\nc<br><br><br>d</pre>") == "a\nb\n\nc\n\n\nd"
     assert page_text("x<pre>\n\n</pre>y") == "x\n\ny"
+
+
+def test_table_cells_keep_their_lines():
+    article = "<h1>A</h1><p>one<p>two<ul><li>x<li>y</ul><pre>if a:\n    b</pre>"
+    assert page_text(f"<table><tr><td>{article}</table>") == page_text(article) == "A\n\none\n\ntwo\n\n- x\n- y\n\nif a:\n    b"
+    inner = "<table><tr><td>1<td>2<tr><td>33<td>4</table>"
+    assert page_text(f"<table><tr><td>a<br>bcd<td>{inner}<td>z<tr><td>e<td><td>f</table>") == "a    1   2  z\nbcd  33  4\ne           f"
+    assert page_text("<table><tr><td><td>a<td><tr><td><td>b<td>c</table>") == "a\nb  c"
+    wide = "w" * 50
+    assert page_text(f"<table><tr><td>{wide}<td>1<tr><td>b<td>2</table>") == f"{wide}\n{' ' * 42}1\nb{' ' * 41}2"
+    many = page_text("<table><tr>" + "".join(f"<td>{i:040}" for i in range(60)) + "</table>").split("\n")
+    assert [line.split() for line in many] == [[f"{i:040}" for i in range(60)][k : k + 24] for k in (0, 24, 48)]
+    deep = page_text("<table><tr><td>a<td>" * 3000)
+    assert deep.split() == ["a"] * 3000 and len(deep) < 3000 * 3 * 21
