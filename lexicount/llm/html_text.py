@@ -36,15 +36,12 @@ WIDEST_COLUMN = 40
 WIDEST_TABLE = 1000
 DEEPEST_TABLE = 20
 
-_TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]{0,65536}+"|'[^']{0,65536}+')*+)>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>""",
-    re.DOTALL,
-)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([A-Za-z][^\s/>]*+))")
+_ATTRIBUTE = re.compile(r"""[\s/]*+([^\s/>][^\s/>=]*+)\s*+(?:=\s*+(?:(["'])|([^\s>]*+)))?+""")
+_TAG_END = re.compile(r"[\s/]*+>")
+_USED_ATTRIBUTES = frozenset(("hidden", "style", "start"))
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-_HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:\s*=|\s|/|$)", re.IGNORECASE)
-_STYLE_ATTRIBUTE = re.compile(r"""(?:^|\s)style\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_QUOTED = re.compile(r"""=\s*(?:"[^"]*"|'[^']*')""")
-_START_ATTRIBUTE = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""", re.IGNORECASE)
+_START = re.compile(r"\s*(-?\d{1,9})")
 _SPACES = re.compile(r"[ \t\r\n\f]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -74,16 +71,36 @@ _SHIELDS = dict.fromkeys(("table", "body", "html"), frozenset()) | dict.fromkeys
 class Element:
     __slots__ = ("tag", "attributes", "children")
 
-    def __init__(self, tag: str, attributes: str = ""):
-        self.tag, self.attributes, self.children = tag, attributes, []
+    def __init__(self, tag: str, attributes: dict[str, str] | None = None):
+        self.tag, self.attributes, self.children = tag, attributes or {}, []
 
     def hidden(self) -> bool:
-        if self.tag in _HIDDEN or not self.attributes:
-            return self.tag in _HIDDEN
-        style = _STYLE_ATTRIBUTE.search(self.attributes)
-        if style and _HIDDEN_STYLE.search(style[1]):
-            return True
-        return _HIDDEN_ATTRIBUTE.search(_QUOTED.sub("= ", self.attributes)) is not None
+        return self.tag in _HIDDEN or "hidden" in self.attributes or _HIDDEN_STYLE.search(self.attributes.get("style", "")) is not None
+
+
+def read_tag(html: str, at: int, open_quotes: set[int]) -> tuple[int, dict[str, str]]:
+    """Where the tag ends whose attributes begin at ``at`` (-1: nowhere), and those that matter.
+
+    A quoted value may have any length. If its quote never closes, the tag ends
+    at its first ``>``. ``open_quotes`` collects the places after quotes from
+    which no tag's end is reached, so that none is followed twice.
+    """
+    first, quotes, attributes, ends = at, [], {}, {}
+    while (m := _ATTRIBUTE.match(html, at)) is not None:
+        at, value = m.end(), m[3] or ""
+        if m[2]:
+            quotes.append(at)
+            close = -1 if at in open_quotes else html.find(m[2], at)
+            if close < 0:
+                open_quotes.update(quotes)
+                end = html.find(">", first) + 1
+                return end or -1, {name: value for name, value in attributes.items() if ends[name] < end}
+            value, at = html[at:close], close + 1
+        name = m[1].lower()
+        if name in _USED_ATTRIBUTES and name not in attributes:
+            attributes[name], ends[name] = unescape(value), at
+    end = _TAG_END.match(html, at)
+    return end.end() if end else -1, attributes
 
 
 def parse(html: str) -> Element:
@@ -111,12 +128,23 @@ def parse(html: str) -> Element:
             if not open_tags[tag]:
                 del open_tags[tag]
 
-    last = html.rfind(">") + 1  # no tag ends beyond; without this, open quotes are searched again and again
-    while (m := _TAG.search(html, at, last)) is not None:
+    last = html.rfind(">") + 1
+    open_quotes: set[int] = set()
+    while (m := _MARKUP.search(html, at, last)) is not None:
+        comment, closing, name = m.groups()
+        attributes = {}
+        if comment:
+            stop = html.find("-->", m.start() + 2) + 3
+            stop = stop if stop > 2 else last
+        elif name:
+            stop, attributes = read_tag(html, m.end(), open_quotes)
+        else:
+            stop = html.find(">", m.end()) + 1
+        if stop < 0:
+            break
         if m.start() > at:
             stack[-1].children.append(unescape(html[at : m.start()]))
-        at = m.end()
-        closing, name, attributes = (m[1], m[2], m[3]) if m[2] else (m[4], m[5], m[6])
+        at = stop
         if not name:
             continue
         tag = name.lower()
@@ -251,7 +279,7 @@ def render(root: Element) -> str:
                 tables[-1][1] or tables[-1][1].append([])
                 out = Lines()
             elif tag in ("ul", "ol"):
-                start = _START_ATTRIBUTE.search(child.attributes)
+                start = _START.match(child.attributes.get("start", ""))
                 lists.append([tag, int(start[1]) if start else 1])
             elif tag == "li":
                 kind = lists[-1] if lists else ["ul", 1]

@@ -100,3 +100,12 @@ def test_table_cells_keep_their_lines():
     assert [line.split() for line in many] == [[f"{i:040}" for i in range(60)][k : k + 24] for k in (0, 24, 48)]
     deep = page_text("<table><tr><td>a<td>" * 3000)
     assert deep.split() == ["a"] * 3000 and len(deep) < 3000 * 3 * 21
+
+
+def test_attributes_of_any_length():
+    state = "{a>b}" * 40_000
+    for quote in "'\"":
+        assert page_text(f"a<p data-state={quote}{state}{quote} hidden>no</p><b style='x:y;display:none' id=i>no</b><p title='style=display:none'>b") == "a\n\nb"
+    assert page_text("<p title=it's>it's</p><p title=\"x>y</p><p hidden>no") == "it's\n\ny"
+    # Made-up markup: quotes that never close must not be followed again and again.
+    assert page_text('<a b=">" ' * 100_000 + 'c="').count('"') == 100_001
