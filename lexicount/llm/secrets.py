@@ -8,7 +8,14 @@ encoding is inferred from the characters used, and a battery of tests follows:
   not random;
 * a chi-squared statistic of how evenly the alphabet is used gives the
   probability that ordinary text of that length repeats its characters so
-  rarely. Longer strings give more evidence.
+  rarely;
+* a likelihood ratio compares even draws from the encoding with ordinary names,
+  paths and identifiers, which use common letters and seldom change between
+  lower case, upper case, digits and signs. Ordinary text reaches a ratio of r
+  with a probability of 1/r at most, so one key stands out among very many slugs.
+
+The smaller of the two probabilities counts, doubled as there are two. Longer
+strings give more evidence.
 
 The Benjamini-Hochberg procedure over all candidates of a length class then
 keeps the share of false finds among the reported ones below ``FALSE_SHARE``.
@@ -23,6 +30,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Callable
+from itertools import pairwise
 from math import erfc, log10, sqrt
 
 import pyarrow as pa
@@ -46,8 +54,24 @@ ENCODINGS = (
     ("0123456789abcdef", 0.261, 0.085),
     ("0123456789ABCDEF", 0.261, 0.085),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.0655, 0.0055),
+    ("abcdefghijklmnopqrstuvwxyz0123456789", 0.0655, 0.0055),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 0.0655, 0.0055),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 0.0655, 0.0055),
 )
+# Ordinary text as a chain: the kind of the next character (lower case, upper
+# case, digit, sign) by that of the last one, and the character within its kind.
+NEXT_KIND = {
+    "a": {"a": 0.84, "A": 0.02, "0": 0.04, "-": 0.10},
+    "A": {"a": 0.45, "A": 0.40, "0": 0.05, "-": 0.10},
+    "0": {"a": 0.06, "A": 0.04, "0": 0.70, "-": 0.20},
+    "-": {"a": 0.60, "A": 0.15, "0": 0.22, "-": 0.03},
+}
+LETTER_PERCENT = dict(
+    zip("etaoinshrdlcumwfgypbvkjxqz", (12.5, 9.1, 8.1, 7.6, 7.2, 6.9, 6.3, 5.9, 6.0, 4.3, 4.0, 2.8, 2.8, 2.6, 2.3, 2.2, 2.0, 2.0, 1.9, 1.5, 1.0, 0.7, 0.1, 0.1, 0.05, 0.05))
+)
+_KIND_STEPS = {(a, b): log10(p) for a, row in NEXT_KIND.items() for b, p in row.items()}
+_KIND = {c: "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in ENCODINGS[-1][0]}
+_WITHIN_KIND = {c: log10(LETTER_PERCENT[c.lower()] / 100 if c.isalpha() else 0.1 if c.isdigit() else 0.25) for c in _KIND}
 ORDER_LIMIT = 3.3  # standard deviations; a random string exceeds it once in 1000
 FALSE_SHARE = 0.05
 LENGTH_CLASSES = (24, 32, 48, 64, 128)
@@ -68,8 +92,17 @@ def known_spans(text: str) -> list[tuple[int, int, int]]:
     )
 
 
+def likelihood_ratio(run: str, letters: int) -> float:
+    """log10 of how much likelier ``run`` is as even draws from ``letters`` characters than as ordinary text."""
+    if run.isupper():
+        run = run.lower()  # capitals alone are as ordinary as small letters alone
+    ordinary = log10(1 / 4) + sum(map(_WITHIN_KIND.get, run)) + sum(map(_KIND_STEPS.get, pairwise(map(_KIND.get, run))))
+    # Each encoding, and each of the two ways to write ordinary text, is one of several.
+    return -len(run) * log10(letters) - ordinary - log10(2 * len(ENCODINGS))
+
+
 def randomness_score(run: str) -> int | None:
-    """-log10, in tenths, of the chance that ordinary text is as even; None if the order isn't random."""
+    """-log10, in tenths, of the chance that ordinary text looks as random; None if the order isn't random."""
     used = set(run)
     for alphabet, squares, cubes in ENCODINGS:
         if used <= set(alphabet):
@@ -93,7 +126,8 @@ def randomness_score(run: str) -> int | None:
     equal = sum(c * (c - 1) / 2 for c in Counter(run).values())
     variance = pairs * squares * (1 - squares) + n * (n - 1) * (n - 2) * (cubes - squares**2)
     chance = erfc((pairs * squares - equal) / sqrt(2 * variance)) / 2
-    return int(-log10(max(chance, 1e-30)) * STEPS)
+    evidence = max(-log10(max(chance, 1e-30)), likelihood_ratio(run, len(alphabet))) - log10(2)
+    return int(min(max(evidence, 0), 30) * STEPS)
 
 
 def length_class(n: int) -> int:

@@ -1,6 +1,8 @@
 """Secrets, quality, language, packing, passages, neighbours and page text on small made-up rows."""
 
 import os
+import random
+import string
 
 import numpy as np
 
@@ -26,6 +28,20 @@ def test_secrets_are_found_and_redacted(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_one_random_key_among_many_slugs(spark):
+    # Keys and slugs made up for this test.
+    rng = random.Random(3)
+    words = "the best of new york city travel guide for summer Review iPhone XML report index page how to make bread kitchen".split()
+    slugs = ["-".join([*rng.choices(words, k=rng.randint(5, 9)), str(rng.randint(1, 99999))]) for _ in range(10_000)]
+    slugs += [f"/{rng.randint(1990, 2030)}/{rng.randint(10, 12)}/{'_'.join(rng.choices(words, k=6))}" for _ in range(10_000)]
+    slugs += [s.upper() for s in slugs[:5000]]
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=n)) for n in (40, 24)]
+    docs = frame(spark, [*enumerate(slugs), (-1, f"see {keys[0]} here"), (-2, f"see {keys[1]} here")])
+    found = secrets.find_secrets(docs).where("n_random > 0").collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in found} == {-1: [(4, 3, 44)], -2: [(4, 3, 28)]}
+    assert {r.text for r in secrets.redact(docs).where("doc_id < 0").collect()} == {"see [secret] here"}
+
+
 def test_quality_and_language_on_held_out_rows(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     scored = [r for r in quality.document_quality(spark, sf001).where("held_out").collect() if r.doc_id in labels]
