@@ -16,7 +16,8 @@ table columns:
 
 Scripts, styles, comments, the head, templates and elements hidden by the
 ``hidden`` attribute or an inline style are not visible. A null or empty page
-has empty text. Broken markup never fails: what is no tag is text.
+has empty text. Broken markup never fails: what is no tag is text, but a comment
+or tag in which the page ends is not.
 """
 
 from __future__ import annotations
@@ -82,8 +83,9 @@ def read_tag(html: str, at: int, open_quotes: set[int]) -> tuple[int, dict[str,
     """Where the tag ends whose attributes begin at ``at`` (-1: nowhere), and those that matter.
 
     A quoted value may have any length. If its quote never closes, the tag ends
-    at its first ``>``. ``open_quotes`` collects the places after quotes from
-    which no tag's end is reached, so that none is followed twice.
+    at its first ``>`` if more markup follows; else the page ends in the value.
+    ``open_quotes`` collects the places after quotes from which no tag's end is
+    reached, so that none is followed twice.
     """
     first, quotes, attributes, ends = at, [], {}, {}
     while (m := _ATTRIBUTE.match(html, at)) is not None:
@@ -94,7 +96,9 @@ def read_tag(html: str, at: int, open_quotes: set[int]) -> tuple[int, dict[str,
             if close < 0:
                 open_quotes.update(quotes)
                 end = html.find(">", first) + 1
-                return end or -1, {name: value for name, value in attributes.items() if ends[name] < end}
+                if not end or not _MARKUP.search(html, end):
+                    return -1, {}
+                return end, {name: value for name, value in attributes.items() if ends[name] < end}
             value, at = html[at:close], close + 1
         name = m[1].lower()
         if name in _USED_ATTRIBUTES and name not in attributes:
@@ -128,22 +132,21 @@ def parse(html: str) -> Element:
             if not open_tags[tag]:
                 del open_tags[tag]
 
-    last = html.rfind(">") + 1
     open_quotes: set[int] = set()
-    while (m := _MARKUP.search(html, at, last)) is not None:
+    while (m := _MARKUP.search(html, at)) is not None:
         comment, closing, name = m.groups()
         attributes = {}
         if comment:
-            stop = html.find("-->", m.start() + 2) + 3
-            stop = stop if stop > 2 else last
+            stop = html.find("-->", m.start() + 2)
+            stop += 3 * (stop >= 0)
         elif name:
             stop, attributes = read_tag(html, m.end(), open_quotes)
         else:
-            stop = html.find(">", m.end()) + 1
-        if stop < 0:
-            break
+            stop = html.find(">", m.end()) + 1 or -1
         if m.start() > at:
             stack[-1].children.append(unescape(html[at : m.start()]))
+        if stop < 0:  # the page ends in this comment or tag
+            return root
         at = stop
         if not name:
             continue

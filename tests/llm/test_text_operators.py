@@ -124,4 +124,11 @@ def test_attributes_of_any_length():
         assert page_text(f"a<p data-state={quote}{state}{quote} hidden>no</p><b style='x:y;display:none' id=i>no</b><p title='style=display:none'>b") == "a\n\nb"
     assert page_text("<p title=it's>it's</p><p title=\"x>y</p><p hidden>no") == "it's\n\ny"
     # Made-up markup: quotes that never close must not be followed again and again.
-    assert page_text('<a b=">" ' * 100_000 + 'c="').count('"') == 100_001
+    assert page_text('<a b=">" ' * 100_000 + 'c="').count('"') == 99_999
+
+
+def test_pages_that_end_in_a_comment_or_tag():
+    # Pages cut off on purpose for this test.
+    for rest in ("<!-- no <b>no</b> no", "<!-- no", "<p class=x no", "<p data-state='{a>b} no", "<p title='a>b' no", "<!doctype no", "</p no"):
+        assert page_text("<p>a</p>b " + rest) == "a\n\nb", rest
+    assert page_text("a < b <!-->c<!-- > -->d") == "a < b cd"
