@@ -9,9 +9,10 @@ table columns:
   between its first and last line;
 * list items start with ``- `` or their number, indented by depth;
 * cells of a table row stand side by side, line by line, and begin where their
-  column does. A column is as wide as its widest line, up to 40 characters;
-  beside a wider line the cells to its right go on below it. A row with one
-  cell is written as it is. Columns that begin beyond 1000 characters go on
+  column does. Beside other cells, text is wrapped at 40 characters. Long words,
+  ``pre`` and inner tables stay whole; where such a line is wider, the cells to
+  its right go on below it. A row with one cell is written as it is, and the
+  last cell of a row is not wrapped. Columns that begin beyond 1000 characters go on
   below the others, and so do the cells of tables more than 20 deep.
 
 Scripts, styles, comments, the head, templates and elements hidden by the
@@ -43,6 +44,7 @@ _TAG_END = re.compile(r"[\s/]*+>")
 _USED_ATTRIBUTES = frozenset(("hidden", "style", "start"))
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _START = re.compile(r"\s*(-?\d{1,9})")
+_WRAPPED = re.compile(rf"(?:^ +)?(?:[^ ](?:.{{0,{WIDEST_COLUMN - 2}}}[^ ])?(?= |$)|[^ ]+)")
 _SPACES = re.compile(r"[ \t\r\n\f]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -175,11 +177,13 @@ class Lines:
     """Text being laid out: pending line ends and spaces are written before the next word.
 
     ``kept`` counts the pending line ends that stood in preformatted text; the
-    first break of a block after them is the last of these.
+    first break of a block after them is the last of these. ``whole`` has the
+    numbers of the lines that must not be wrapped.
     """
 
     def __init__(self):
         self.parts: list[str] = []
+        self.line, self.whole = 0, set()
         self.breaks, self.kept, self.space, self.indent = 0, 0, False, ""
 
     def block(self, lines: int) -> None:
@@ -189,7 +193,11 @@ class Lines:
         breaks = self.breaks if self.parts else 0
         return self.kept + max(breaks - 1, 0) if self.kept else breaks
 
-    def write(self, text: str) -> None:
+    def write(self, text: str, whole: bool = False) -> None:
+        self.line += self.line_ends()
+        if whole:
+            first, self.line = self.line, self.line + text.count("\n")
+            self.whole.update(range(first, self.line + 1))
         self.parts.append("\n" * self.line_ends() or " " * (self.space and bool(self.parts)))
         self.parts.append(text)
         self.breaks, self.kept, self.space = 0, 0, False
@@ -198,7 +206,7 @@ class Lines:
         """Preformatted text; its last line ends wait for what follows."""
         lines = text.rstrip("\n")
         if lines:
-            self.write(lines)
+            self.write(lines, whole=True)
         self.breaks, self.kept = 0, self.line_ends() + len(text) - len(lines)
 
     def flow(self, text: str) -> None:
@@ -213,15 +221,24 @@ class Lines:
     def text(self) -> str:
         return "".join(self.parts)
 
+    def wrapped(self) -> list[str]:
+        """The lines, those of running text no wider than a column."""
+        lines = []
+        for i, line in enumerate(self.text().split("\n")):
+            lines += [line] if i in self.whole or len(line) <= WIDEST_COLUMN else _WRAPPED.findall(line)
+        return lines
 
-def aligned(rows: list[list[str]]) -> str:
+
+def aligned(rows: list[list[Lines]]) -> str:
     """Rows of cells as lines, each column at its own place in all rows."""
     table = []
     for row in rows:
-        while row and not row[-1]:
+        while row and not row[-1].parts:
             row.pop()
-        if row:
-            table.append([(cell.expandtabs() if len(row) > 1 else cell).split("\n") for cell in row])
+        if len(row) > 1:
+            table.append([[line.expandtabs() for line in cell.wrapped()] for cell in row[:-1]] + [row[-1].text().expandtabs().split("\n")])
+        elif row:
+            table.append([row[0].text().split("\n")])
     widths = [0] * max(map(len, table), default=0)
     for row in table:
         for i, cell in enumerate(row[:-1]):
@@ -297,16 +314,16 @@ def render(root: Element) -> str:
                 pre -= 1
                 out.kept = 0
             if tag in _CELLS and tables:
-                tables[-1][1][-1].append(out.text())
+                tables[-1][1][-1].append(out)
                 out = Lines()
             elif tag == "table":
                 around, rows, depth = tables.pop()
                 loose, out = out.text(), around  # text between the cells comes first
                 del lists[depth:]
                 shallow = len(tables) < DEEPEST_TABLE
-                for text in (loose, aligned(rows) if shallow else "\n".join(cell for row in rows for cell in row if cell)):
+                for text in (loose, aligned(rows) if shallow else "\n".join(cell.text() for row in rows for cell in row if cell.parts)):
                     if text:
-                        out.write(text)
+                        out.write(text, whole=True)
                         out.block(1)
             elif tag in ("ul", "ol") and lists:
                 lists.pop()

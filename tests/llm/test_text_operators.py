@@ -132,3 +132,12 @@ def test_pages_that_end_in_a_comment_or_tag():
     for rest in ("<!-- no <b>no</b> no", "<!-- no", "<p class=x no", "<p data-state='{a>b} no", "<p title='a>b' no", "<!doctype no", "</p no"):
         assert page_text("<p>a</p>b " + rest) == "a\n\nb", rest
     assert page_text("a < b <!-->c<!-- > -->d") == "a < b cd"
+
+
+def test_wide_cells_are_wrapped_so_that_columns_align():
+    words, code = "some words " * 8, "a = " + "b + " * 12 + "c"
+    found = page_text(f"<table><tr><td>{words}<td>1<td>x<tr><td>b<td>2<td>{words}<tr><td><pre>{code}</pre><td>3</table>").split("\n")
+    line = "some words some words some words some"
+    assert found[0] == f"{line:42}1  x" and found[3] == f"{'b':42}2  {words.strip()}"
+    assert found[1:3] == ["words some words some words some words", "some words"]
+    assert found[4:] == [code, " " * 42 + "3"]
