@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from lexicount.operators.joins import filter_by_keys
 from lexicount.session import checkpoint_root
 
 # A group with more than this part of all rows counts as large; by arithmetic
@@ -57,3 +59,30 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     return rows.join(large, key).unionByName(
         rows.join(F.broadcast(groups.where(is_large).select(key)), key, "left_anti").join(groups.where(~is_large), key)
     )
+
+
+def keep_rows(docs: DataFrame, found: DataFrame, mark: Callable[[bytes], bytes | int]) -> DataFrame:
+    """The rows of ``docs`` that ``found`` keeps.
+
+    ``found`` has ``doc_id, mark, kept`` for each row, where ``mark`` is what the
+    function of that name makes of its text. Ids that occur once decide alone.
+    Rows that share an id are told apart by their marks, and those that share
+    both stay as one row.
+    """
+    found = stored(found.select("doc_id", "mark", "kept"))
+    gone = found.where("NOT kept").select("doc_id")
+    repeated = stored(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return filter_by_keys(docs, stored(gone), ["doc_id"], keep=False)
+    place, names = docs.columns.index("text"), [*docs.columns, "_mark"]
+
+    def run(batches):
+        for part in slices(batches):
+            marks = [mark(t or b"") for t in part.column(place).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(marks)], names)
+
+    schema = StructType([*docs.schema.fields, StructField("_mark", found.schema["mark"].dataType)])
+    marked = filter_by_keys(docs, repeated, ["doc_id"], keep=True).mapInArrow(run, schema)
+    kept = filter_by_keys(found.where("kept"), repeated, ["doc_id"], keep=True).withColumnRenamed("mark", "_mark")
+    several = filter_by_keys(marked, stored(kept), ["doc_id", "_mark"], keep=True).dropDuplicates(["doc_id", "_mark"]).drop("_mark")
+    return filter_by_keys(docs, stored(gone.unionByName(repeated)), ["doc_id"], keep=False).unionByName(several)

@@ -20,8 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexicount.llm.common import attach_groups, id_and_text, shuffle_partitions, slices, stored, table
-from lexicount.operators.joins import filter_by_keys
+from lexicount.llm.common import attach_groups, id_and_text, keep_rows, shuffle_partitions, slices, stored, table
 
 ENTRY = "bucket int, digest binary, keep_id long, group_size long"
 BUCKETS = 4096
@@ -116,13 +115,17 @@ class CuckooIndex:
         return ((k, v) for k, v in zip(self.keys, self.values) if k is not None)
 
 
+def text_digest(text: bytes) -> bytes:
+    return hashlib.sha256(_NOT_ONE_SPACE.sub(b" ", text)).digest()
+
+
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, digest``: SHA-256 of each whole text with its white space made even."""
 
     def run(batches):
         for part in slices(batches):
             texts = part.column(1).cast(pa.binary()).to_pylist()
-            found = [hashlib.sha256(_NOT_ONE_SPACE.sub(b" ", t)).digest() for t in texts]
+            found = [text_digest(t) for t in texts]
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["doc_id", "digest"])
 
     return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, digest binary")
@@ -215,9 +218,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text an earlier ``doc_id`` has."""
-    dropped = duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return filter_by_keys(docs, stored(dropped), ["doc_id"], keep=False)
+    """One row of ``docs`` for each text, that with the smallest ``doc_id``."""
+    return keep_rows(docs, duplicate_groups(docs).withColumnRenamed("digest", "mark"), text_digest)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

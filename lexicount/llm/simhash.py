@@ -27,9 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lexicount.llm.common import attach_groups, id_and_text, shuffle_partitions, slices, stored, table
+from lexicount.llm.common import attach_groups, id_and_text, keep_rows, shuffle_partitions, slices, stored, table
 from lexicount.llm.components import components
-from lexicount.operators.joins import filter_by_keys
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -60,6 +59,11 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(votes * 2 > len(starts), bitorder="little").view("<u8")[0])
 
 
+def signed_fingerprint(text: bytes) -> int:
+    """The fingerprint's 64 bits as a signed long."""
+    return int.from_bytes(fingerprint(text).to_bytes(8), signed=True)
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, fingerprint`` (the 64 bits as a signed long) of each whole text."""
 
@@ -172,20 +176,25 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``; the group
-    goes by the smallest id in it."""
+    """``doc_id, fingerprint, component_id, kept`` for every row of ``docs``; the
+    group goes by the smallest id in it, whose row is the one that stays."""
     prints = stored(fingerprints(docs, shingle_words, id_col, text_col))
-    same = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    # Two fingerprints can only share their smallest id where ids repeat; that too is a link.
-    found = components(near_links(same, max_bits))
-    groups = same.join(found, "node", "left").select("fingerprint", "copies", F.coalesce("component", "node").alias("component_id"))
-    return attach_groups(prints, stored(groups), "fingerprint", "copies").select("doc_id", "fingerprint", "component_id")
+    same = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+    # Fingerprints are the nodes, as different texts may share an id.
+    found = components(near_links(same.withColumn("node", F.col("fingerprint")), max_bits)).withColumnRenamed("node", "fingerprint")
+    linked = stored(same.join(found, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")))
+    first = F.min(F.struct("first_id", "fingerprint")).alias("first")
+    parts = stored(linked.groupBy("component").agg(first, F.count("*").alias("members")))
+    groups = attach_groups(linked, parts, "component", "members").select("fingerprint", "copies", "first")
+    kept = (F.col("doc_id") == F.col("first.first_id")) & (F.col("fingerprint") == F.col("first.fingerprint"))
+    return attach_groups(prints, stored(groups), "fingerprint", "copies").select(
+        "doc_id", "fingerprint", F.col("first.first_id").alias("component_id"), kept.alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group, that with the smallest ``doc_id``."""
-    dropped = near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return filter_by_keys(docs, stored(dropped), ["doc_id"], keep=False)
+    return keep_rows(docs, near_duplicate_groups(docs).withColumnRenamed("fingerprint", "mark"), signed_fingerprint)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

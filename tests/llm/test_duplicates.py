@@ -29,7 +29,15 @@ def test_exact_duplicates_of_odd_rows(spark):
     }
     assert exact_dedup.duplicate_groups(frame(spark, texts).limit(0)).count() == 0
     kept = exact_dedup.drop_duplicates(frame(spark, texts))
-    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 4, 6, 9] and kept.columns == DOCS.replace(",", "").split()[::2]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 6, 9] and kept.columns == DOCS.replace(",", "").split()[::2]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    texts = [(1, one), (5, one), (5, two), (5, two), (6, three), (6, two), (7, None), (7, "")]
+    for drop in (exact_dedup.drop_duplicates, simhash.drop_near_duplicates):
+        kept = drop(frame(spark, texts)).collect()
+        assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, one), (5, two), (6, three), (7, "")]
 
 
 def test_cuckoo_index_against_a_dict():
