@@ -66,12 +66,11 @@ NEXT_KIND = {
     "0": {"a": 0.06, "A": 0.04, "0": 0.70, "-": 0.20},
     "-": {"a": 0.60, "A": 0.15, "0": 0.22, "-": 0.03},
 }
-LETTER_PERCENT = dict(
-    zip("etaoinshrdlcumwfgypbvkjxqz", (12.5, 9.1, 8.1, 7.6, 7.2, 6.9, 6.3, 5.9, 6.0, 4.3, 4.0, 2.8, 2.8, 2.6, 2.3, 2.2, 2.0, 2.0, 1.9, 1.5, 1.0, 0.7, 0.1, 0.1, 0.05, 0.05))
-)
+# No letter has less than about one in a hundred: those rare in one language are common in another.
+LETTER_SHARES = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (12, 9, 8, 8, 7, 7, 6, 6, 6, 4, 4, 3, 3, 3, 2, 2, 2, 2, 2, 2, 1, 1, 1, 1, 1, 1)))
 _KIND_STEPS = {(a, b): log10(p) for a, row in NEXT_KIND.items() for b, p in row.items()}
 _KIND = {c: "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in ENCODINGS[-1][0]}
-_WITHIN_KIND = {c: log10(LETTER_PERCENT[c.lower()] / 100 if c.isalpha() else 0.1 if c.isdigit() else 0.25) for c in _KIND}
+_WITHIN_KIND = {c: log10(LETTER_SHARES[c.lower()] / sum(LETTER_SHARES.values()) if c.isalpha() else 0.1 if c.isdigit() else 0.25) for c in _KIND}
 ORDER_LIMIT = 3.3  # standard deviations; a random string exceeds it once in 1000
 FALSE_SHARE = 0.05
 LENGTH_CLASSES = (24, 32, 48, 64, 128)

@@ -34,6 +34,8 @@ def test_one_random_key_among_many_slugs(spark):
     words = "the best of new york city travel guide for summer Review iPhone XML report index page how to make bread kitchen".split()
     slugs = ["-".join([*rng.choices(words, k=rng.randint(5, 9)), str(rng.randint(1, 99999))]) for _ in range(10_000)]
     slugs += [f"/{rng.randint(1990, 2030)}/{rng.randint(10, 12)}/{'_'.join(rng.choices(words, k=6))}" for _ in range(10_000)]
+    other = "zdjecia krzywej wiezy przepisy kuchni ogrod przy zhongguo xinwen zhengzhi qiche xuexi jingji quelques questions jardin".split()
+    slugs += ["".join([*rng.choices(other, k=5), str(rng.randint(1, 2030))]) for _ in range(10_000)]
     slugs += [s.upper() for s in slugs[:5000]]
     keys = ["".join(rng.choices(string.ascii_letters + string.digits + "+/", k=n)) for n in (40, 24)]
     docs = frame(spark, [*enumerate(slugs), (-1, f"see {keys[0]} here"), (-2, f"see {keys[1]} here")])
