@@ -29,7 +29,7 @@ from lexicount.operators.joins import bounded_broadcast
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 TERMS_HELD = 500_000  # counts that a task gathers before it passes them on
-CELLS_AT_ONCE = 1 << 20  # shares of one block of terms, all sources of a language together
+CELLS_AT_ONCE = 1 << 16  # shares of one block of terms, all sources of a language together
 
 LOWER_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
