@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,20 +44,68 @@ def _located(path: str) -> tuple[str, str, list[str]]:
 
 
 def check_output_path(input_path: str, output_path: str) -> None:
-    """Refuse an output that equals or contains the input, or may do so.
+    """Refuse an output that equals or contains the input, or may do so, by the paths alone.
 
     Overwriting such an output would delete the input before it is read, so
     the check runs before anything is deleted or written. Ports are ignored,
-    and an input pattern counts as every path that it could match."""
+    and an input pattern counts as every path that it could match.
+    ``check_output`` also knows the files that a job will read."""
     scheme, host, target = _located(output_path)
     for path in _alternatives(input_path):
         from_scheme, from_host, names = _located(path)
         if (from_scheme, from_host) != (scheme, host) or len(names) < len(target):
             continue
-        if all(fnmatchcase(there, name) or there == name for there, name in zip(target, names)):
+        # A file system writes [^a] for what fnmatch calls [!a], and a backslash before a plain character.
+        patterns = [name.replace("[^", "[!").replace("\\", "") for name in names]
+        if all(fnmatchcase(there, pattern) or there == name for there, pattern, name in zip(target, patterns, names)):
             raise ValueError(f"output path {output_path!r} equals or contains the input {input_path!r}")
 
 
+def _real_place(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """``_located`` with links and mount points followed, as far as the path exists."""
+    scheme, host, names = _located(path)
+    if scheme == "file":
+        return ("file", "", *(name for name in os.path.realpath("/" + "/".join(names)).split("/") if name))
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    there, missing = fs.makeQualified(there), []
+    while there.getParent() is not None and not fs.exists(there):
+        missing.append(there.getName())
+        there = there.getParent()
+    scheme, host, names = _located(fs.resolvePath(there).toString())
+    return (scheme, host, *names, *reversed(missing))
+
+
+def check_output(output_path: str, *sources: DataFrame, input_paths: Iterable[str] = ()) -> None:
+    """Refuse an output if any file that ``sources`` read lies at or below it, or
+    one of ``input_paths``, which may be empty folders.
+
+    The files are those of the frames' scans, whatever pattern or link led to
+    them. Call it before anything is deleted or written."""
+    for path in input_paths:
+        check_output_path(path, output_path)
+    for source in sources:
+        spark = source.sparkSession
+        target = _real_place(spark, output_path)
+        files = [unquote(file) for file in source.inputFiles()]
+        # A file in a local folder may be a link itself; elsewhere folders are enough.
+        for path in {file if _located(file)[0] == "file" else os.path.dirname(file) for file in files}:
+            if _real_place(spark, path)[: len(target)] == target:
+                raise ValueError(f"output path {output_path!r} equals or contains the input {path!r}")
+
+
+def check_outputs_apart(outputs: Iterable[str], inputs: Iterable[str]) -> None:
+    """Refuse outputs that equal or contain any of ``inputs``, which are plain paths."""
+    taken = {}
+    for path in inputs:
+        scheme, host, names = _located(path)
+        taken |= {(scheme, host, *names[:depth]): path for depth in range(len(names) + 1)}
+    for output in outputs:
+        scheme, host, names = _located(output)
+        if (scheme, host, *names) in taken:
+            raise ValueError(f"output path {output!r} equals or contains the input {taken[scheme, host, *names]!r}")
+
+
 def write_lines(
     df: DataFrame,
     path: str,

@@ -21,7 +21,7 @@ from ..functions.paths import drop_trailing_slash, path_ancestors
 from ..functions.text import MODES, normalize_token, tokens_for_mode, word_order_key
 from ..operators.joins import bounded_broadcast
 from ..operators.ranking import with_positions
-from ..operators.sinks import write_counts
+from ..operators.sinks import check_output, check_outputs_apart, write_counts
 from ..session import checkpoint_root
 from ..sources.corpus import corpus_lines, load_table
 from .corpus_counts import CORPUS_LINES_SQL, RAW_TOKEN_SQL, SPACE_TOKEN_SQL, normalize_sql, utf16_key_sql
@@ -191,13 +191,19 @@ def run_job_requests(job_requests: DataFrame, text_lines: DataFrame) -> DataFram
     ``word<TAB>count`` lines to its output folder, replacing it.  Rejected
     requests write nothing.  Returns the verdicts.
 
-    Every request is checked before any output is touched. The results are
-    stored by request first, so each write reads its own rows only."""
+    Every request is checked before any output is touched. If an accepted output
+    holds a file of the two tables, or the input of any request, nothing is
+    run. The results are stored by request first, so each write reads its own
+    rows only."""
     status = request_status(job_requests, text_lines).cache()
+    requests = _requests(job_requests)
+    outputs = requests.join(status.where(F.col("status") == "accepted"), "request_id").select("request_id", "output").collect()
+    check_outputs_apart([row["output"] for row in outputs], [row["input"] for row in requests.select("input").distinct().collect()])
+    for row in outputs:
+        check_output(row["output"], job_requests, text_lines)
     stored = f"{checkpoint_root(text_lines.sparkSession)}/request-results-{uuid4().hex}"
     request_results(job_requests, text_lines).write.partitionBy("request_id").parquet(stored)
     results = text_lines.sparkSession.read.schema("request_id bigint, word string, cnt bigint, pos bigint").parquet(stored)
-    outputs = _requests(job_requests).join(status.where(F.col("status") == "accepted"), "request_id")
-    for row in outputs.select("request_id", "output").collect():
+    for row in outputs:
         write_counts(results.where(F.col("request_id") == row["request_id"]), row["output"])
     return status

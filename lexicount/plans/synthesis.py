@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import synth
-from ..operators.sinks import write_lines
+from ..operators.sinks import check_output, write_lines
 from ..sources.corpus import load_table
 
 # Stem sequences of every run (a sequence repeats stems freely).
@@ -138,10 +138,12 @@ def generate_corpus_job(spark: SparkSession, tables_dir: str, output_dir: str) -
     its corpus to ``<output_dir>/corpus/run_id=<id>/`` (text lines in order).
     Failed runs write nothing.  Returns the per-run report."""
     runs, stems = _inputs(spark, tables_dir)
+    base = output_dir.rstrip("/")
+    for folder in ("answer", "corpus"):
+        check_output(f"{base}/{folder}", runs, stems)
     words, outcomes = synth.scaled_counts(runs, stems)
     answer = synth.answer_key(words)
     lines = synth.pack_lines(synth.shuffle_tokens(words), runs)
-    base = output_dir.rstrip("/")
     write_lines(
         answer.select("run_id", "pos", F.concat_ws("\t", "word", F.col("cnt").cast("string")).alias("line")),
         f"{base}/answer",

@@ -121,6 +121,28 @@ def test_output_that_may_hold_the_input_is_refused(spark, source, target):
         check_output_path(source, target)
 
 
+def test_no_job_deletes_the_files_it_reads(spark, scratch):
+    for run in ("run1", "_run2"):
+        os.makedirs(f"{scratch}/{run}/text")
+        _write(f"{scratch}/{run}/text", "a b.txt", b"still here\n")
+    os.symlink(f"{scratch}/run1", f"{scratch}/link")
+    os.makedirs(f"{scratch}/linked")
+    os.symlink(f"{scratch}/run1/text/a b.txt", f"{scratch}/linked/x.txt")
+    for source, target in (
+        (f"{scratch}/[^_]*/text", f"{scratch}/run1"),
+        (f"{scratch}/{{run1,none}}/*", f"{scratch}/run1/text"),
+        (f"{scratch}/link/text", f"{scratch}/run1"),
+        (f"{scratch}/run1/text", f"{scratch}/link"),
+        (f"{scratch}/linked", f"{scratch}/run1/text"),
+        (f"{scratch}/run1/../run1/text", f"{scratch}/_run2/../run1/"),
+    ):
+        with pytest.raises(ValueError, match="equals or contains"):
+            count_text_files(spark, source, target)
+        assert open(f"{scratch}/run1/text/a b.txt", "rb").read() == b"still here\n"
+    count_text_files(spark, f"{scratch}/[^_]*/text", f"{scratch}/_run2")
+    assert _read_parts(f"{scratch}/_run2")[1] == "here\t2\nstill\t2\n"  # once more by the link
+
+
 def test_merge_onto_its_own_tables_keeps_them(spark, scratch):
     from lexicount.plans.file_jobs import write_merged_counts
 

@@ -6,6 +6,8 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+
 from lexicount.plans import count_jobs, file_jobs, synthesis
 from lexicount.plans import corpus_counts as cc
 from lexicount.sources.corpus import load_table
@@ -69,6 +71,29 @@ def test_requests_write_only_accepted_outputs(spark, sf001, scratch):
     assert not os.path.exists(os.path.join(scratch, "r2")) and not os.path.exists(os.path.join(scratch, "r4"))
 
 
+def test_requests_that_would_overwrite_an_input_run_nothing(spark, sf001, scratch):
+    tables = os.path.join(scratch, "tables")
+    line = (1, "hdfs://nn/a/x.txt", 1, "b a")
+    spark.createDataFrame([line, (2, f"{scratch}/in/y.txt", 1, "c")], "line_id bigint, path string, line_no bigint, text string").write.parquet(tables)
+    lines, when = spark.read.parquet(tables), dt.datetime(2026, 3, 1)
+    for first, second in ((f"{scratch}/out", tables), (f"{scratch}/out", scratch), ("hdfs://nn:9000/a", f"{scratch}/out")):
+        requests = spark.createDataFrame(
+            [(1, "raw", f"{scratch}/in", first, when), (2, "raw", "hdfs://nn/a/x.txt", second, when)],
+            "request_id bigint, mode string, input_path string, output_path string, submitted_at timestamp",
+        )
+        with pytest.raises(ValueError, match="equals or contains"):
+            count_jobs.run_job_requests(requests, lines)
+        assert not os.path.exists(f"{scratch}/out") and spark.read.parquet(tables).count() == 2
+
+
+def test_generating_above_the_tables_keeps_them(spark, data_root, scratch):
+    for name in ("gen_runs", "gen_stems"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{scratch}/corpus/{name}.parquet")
+    with pytest.raises(ValueError, match="equals or contains"):
+        synthesis.generate_corpus_job(spark, f"{scratch}/corpus", scratch)
+    assert spark.read.parquet(f"{scratch}/corpus/gen_runs.parquet").count() == 13
+
+
 def test_generated_corpus_files_count_to_their_answer(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     out = os.path.join(scratch, "gen")
