@@ -28,8 +28,8 @@ from ..operators.ranking import (
     secondary_sort,
     top_k_per_group,
 )
+from ..operators.sketches import file_sketches, frequent_words
 from ..operators.tokenize import tokenize, words, words_all_modes
-from ..session import checkpoint_root
 from ..sources.corpus import corpus_lines, document_lines, load_table, read_corpus_lines
 
 
@@ -397,24 +397,9 @@ def read_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
 HEAVY_HITTER_SHARE = 0.001
 
 
-def frequent_words(lines: DataFrame, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """``word, est_cnt`` for raw tokens making up at least ``share`` of all
-    token occurrences.
-
-    The text is tokenised once: the stored counts per word give both the token
-    total and the words above the threshold.  The estimates are exact counts, so they are within
-    any error bound and the report is deterministic.
-    """
-    checkpoint_root(lines.sparkSession)
-    counts = count_words(words(lines, "raw")).checkpoint()
-    total = counts.agg(F.sum("cnt")).first()[0] or 0
-    threshold = F.lit(share) * F.lit(total)
-    return counts.where(F.col("cnt") >= threshold).select("word", F.col("cnt").alias("est_cnt"))
-
-
 def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw tokens with at least 0.1% of all occurrences, with their counts."""
-    return frequent_words(_lines(spark, tables_dir))
+    """``word, est_cnt``: raw tokens with at least 0.1% of all occurrences, from one sketch per file."""
+    return frequent_words(file_sketches(_lines(spark, tables_dir)), HEAVY_HITTER_SHARE)
 
 
 # Length of the per-file top list.
