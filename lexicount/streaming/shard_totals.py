@@ -1,22 +1,18 @@
-"""Keep a per-word totals table up to date as count files arrive.
+"""Keep per-word totals up to date as count files arrive.
 
-Count lines arrive as a stream.  Each micro-batch (``foreachBatch``) is
-applied as one functional step from the previous committed state to a new
-version, so a batch replayed after a failure reproduces the same version and
-nothing is applied twice:
+Count lines arrive as a stream, and one file's lines may arrive in several batches.
+Each batch goes through three steps:
 
 1. ``lines/epoch=N`` stores the batch's visible lines whose ``entry_id`` was
-   never stored before (a re-delivered file adds nothing).
-2. Every file touched by the batch is checked again from all of its stored
-   lines; an accepted file contributes its per-word sums, a file with a
-   malformed line contributes nothing (and loses what it gave before).
-3. ``ledger/v=N`` holds each accepted file's contribution;
-   ``totals/v=N`` is the previous totals with only the affected words
-   recomputed from the ledger -- an upsert keyed by word.
-
-Because a file is checked again whenever new lines of it arrive, the totals are
-right however a file's lines are split across batches, and the final state
-after the whole stream counts each accepted file exactly once.
+   never stored before (a re-delivered file adds nothing). Lines are stored by
+   buckets of their paths, so a batch reads earlier lines of its own files only.
+2. Every file with new lines is checked again from all of its stored lines. An
+   accepted file gives its per-word sums, one with a malformed line gives nothing.
+3. What the files give now, less what they gave before, is added to ``changes``.
+
+The changes are kept per word and ``written_at``, where all that is needed are sums: a word's
+last ``written_at`` is the latest one that still has an accepted file. So a file
+that turns out to be malformed later is taken back without looking at the others.
 """
 
 from __future__ import annotations
@@ -26,62 +22,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.corpus import visible_rows
-from ..sources.count_files import accepted_pairs, classify_lines, rejected_files
-from . import versioned
-from .word_count import FILES_PER_BATCH, job_folder, table_source
+from ..sources.count_files import accepted_pairs, classify_lines
+from .changes import ChangeTable
+from .word_count import FILES_PER_BATCH, job_folder, start_batches, table_source
 
-LEDGER_SCHEMA = "path string, word string, cnt bigint, written_at timestamp"
-TOTALS_SCHEMA = "word string, cnt bigint, n_files bigint, last_written_at timestamp"
 LINE_COLUMNS = ("entry_id", "path", "line_no", "text", "written_at")
+LINES_SCHEMA = "entry_id bigint, path string, line_no bigint, text string, written_at timestamp, epoch bigint, bucket int"
+PATH_BUCKETS = 256
 
 
-def _stored_lines(spark: SparkSession, store: str, upto: int) -> DataFrame | None:
-    """Lines of all finished batches up to ``upto``; a half-written one does not count."""
-    epochs = [e for e in versioned.committed_versions(spark, store, "epoch=") if e <= upto]
-    if not epochs:
-        return None
-    return spark.read.option("basePath", store).parquet(*(f"{store}/epoch={e}" for e in epochs))
+def changes_table(state: str) -> ChangeTable:
+    return ChangeTable(
+        f"{state.rstrip('/')}/changes",
+        "word string, written_at timestamp, cnt bigint, n_files bigint",
+        ["word", "written_at"],
+        {"cnt": F.sum, "n_files": F.sum},
+    )
+
+
+def _given(lines: DataFrame, sign: int) -> DataFrame:
+    """What each accepted file gives: ``word, written_at, cnt, n_files``, times ``sign``."""
+    pairs = accepted_pairs(classify_lines(lines)).groupBy("path", "word").agg(F.sum("cnt").alias("cnt"), F.max("written_at").alias("written_at"))
+    return pairs.select("word", "written_at", (F.col("cnt") * sign).alias("cnt"), F.lit(sign).cast("bigint").alias("n_files"))
 
 
-def apply_batch(batch: DataFrame, epoch: int, state: str) -> None:
+def apply_batch(batch: DataFrame, epoch: int, state: str, changes: ChangeTable | None = None) -> None:
     """Apply one micro-batch of count lines to the state under ``state``."""
     spark = batch.sparkSession
+    changes = changes or changes_table(state)
+    if changes.has(spark, epoch):
+        return
     store = f"{state.rstrip('/')}/lines"
-    ledger_table = f"{state.rstrip('/')}/ledger"
-    totals_table = f"{state.rstrip('/')}/totals"
-
-    rows = visible_rows(batch.select(*LINE_COLUMNS)).dropDuplicates(["entry_id"])
-    earlier = _stored_lines(spark, store, epoch - 1)
-    if earlier is not None:
-        rows = rows.join(earlier.select("entry_id"), "entry_id", "left_anti")
-    rows.write.mode("overwrite").parquet(f"{store}/epoch={epoch}")
-
-    new_rows = spark.read.parquet(f"{store}/epoch={epoch}")
-    touched = new_rows.select("path").distinct()
-    lines = _stored_lines(spark, store, epoch).join(touched, "path", "left_semi").drop("epoch")
-    classified = classify_lines(lines)
-    pairs = accepted_pairs(classified, rejected_files(classified))
-    contribution = pairs.groupBy("path", "word").agg(
-        F.sum("cnt").cast("bigint").alias("cnt"), F.max("written_at").alias("written_at")
-    )
+    bucket = F.pmod(F.xxhash64("path"), F.lit(PATH_BUCKETS)).cast("int")
+    rows = visible_rows(batch.select(*LINE_COLUMNS)).withColumn("bucket", bucket).dropDuplicates(["entry_id"]).persist()
 
-    previous = versioned.latest_version(spark, totals_table, before=epoch)
-    old_ledger = versioned.read_version(spark, ledger_table, previous, LEDGER_SCHEMA)
-    old_totals = versioned.read_version(spark, totals_table, previous, TOTALS_SCHEMA)
+    def stored(before: int, buckets: DataFrame) -> DataFrame:
+        """Lines of earlier batches in the given path buckets; folders of other buckets are not read."""
+        wanted = [r["bucket"] for r in buckets.select("bucket").distinct().collect()]
+        if not before:
+            return spark.createDataFrame([], LINES_SCHEMA)
+        lines = spark.read.schema(LINES_SCHEMA).parquet(store)
+        return lines.where((F.col("epoch") < before) & F.col("bucket").isin(wanted))
 
-    replaced = old_ledger.join(touched, "path", "left_semi")
-    ledger = old_ledger.join(touched, "path", "left_anti").unionByName(contribution.select(*old_ledger.columns))
-    versioned.write_version(ledger, ledger_table, epoch)
-    ledger = versioned.read_version(spark, ledger_table, epoch, LEDGER_SCHEMA)
+    # An empty first batch leaves the folder in place for those after it.
+    new = rows.join(stored(epoch, rows).select("entry_id"), "entry_id", "left_anti")
+    new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{store}/epoch={epoch}")
+    rows.unpersist()
 
-    affected = replaced.select("word").unionByName(contribution.select("word")).distinct()
-    recomputed = ledger.join(affected, "word", "left_semi").groupBy("word").agg(
-        F.sum("cnt").cast("bigint").alias("cnt"),
-        F.count(F.lit(1)).alias("n_files"),
-        F.max("written_at").alias("last_written_at"),
-    )
-    totals = old_totals.join(affected, "word", "left_anti").unionByName(recomputed)
-    versioned.write_version(totals, totals_table, epoch)
+    lines = spark.read.schema(LINES_SCHEMA).parquet(store).where(F.col("epoch") == epoch)
+    touched = lines.select("bucket", "path").distinct()
+    before = stored(epoch, touched).join(touched, ["bucket", "path"], "left_semi")
+    given = _given(before.unionByName(lines), 1)
+    changes.add(given.unionByName(_given(before, -1)) if epoch else given, epoch)
 
 
 def start_shard_totals_stream(
@@ -93,20 +85,23 @@ def start_shard_totals_stream(
     max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start upserting count files from ``source`` into the totals under ``state``."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source).select(*LINE_COLUMNS)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, epoch: apply_batch(df, epoch, state))
-        .option("checkpointLocation", checkpoint)
+    changes = changes_table(state)
+    return start_batches(
+        spark,
+        source,
+        lambda lines: lines.select(*LINE_COLUMNS),
+        lambda batch, epoch: apply_batch(batch, epoch, state, changes),
+        checkpoint,
+        available_now,
+        max_files_per_trigger,
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
 
 
 def current_totals(spark: SparkSession, state: str) -> DataFrame:
-    """The latest committed totals: ``word, cnt, n_files, last_written_at``."""
-    return versioned.read_latest(spark, f"{state.rstrip('/')}/totals", TOTALS_SCHEMA)
+    """The totals after the last finished batch: ``word, cnt, n_files, last_written_at``."""
+    held = F.when(F.col("n_files") > 0, F.col("written_at"))
+    totals = changes_table(state).read(spark).groupBy("word")
+    return totals.agg(F.sum("cnt").alias("cnt"), F.sum("n_files").alias("n_files"), F.max(held).alias("last_written_at")).where("n_files > 0")
 
 
 def upsert_shard_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

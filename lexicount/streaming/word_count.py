@@ -1,40 +1,57 @@
 """Running word counts over corpus lines that arrive as a stream.
 
 Lines are read from a folder (or glob) of Parquet files as they appear.
-Hidden files are skipped, each ``line_id`` counts once however late a copy
+Hidden files are skipped, and each ``line_id`` counts once however late a copy
 arrives (Spark keeps the seen ids in its state store, so copies are dropped
-across batches and restarts), and tokens are counted in a streaming
-aggregation.  Each micro-batch publishes the full current totals as a new
-version of a table.  The checkpoint makes a restarted job resume exactly
+across batches and restarts). Each micro-batch counts its own words and adds
+them to a table of changes. The checkpoint makes a restarted job resume exactly
 where it stopped, without losing or double-counting a line.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.paths import is_hidden_path
-from ..functions.text import strip_leading_bom, tokens_for_mode
+from ..functions.text import strip_leading_bom
+from ..operators.aggregate import corpus_word_counts
 from ..session import state_root
-from . import versioned
-
-TOTALS_SCHEMA = "word string, cnt bigint"
+from .changes import ChangeTable
 
 # A long backlog is read in batches of this many files, so a failure repeats one batch only.
 FILES_PER_BATCH = 1000
 
 
-def line_counts_stream(lines: DataFrame, mode: str = "raw") -> DataFrame:
-    """Streaming ``word, cnt`` over a streaming line table."""
-    visible = lines.where(~is_hidden_path("path")).select("line_id", "line_no", "text")
-    once = visible.dropDuplicates(["line_id"])
-    text = strip_leading_bom("text", F.col("line_no") == 1)
-    toks = once.select(F.explode(tokens_for_mode(text, mode)).alias("word"))
-    return toks.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
+def new_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``line_id, text, *keep`` of visible lines in a stream, each line once."""
+    once = lines.where(~is_hidden_path("path")).select("line_id", "line_no", "text", *keep).dropDuplicates(["line_id"])
+    return once.select("line_id", strip_leading_bom("text", F.col("line_no") == 1).alias("text"), *keep)
+
+
+def start_batches(
+    spark: SparkSession,
+    source: str,
+    transform: Callable[[DataFrame], DataFrame],
+    apply: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool,
+    max_files_per_trigger: int,
+) -> StreamingQuery:
+    """Start reading the Parquet files at ``source`` as a stream and giving its batches to ``apply``."""
+    schema = spark.read.parquet(source).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    writer = transform(reader.parquet(source)).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def totals_table(table: str) -> ChangeTable:
+    return ChangeTable(table, "word string, cnt bigint", ["word"], {"cnt": F.sum})
 
 
 def start_word_count_stream(
@@ -47,27 +64,18 @@ def start_word_count_stream(
     max_files_per_trigger: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Start counting ``mode`` tokens of the line files at ``source``,
-    publishing versions of ``table`` and checkpointing to ``checkpoint``."""
-    schema = spark.read.parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = line_counts_stream(reader.parquet(source), mode)
+    adding each batch's counts to ``table`` and checkpointing to ``checkpoint``."""
+    totals = totals_table(table)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        versioned.write_version(batch, table, epoch)
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .queryName(f"word_count_{mode}_{_digest(source)}")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+        totals.add(corpus_word_counts(batch, mode), epoch)
+
+    return start_batches(spark, source, new_lines, publish, checkpoint, available_now, max_files_per_trigger)
 
 
 def current_totals(spark: SparkSession, table: str) -> DataFrame:
     """The latest published totals."""
-    return versioned.read_latest(spark, table, TOTALS_SCHEMA)
+    return totals_table(table).read(spark)
 
 
 def _digest(text: str) -> str:

@@ -12,6 +12,7 @@ from lexicount.plans import count_jobs as cj
 from lexicount.plans import count_merge as cm
 from lexicount.plans import synthesis as sy
 from lexicount.sources import count_files as cf
+from lexicount.streaming import hourly
 from lexicount.streaming import shard_totals as st
 from lexicount.streaming import word_count as wc
 
@@ -48,6 +49,7 @@ CASES = [
     (cc.documents_space_word_count, cc.DOCUMENTS_SPACE_WORD_COUNT_SQL),
     (cc.file_word_counts, cc.FILE_WORD_COUNTS_SQL),
     (wc.streaming_word_count, cc.WORD_TOTALS_SQL),
+    (hourly.hourly_word_count, hourly.HOURLY_WORD_COUNT_SQL),
     (wc.streaming_normalized_word_count, cc.NORMALIZED_WORD_TOTALS_SQL),
     (st.upsert_shard_totals, cm.SHARD_TOTALS_SQL),
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from lexicount.plans import corpus_counts, count_merge
 from lexicount.sources.corpus import load_table
 from lexicount.sources.count_files import accepted_pairs, parse_count_lines
-from lexicount.streaming import shard_totals, word_count
+from lexicount.streaming import hourly, shard_totals, word_count
+from lexicount.streaming.changes import ChangeTable
 
 
 def _split(df, folder, parts):
@@ -107,3 +109,58 @@ def test_a_half_written_first_batch_is_replayed(spark, sf001, scratch):
         shard_totals.apply_batch(rows, 0, f"{scratch}/state")
     expected = count_merge.merge_shard_counts(spark, sf001)
     assert _same(shard_totals.current_totals(spark, f"{scratch}/state").select("word", "cnt", "n_files"), expected)
+
+
+def test_changes_are_merged_in_few_runs_and_added_once(spark, scratch):
+    table = ChangeTable(f"{scratch}/t", "k string, n bigint", ["k"], {"n": F.sum})
+    for batch in range(12):
+        rows = spark.createDataFrame([("all", 1), (f"k{batch}", batch - 5), ("gone", (-1) ** batch)], "k string, n bigint")
+        table.add(rows, batch)
+        table.add(rows, batch)
+        found = {r.k: r.n for r in table.read(spark).collect()}
+        expected = {f"k{b}": b - 5 for b in range(batch + 1) if b != 5} | {"all": batch + 1} | ({} if batch % 2 else {"gone": 1})
+        assert found == expected
+    # Batches 0 to 7 and 8 to 11; what the last batch merged is left for readers.
+    folders = sorted(os.listdir(f"{scratch}/t"))
+    assert {"batches-000000000000-000000000007", "batches-000000000008-000000000011"} <= set(folders) and len(folders) <= 6
+
+
+def test_a_file_found_malformed_later_is_taken_back(spark, scratch):
+    def batch(*rows):
+        schema = "entry_id bigint, path string, line_no bigint, text string, written_at timestamp"
+        return spark.createDataFrame([(i, f"/c/{path}", i, text, dt.datetime(2026, 3, day)) for i, path, text, day in rows], schema)
+
+    def totals():
+        return {r.word: (r.cnt, r.n_files, r.last_written_at.day) for r in shard_totals.current_totals(spark, scratch).collect()}
+
+    shard_totals.apply_batch(batch((1, "a", "x\t2", 1), (2, "b", "x\t3 y\t0", 5)), 0, scratch)
+    assert totals() == {"x": (5, 2, 5), "y": (0, 1, 5)}
+    shard_totals.apply_batch(batch((1, "a", "x\t2", 1), (3, "a", "z\t1 x\t1", 1)), 1, scratch)
+    assert totals() == {"x": (6, 2, 5), "y": (0, 1, 5), "z": (1, 1, 1)}
+    # Made-up broken line.
+    shard_totals.apply_batch(batch((4, "b", "broken", 5)), 2, scratch)
+    shard_totals.apply_batch(batch(), 3, scratch)
+    assert totals() == {"x": (3, 1, 1), "z": (1, 1, 1)}
+
+
+def test_hours_are_published_when_they_close_and_corrected(spark, scratch):
+    def deliver(name, *lines):
+        rows = [(i, "/corpus/t.txt", i, text, dt.datetime(2026, 3, 1, hour, minute)) for i, text, hour, minute in lines]
+        schema = "line_id bigint, path string, line_no bigint, text string, arrived_at timestamp"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/src/slice={name}")
+        counts = hourly.HourlyCounts(f"{scratch}/state")  # as after a restart
+        hourly.start_hourly_stream(spark, f"{scratch}/src/*", counts, f"{scratch}/ck").awaitTermination()
+        return counts, {(r.hour.hour, r.word): r.cnt for r in counts.published(spark).collect()}
+
+    assert deliver(1, (2, "a a b", 8, 10), (3, "a", 9, 50))[1] == {}
+    assert deliver(2, (4, "c", 10, 0))[1] == {(8, "a"): 2, (8, "b"): 1}
+    counts, found = deliver(3, (5, "a", 8, 59), (6, "c", 9, 5), (2, "a a b", 8, 10))
+    assert found == {(8, "a"): 3, (8, "b"): 1}
+    assert [r.line_id for r in counts.late.read(spark).collect()] == [5]
+    assert counts.counts.read(spark).agg(F.sum("cnt")).first()[0] == 7
+
+
+def test_hourly_counts_add_up_to_all_counts(spark, sf001):
+    found = hourly.hourly_word_count(spark, sf001)
+    assert found.groupBy("hour", "word").count().where("count > 1").isEmpty()
+    assert _same(found.groupBy("word").agg(F.sum("cnt").alias("cnt")), corpus_counts.word_count(spark, sf001).select("word", "cnt"))
