@@ -11,7 +11,6 @@ Null texts and texts without a letter are ``und``, score 0, rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +28,11 @@ BITS = 12
 REJECTED_SHARE = 0.001  # of the training texts lie beyond a language's limit
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]").search
+
+def has_letter(text: str | None) -> bool:
+    """Whether any character is a letter of some script; signs for numbers such as ½ are none."""
+    return text is not None and any(map(str.isalpha, text))
+
 
 
 @dataclass
@@ -114,7 +117,7 @@ def identify(docs: DataFrame, model: Centroids, id_col: str = "doc_id", text_col
     def run(batches):
         for part in slices(batches):
             texts = part.column(1).to_pylist()
-            known = np.array([bool(model.languages) and t is not None and _LETTER(t) is not None for t in texts], bool)
+            known = np.array([bool(model.languages) and has_letter(t) for t in texts], bool)
             names, scores, far = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.ones(len(texts), bool)
             if known.any():
                 near = _vectors([t for t, k in zip(texts, known) if k], model.weights) @ model.vectors.T

@@ -90,6 +90,32 @@ def test_neighbours_with_ties_and_unusable_vectors(spark):
     assert neighbours.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_small_tables_give_every_neighbour(spark):
+    rng = np.random.default_rng(3)
+    for n in (1, 2, 3, 5, 8, 20):
+        vectors = spark.createDataFrame([(i, rng.normal(size=6).tolist()) for i in range(n)], "vec_id long, embedding array<float>")
+        found = neighbours.nearest(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+        assert [r.rank for r in found] == list(range(1, min(n - 1, 5) + 1))
+
+
+def test_neighbours_reach_the_recall_of_brute_force(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", "embedding").where("size(embedding) = 64").collect()
+    ids, x = np.array([r.vec_id for r in rows]), np.array([r.embedding for r in rows], np.float64)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    found = {(r.query_id, r.vec_id): r.score for r in neighbours.embedding_neighbours(spark, f"{data_root}/sf0.1").collect()}
+    assert len(rows) > neighbours.COMPARED_WHOLE  # so that segments are skipped
+    asked = np.flatnonzero(ids % 50 == 0)
+    scores = x[asked] @ x.T
+    scores[np.arange(len(asked)), asked] = -2
+    best = {(ids[q], ids[v]): scores[i, v] for i, q in enumerate(asked) for v in np.argsort(-scores[i])[:5]}
+    assert len(found) == len(best) and len(best.keys() & found.keys()) >= 0.9 * len(best)
+    assert all(abs(found[pair] - best[pair]) < 1e-12 for pair in best.keys() & found.keys())
+
+
+def test_language_needs_a_letter():
+    assert [language.has_letter(t) for t in ("½", "12 ²", "Ⅷ ①", "_?", "", None, "ñ", "日", "ª")] == [False] * 6 + [True] * 3
+
+
 def test_page_text_layout():
     page = "<title>no</title><h1>A &amp; b</h1><p>one<p>two<ul><li>x<li>y</ul><table><tr><td>aa<td>1<tr><td>b<td>2</table><p hidden>no"
     assert html_text.render(html_text.parse(page)) == "A & b\n\none\n\ntwo\n\n- x\n- y\n\naa  1\nb   2"
