@@ -134,13 +134,14 @@ def length_class(n: int) -> int:
 
 
 def random_candidates(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Runs with letters and digits that pass the tests of order and lie outside the known spans."""
-    found = []
+    """Runs with a letter that pass the tests of order and lie outside the known spans, which are in order."""
+    found, at, reach = [], 0, 0
     for m in _CANDIDATE.finditer(text):
         run = m[0]
-        if run.isalpha() or not any(map(str.isdigit, run)) or not any(map(str.isalpha, run)):
-            continue
-        if any(start < m.end() and m.start() < end for start, _, end in known):
+        while at < len(known) and known[at][0] < m.end():
+            reach = max(reach, known[at][2])
+            at += 1
+        if reach > m.start() or not any(map(str.isalpha, run)):
             continue
         score = randomness_score(run)
         if score is not None:

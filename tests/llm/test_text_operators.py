@@ -2,7 +2,9 @@
 
 import os
 import random
+import re
 import string
+import time
 
 import numpy as np
 
@@ -44,6 +46,41 @@ def test_one_random_key_among_many_slugs(spark):
     assert {r.text for r in secrets.redact(docs).where("doc_id < 0").collect()} == {"see [secret] here"}
 
 
+def test_a_key_of_letters_alone_is_found(spark):
+    # Keys made up for this test.
+    rng = random.Random(9)
+    words = "Donaudampfschifffahrtsgesellschaft internationalization pneumonoultramicroscopicsilicovolcanoconiosis getUserAccountSettings".split()
+    docs = [(i, " ".join(rng.choices(words, k=3))) for i in range(3000)]
+    key = "".join(rng.choices(string.ascii_letters, k=40))
+    found = secrets.find_secrets(frame(spark, [*docs, (-1, f"see {key} here")])).where("n_random > 0").collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in found} == {-1: [(4, 3, 44)]}
+
+
+def test_known_secrets_match_plain_expressions(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
+    assign = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    expected = {}
+    for doc_id, text in docs:
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text or "") if len(m[1]) >= 8]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32]
+        expected[doc_id] = sorted(spans)
+    found = secrets.find_secrets(spark.read.parquet(f"{sf001}/documents.parquet")).collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans if s.kind < 3] for r in found} == expected and any(expected.values())
+
+
+def test_long_lists_of_hashes_take_linear_time():
+    lines = [f"{i:064x}  file-{i:020}.bin\n" for i in range(40_000)]
+    times = []
+    for n in (4_000, 40_000):
+        text = "".join(lines[:n])
+        start = time.process_time()
+        known = secrets.known_spans(text)
+        secrets.random_candidates(text, known)
+        times.append(time.process_time() - start)
+    assert len(known) == 40_000 and times[1] < 25 * times[0]
+
+
 def test_quality_and_language_on_held_out_rows(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     scored = [r for r in quality.document_quality(spark, sf001).where("held_out").collect() if r.doc_id in labels]
