@@ -7,16 +7,17 @@ table columns:
 * paragraphs, headings, lists and tables stand apart by an empty line, other
   blocks by a line end; white space is one space, but ``pre`` is kept as it is
   between its first and last line;
-* list items start with ``- `` or their number, indented by depth;
+* list items start with ``- `` or their number, indented by depth, and their first block stands beside it;
 * cells of a table row stand side by side, line by line, and begin where their
-  column does. Beside other cells, text is wrapped at 40 characters. Long words,
+  column does, also next to cells that span rows or columns. Beside other cells, text is wrapped at 40 characters. Long words,
   ``pre`` and inner tables stay whole; where such a line is wider, the cells to
   its right go on below it. A row with one cell is written as it is, and the
   last cell of a row is not wrapped. Columns that begin beyond 1000 characters go on
   below the others, and so do the cells of tables more than 20 deep.
 
 Scripts, styles, comments, the head, templates and elements hidden by the
-``hidden`` attribute or an inline style are not visible. A null or empty page
+``hidden`` attribute or an inline style are not visible, but parts of an element without
+visibility that are made visible again are. A null or empty page
 has empty text. Broken markup never fails: what is no tag is text, but a comment
 or tag in which the page ends is not.
 """
@@ -24,6 +25,7 @@ or tag in which the page ends is not.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Set
 from html import unescape
@@ -41,9 +43,10 @@ DEEPEST_TABLE = 20
 _MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([A-Za-z][^\s/>]*+))")
 _ATTRIBUTE = re.compile(r"""[\s/]*+([^\s/>][^\s/>=]*+)\s*+(?:=\s*+(?:(["'])|([^\s>]*+)))?+""")
 _TAG_END = re.compile(r"[\s/]*+>")
-_USED_ATTRIBUTES = frozenset(("hidden", "style", "start"))
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
-_START = re.compile(r"\s*(-?\d{1,9})")
+_USED_ATTRIBUTES = frozenset(("hidden", "style", "start", "value", "colspan", "rowspan"))
+_COMMENT_END = re.compile(r"-->|(?<!<!)--!>")
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
+_MOST_COLUMNS, _MOST_ROWS = 1000, 65534  # that a cell may span
 _WRAPPED = re.compile(rf"(?:^ +)?(?:[^ ](?:.{{0,{WIDEST_COLUMN - 2}}}[^ ])?(?= |$)|[^ ]+)")
 _SPACES = re.compile(r"[ \t\r\n\f]+")
 
@@ -52,10 +55,13 @@ _RAW = frozenset("script style textarea title xmp iframe noembed noframes".split
 _HIDDEN = frozenset("head script style title template noscript iframe noembed noframes object audio video datalist meta link".split())
 _APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 _BLOCK = _APART | frozenset(
-    "html body div section article aside header footer nav main address form fieldset li dt dd tr figcaption details summary caption center legend".split()
+    "html body div section article aside header footer nav main address form fieldset li dt dd tr figcaption details summary caption center legend option optgroup".split()
 )
 _CELLS = frozenset(("td", "th"))
 _SECTIONS = frozenset(("thead", "tbody", "tfoot"))
+# Blocks that begin below the mark of a list item.
+_BELOW_MARK = frozenset(("ul", "ol", "li", "table", "pre"))
+_FOREIGN = ("svg", "math")  # in which a tag can end itself
 # What a start tag ends, and the elements that this does not reach beyond.
 _IMPLIED = (
     {tag: (frozenset("p"), frozenset("button table td th caption object".split())) for tag in _BLOCK - {"html", "body", "tr", "caption"}}
@@ -64,7 +70,8 @@ _IMPLIED = (
     | dict.fromkeys(_CELLS, (_CELLS, frozenset(("table", "tr"))))
     | {"tr": (_CELLS | {"tr", "caption"}, frozenset(("table",)))}
     | dict.fromkeys(_SECTIONS, (_CELLS | _SECTIONS | {"tr", "caption"}, frozenset(("table",))))
-    | {"option": (frozenset(("option",)), frozenset(("select",))), "body": (frozenset(("head",)), frozenset())}
+    | {"option": (frozenset(("option",)), frozenset(("select",))), "optgroup": (frozenset(("option", "optgroup")), frozenset(("select",)))}
+    | {"body": (frozenset(("head",)), frozenset())}
 )
 
 # Elements that an end tag does not reach beyond; for all others, table cells.
@@ -77,8 +84,21 @@ class Element:
     def __init__(self, tag: str, attributes: dict[str, str] | None = None):
         self.tag, self.attributes, self.children = tag, attributes or {}, []
 
+    def style(self, name: str) -> str:
+        """The value of a property in the inline style; the last one counts."""
+        found = ""
+        for declaration in self.attributes.get("style", "").lower().split(";"):
+            own, _, value = declaration.partition(":")
+            if own.strip() == name:
+                found = value.replace("!important", "").strip()
+        return found
+
     def hidden(self) -> bool:
-        return self.tag in _HIDDEN or "hidden" in self.attributes or _HIDDEN_STYLE.search(self.attributes.get("style", "")) is not None
+        return self.tag in _HIDDEN or "hidden" in self.attributes or self.style("display") == "none"
+
+    def number(self, name: str, default: int) -> int:
+        found = _NUMBER.match(self.attributes.get(name, ""))
+        return int(found[1]) if found else default
 
 
 def read_tag(html: str, at: int, open_quotes: set[int]) -> tuple[int, dict[str, str]]:
@@ -139,8 +159,8 @@ def parse(html: str) -> Element:
         comment, closing, name = m.groups()
         attributes = {}
         if comment:
-            stop = html.find("-->", m.start() + 2)
-            stop += 3 * (stop >= 0)
+            close = _COMMENT_END.search(html, m.start() + 2)
+            stop = close.end() if close else -1
         elif name:
             stop, attributes = read_tag(html, m.end(), open_quotes)
         else:
@@ -160,6 +180,8 @@ def parse(html: str) -> Element:
             end(*_IMPLIED[tag])
         element = Element(tag, attributes)
         stack[-1].children.append(element)
+        if html[stop - 2] == "/" and any(map(open_tags.__contains__, _FOREIGN)):
+            continue
         if tag in _RAW:
             close = re.compile(f"</{tag}", re.IGNORECASE).search(html, at)
             stop = close.start() if close else len(html)
@@ -184,7 +206,8 @@ class Lines:
     def __init__(self):
         self.parts: list[str] = []
         self.line, self.whole = 0, set()
-        self.breaks, self.kept, self.space, self.indent = 0, 0, False, ""
+        self.breaks, self.kept, self.space = 0, 0, False
+        self.marked = False  # whether the last thing written is the mark of a list item
 
     def block(self, lines: int) -> None:
         self.breaks, self.space = max(self.breaks, lines), False
@@ -200,7 +223,7 @@ class Lines:
             self.whole.update(range(first, self.line + 1))
         self.parts.append("\n" * self.line_ends() or " " * (self.space and bool(self.parts)))
         self.parts.append(text)
-        self.breaks, self.kept, self.space = 0, 0, False
+        self.breaks, self.kept, self.space, self.marked = 0, 0, False, False
 
     def exact(self, text: str) -> None:
         """Preformatted text; its last line ends wait for what follows."""
@@ -229,28 +252,58 @@ class Lines:
         return lines
 
 
-def aligned(rows: list[list[Lines]]) -> str:
+def placed(rows: list[list[tuple[Lines, int, int]]]) -> list[list[tuple[int, int, Lines]]]:
+    """Column, columns spanned and content of each filled cell; cells give way to those that reach down from above."""
+    taken: dict[int, int] = {}  # columns, and how many more rows they are taken for
+    table = []
+    for cells in rows:
+        row, column, below = [], 0, {c: n - 1 for c, n in taken.items() if n > 1}
+        for cell, columns, down in cells:
+            while column in taken:
+                column += 1
+            if cell.parts:
+                row.append((column, columns, cell))
+            if down > 1:
+                below |= dict.fromkeys(range(column, column + columns), down - 1)
+            column += columns
+        taken = below
+        table.append(row)
+    return table
+
+
+def aligned(rows: list[list[tuple[Lines, int, int]]]) -> str:
     """Rows of cells as lines, each column at its own place in all rows."""
     table = []
-    for row in rows:
-        while row and not row[-1].parts:
-            row.pop()
-        if len(row) > 1:
-            table.append([[line.expandtabs() for line in cell.wrapped()] for cell in row[:-1]] + [row[-1].text().expandtabs().split("\n")])
+    for row in placed(rows):
+        if len(row) > 1 or (row and row[0][0]):
+            first = [(column, columns, [line.expandtabs() for line in cell.wrapped()]) for column, columns, cell in row[:-1]]
+            table.append([*first, (*row[-1][:2], row[-1][2].text().expandtabs().split("\n"))])
         elif row:
-            table.append([row[0].text().split("\n")])
-    widths = [0] * max(map(len, table), default=0)
+            table.append([(0, 1, row[0][2].text().split("\n"))])
+    widths: dict[int, int] = {}
     for row in table:
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], min(max(map(len, cell)), WIDEST_COLUMN))
-    places = [0]
-    for width in widths:
-        place = places[-1] + width + 2 * (width > 0)
-        places.append(place if place <= WIDEST_TABLE else 0)
+        for column, columns, cell in row[:-1]:
+            if columns == 1:
+                widths[column] = max(widths.get(column, 0), min(max(map(len, cell)), WIDEST_COLUMN))
+    used = sorted({column for row in table for column, _, _ in row} | widths.keys())
+    # A cell over several columns widens the last of them if it needs more room.
+    for row in table:
+        for column, columns, cell in row[:-1]:
+            if columns > 1:
+                inside = used[bisect_left(used, column) : bisect_left(used, column + columns)]
+                room = sum(widths.get(c, 0) + 2 * (widths.get(c, 0) > 0) for c in inside) - 2
+                missing = min(max(map(len, cell)), WIDEST_COLUMN) - max(room, 0)
+                if missing > 0:
+                    widths[inside[-1]] = widths.get(inside[-1], 0) + missing
+    places, place = {}, 0
+    for column in used:
+        places[column] = place if place <= WIDEST_TABLE else 0
+        place = places[column] + widths.get(column, 0) + 2 * (widths.get(column, 0) > 0)
     lines = []
     for row in table:
         top = len(lines)
-        for cell, place in zip(row, places):
+        for column, _, cell in row:
+            place = places[column]
             if not place:
                 top = len(lines)
             at = top
@@ -269,11 +322,13 @@ def render(root: Element) -> str:
     """Lay out a tree. Works with its own stack, so that depth is no limit."""
     out, tables, lists = Lines(), [], []
     pre = 0
-    stack: list[tuple[Element, Iterator]] = [(root, iter(root.children))]
+    stack: list[tuple[Element, Iterator, bool]] = [(root, iter(root.children), True)]
     while stack:
-        element, children = stack[-1]
+        element, children, visible = stack[-1]
         child = next(children, None)
         if isinstance(child, str):
+            if not visible:
+                continue
             if pre:
                 out.exact(child)
             else:
@@ -288,7 +343,8 @@ def render(root: Element) -> str:
             if tag == "br":
                 out.breaks, out.space = min(out.breaks + 1, 2), False
                 continue
-            if tag in _BLOCK:
+            visible = {"hidden": False, "collapse": False, "visible": True}.get(child.style("visibility"), visible)
+            if tag in _BLOCK and not (out.marked and tag not in _BELOW_MARK):
                 out.block(1 + (tag in _APART and not (lists and tag in ("ul", "ol"))))
             if tag == "table":
                 tables.append((out, [], len(lists)))
@@ -299,14 +355,15 @@ def render(root: Element) -> str:
                 tables[-1][1] or tables[-1][1].append([])
                 out = Lines()
             elif tag in ("ul", "ol"):
-                start = _START.match(child.attributes.get("start", ""))
-                lists.append([tag, int(start[1]) if start else 1])
-            elif tag == "li":
+                lists.append([tag, child.number("start", 1)])
+            elif tag == "li" and visible:
                 kind = lists[-1] if lists else ["ul", 1]
+                kind[1] = child.number("value", kind[1])
                 out.write("  " * (len(lists) - 1) + ("- " if kind[0] == "ul" else f"{kind[1]}. "))
+                out.marked = True
                 kind[1] += 1
             pre += tag == "pre"
-            stack.append((child, iter(child.children)))
+            stack.append((child, iter(child.children), visible))
         else:
             stack.pop()
             tag = element.tag
@@ -314,20 +371,21 @@ def render(root: Element) -> str:
                 pre -= 1
                 out.kept = 0
             if tag in _CELLS and tables:
-                tables[-1][1][-1].append(out)
+                columns, down = element.number("colspan", 1), element.number("rowspan", 1)
+                tables[-1][1][-1].append((out, min(max(columns, 1), _MOST_COLUMNS), min(max(down, 1), _MOST_ROWS)))
                 out = Lines()
             elif tag == "table":
                 around, rows, depth = tables.pop()
                 loose, out = out.text(), around  # text between the cells comes first
                 del lists[depth:]
                 shallow = len(tables) < DEEPEST_TABLE
-                for text in (loose, aligned(rows) if shallow else "\n".join(cell.text() for row in rows for cell in row if cell.parts)):
+                for text in (loose, aligned(rows) if shallow else "\n".join(cell.text() for row in rows for cell, _, _ in row if cell.parts)):
                     if text:
                         out.write(text, whole=True)
                         out.block(1)
             elif tag in ("ul", "ol") and lists:
                 lists.pop()
-            if tag in _BLOCK:
+            if tag in _BLOCK and not (out.marked and tag not in _BELOW_MARK):
                 out.block(1 + (tag in _APART and not (lists and tag in ("ul", "ol"))))
     return out.text()
 

@@ -183,6 +183,28 @@ def test_table_cells_keep_their_lines():
     assert deep.split() == ["a"] * 3000 and len(deep) < 3000 * 3 * 21
 
 
+def test_styles_hide_by_whole_property_names():
+    assert page_text('<div style="backface-visibility: hidden">a</div><p style="COLOR:red;Display : none !important">no</p>') == "a"
+    assert page_text('<div style="visibility:hidden">no<b style="visibility:visible">yes</b><ul><li>no</ul></div>') == "yes"
+
+
+def test_first_block_of_an_item_stands_beside_its_mark():
+    assert page_text("<ul><li><p>a</p><p>b</p></li><li><div><p>c</p></div><li></li><li>d</ul>") == "- a\n\nb\n\n- c\n\n- \n- d"
+    assert page_text("<ol><li value=7>a<li>b<li><ul><li>c</ul></ol>") == "7. a\n8. b\n9. \n  - c"
+
+
+def test_markup_that_ends_itself():
+    assert page_text("a<svg><title/><style/><path d='m0'/></svg>b<math><mi>x</mi></math>") == "abx"
+    assert page_text("a<!-- no --!>b<!--!> no -->c<!---->d") == "abcd"
+    assert page_text("<select><optgroup><option>one<option>two</select>") == "one\ntwo"
+
+
+def test_cells_that_span_keep_columns_aligned():
+    page = "<table><tr><th rowspan=2>a<th colspan=2>wide head<th>z<tr><td>1<td>2<td>3<tr><td>bbb<td>11<td>22<td>33</table>"
+    assert page_text(page) == "a    wide head  z\n     1   2      3\nbbb  11  22     33"
+    assert len(page_text("<table><tr>" + "<td colspan=999999999 rowspan=9>a" * 50 + "</table>")) < 10_000
+
+
 def test_attributes_of_any_length():
     state = "{a>b}" * 40_000
     for quote in "'\"":
