@@ -10,6 +10,7 @@ from compare import assert_same, duck_over_tables
 from lexicount.plans import corpus_counts as cc
 from lexicount.plans import count_jobs as cj
 from lexicount.plans import count_merge as cm
+from lexicount.plans import phrase_search
 from lexicount.plans import synthesis as sy
 from lexicount.sources import count_files as cf
 from lexicount.streaming import hourly
@@ -49,6 +50,7 @@ CASES = [
     (cc.documents_space_word_count, cc.DOCUMENTS_SPACE_WORD_COUNT_SQL),
     (cc.file_word_counts, cc.FILE_WORD_COUNTS_SQL),
     (wc.streaming_word_count, cc.WORD_TOTALS_SQL),
+    (phrase_search.phrase_search, phrase_search.PHRASE_SEARCH_SQL),
     (hourly.hourly_word_count, hourly.HOURLY_WORD_COUNT_SQL),
     (wc.streaming_normalized_word_count, cc.NORMALIZED_WORD_TOTALS_SQL),
     (st.upsert_shard_totals, cm.SHARD_TOTALS_SQL),
