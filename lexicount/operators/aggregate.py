@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import MODES, normalize_token
+from ..functions.text import MODES, normalize_token, tokens_for_mode
 from .tokenize import words, words_all_modes
 
 
@@ -54,9 +54,15 @@ def counts_all_modes(lines: DataFrame, modes: Sequence[str] = MODES, keep: Seque
     vocabulary only, and a second, small aggregation folds them."""
     source = {m: "raw" if m == "normalized" else m for m in modes}
     split_modes = sorted(set(source.values()))
-    per_token = words_all_modes(lines, split_modes, keep=keep).groupBy(*keep, "word").agg(
-        *[F.count_if(F.col("mode") == m).alias(m) for m in split_modes]
-    )
+    if len(split_modes) > 1:
+        # Most lines have no character that only one delimiter set splits at, and are split once for both.
+        one, other = (F.struct(F.lit(m).alias("mode"), tokens_for_mode("text", m).alias("tokens")) for m in split_modes)
+        both = F.struct(F.lit("both").alias("mode"), tokens_for_mode("text", "raw").alias("tokens"))
+        split = F.when(F.col("text").rlike(r"[\t\f]"), F.array(one, other)).otherwise(F.array(both))
+        tokens = lines.select(*keep, F.inline(split)).select(*keep, "mode", F.explode("tokens").alias("word"))
+    else:
+        tokens = words_all_modes(lines, split_modes, keep=keep)
+    per_token = tokens.groupBy(*keep, "word").agg(*[F.count_if(F.col("mode").isin(m, "both")).alias(m) for m in split_modes])
     rows = [
         F.struct(
             F.lit(mode).alias("mode"),

@@ -39,6 +39,7 @@ def with_positions(
     group_cols: Sequence[str] = (),
     pos_col: str = "pos",
     num_partitions: int | None = None,
+    uniform: str | None = None,
 ) -> DataFrame:
     """Add ``pos_col``: the 1-based place of each row in ``order`` within its
     group (or overall when ``group_cols`` is empty), without gaps.
@@ -46,6 +47,10 @@ def with_positions(
     ``group_cols`` followed by ``order`` must be unique per row; the result is
     then deterministic however the input is partitioned.
 
+    If the order begins with ascending values of a column of evenly spread 64-bit hashes,
+    name it as ``uniform``: its ranges are known then, and need no sampling,
+    which would compute the rows twice.
+
     The rows are range-partitioned on the key, sorted and numbered within
     each partition, and checkpointed (written once to the shared checkpoint
     folder).  Partition sizes and the local numbers are then read from the
@@ -56,9 +61,14 @@ def with_positions(
     checkpoint_root(df.sparkSession)
     n = num_partitions or _shuffle_partitions(df)
     keys = [F.col(g) for g in group_cols] + list(order)
+    if uniform:
+        # The upper 31 bits, from 0, scaled to the number of partitions.
+        part = F.shiftright((F.shiftright(uniform, 33) + (1 << 30)) * n, 31).cast("int")
+        dealt = df.repartitionById(n, part)
+    else:
+        dealt = df.repartitionByRange(n, *keys)
     tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
+        dealt.sortWithinPartitions(*keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_RID, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("bigint"), 33))
         .checkpoint(eager=True)

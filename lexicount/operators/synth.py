@@ -225,7 +225,9 @@ def scaled_counts(runs: DataFrame, stems: DataFrame) -> tuple[DataFrame, DataFra
     """``(words, outcomes)``: final counts ``run_id, word, cnt0, rounds, cnt,
     seed_eff, line_width`` of every run that does not fail, and the per-run
     outcome table."""
-    counted = assign_frequencies(runs, stems)
+    # Stored, since the histogram, the corpus and the answer all come from it.
+    checkpoint_root(runs.sparkSession)
+    counted = assign_frequencies(runs, stems).checkpoint()
     hist = initial_histogram(counted)
     outcomes = run_outcomes(hist, runs.select(*RUN_COLUMNS)).checkpoint()
     # (run, initial count) -> final count for every run that does not fail, so
@@ -266,7 +268,7 @@ def shuffle_tokens(words: DataFrame) -> DataFrame:
     occ = expand_tokens(words, keep=("seed_eff",))
     keyed = occ.select("run_id", "word", "occ", F.xxhash64("seed_eff", "word", "occ").alias("__h"))
     ranked = with_positions(
-        keyed, [F.col("__h").asc(), F.col("word").asc(), F.col("occ").asc()], group_cols=["run_id"], pos_col="__p"
+        keyed, [F.col("__h").asc(), F.col("word").asc(), F.col("occ").asc()], group_cols=["run_id"], pos_col="__p", uniform="__h"
     )
     return ranked.select("run_id", (F.col("__p") - 1).alias("i"), "word")
 
@@ -297,26 +299,42 @@ def n_lines(n_tokens: Column, width: Column) -> Column:
     return F.when(n_tokens >= 1, F.lit(1) + _idiv(n_tokens - 1 + width - 1, width)).otherwise(0).cast("bigint")
 
 
+def orders_differ(words: DataFrame) -> DataFrame:
+    """``run_id`` of runs whose words rank differently by UTF-16 code unit and by code point.
+
+    The two orders can only differ where a character above U+FFFF meets one from
+    U+E000 to U+FFFF, so only runs with both kinds are ranked.
+    """
+    kinds = words.groupBy("run_id").agg(
+        F.max(F.col("word").rlike(r"[\x{10000}-\x{10FFFF}]")).alias("above"), F.max(F.col("word").rlike(r"[\x{E000}-\x{FFFF}]")).alias("upper")
+    )
+    side, n = bounded_broadcast(kinds.where("above AND upper").select("run_id"))  # one row per run
+    if not n:
+        return side
+    ranked = words.join(side, "run_id", "left_semi").withColumn("__key", word_order_key("word", "utf16"))
+    for pos, key in (("__utf8", "word"), ("__utf16", "__key")):
+        ranked = with_positions(ranked, [F.col("cnt").desc(), F.col(key).asc()], group_cols=["run_id"], pos_col=pos)
+    return ranked.where("__utf8 <> __utf16").select("run_id").distinct()
+
+
 def check_corpus(lines: DataFrame, answer: DataFrame, modes: tuple[str, ...] = MODES) -> DataFrame:
     """Count each run's corpus lines with every tokeniser and compare with the
-    answer key: ``run_id, mode, n_words, n_tokens, matches``."""
-    counts = counts_all_modes(lines, modes, keep=["run_id"])
-    key = F.when(F.col("mode") == "normalized", F.encode("word", "UTF-8"))
-    for m in modes:
-        if tie_break_for_mode(m) == "utf16":
-            key = key.when(F.col("mode") == m, word_order_key("word", "utf16"))
-    ranked = with_positions(counts, [F.col("cnt").desc(), key.asc()], group_cols=["run_id", "mode"])
-    expected = answer.select(
-        "run_id", F.explode(F.array(*[F.lit(m) for m in modes])).alias("mode"), "word",
-        F.col("cnt").alias("a_cnt"), F.col("pos").alias("a_pos"),
-    )
-    both = ranked.join(expected, ["run_id", "mode", "word"], "full_outer")
-    same = F.col("cnt").isNotNull() & F.col("a_cnt").isNotNull() & (F.col("cnt") == F.col("a_cnt")) & (
-        F.col("pos") == F.col("a_pos")
-    )
-    per = both.groupBy("run_id", "mode").agg(
-        F.count("cnt").alias("n_words"),
-        F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("n_tokens"),
-        F.min(F.when(same, 1).otherwise(0)).alias("__all_same"),
+    answer: ``run_id, mode, n_words, n_tokens, matches``.
+
+    ``answer`` has ``run_id, word, cnt``, ranked by count and code point. The ranked
+    counts are equal to it if all counts are, and if the tokeniser's order of
+    words ranks them alike.
+    """
+    counted = counts_all_modes(lines, modes, keep=["run_id"]).select("run_id", "mode", "word", "cnt", F.lit(0).cast("bigint").alias("wanted"))
+    answer = answer.where(F.col("cnt") > 0).select("run_id", "word", "cnt")
+    every_mode = F.explode(F.array(*map(F.lit, modes))).alias("mode")
+    wanted = answer.select("run_id", every_mode, "word", F.lit(0).cast("bigint").alias("cnt"), F.col("cnt").alias("wanted"))
+    per_word = counted.unionByName(wanted).groupBy("run_id", "mode", "word").agg(F.sum("cnt").alias("cnt"), F.sum("wanted").alias("wanted"))
+    per_mode = per_word.groupBy("run_id", "mode").agg(
+        F.count_if(F.col("cnt") > 0).alias("n_words"), F.sum("cnt").alias("n_tokens"), F.every(F.col("cnt") == F.col("wanted")).alias("same")
     )
-    return per.select("run_id", "mode", "n_words", "n_tokens", (F.col("__all_same") == 1).alias("matches"))
+    by_utf16 = [m for m in modes if tie_break_for_mode(m) == "utf16"]
+    other_order = orders_differ(answer).withColumn("other_order", F.lit(True))
+    reordered = F.col("mode").isin(by_utf16) & F.coalesce("other_order", F.lit(False))
+    found = per_mode.join(other_order, "run_id", "left")
+    return found.select("run_id", "mode", "n_words", "n_tokens", (F.col("same") & ~reordered).alias("matches"))

@@ -120,7 +120,7 @@ def generated_corpus_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs, stems = _inputs(spark, tables_dir)
     words, outcomes = synth.scaled_counts(runs, stems)
     lines = synth.pack_lines(synth.shuffle_tokens(words), runs)
-    found = synth.check_corpus(lines, synth.answer_key(words))
+    found = synth.check_corpus(lines, words)
     modes = F.explode(F.array(*map(F.lit, synth.MODES))).alias("mode")
     wanted = outcomes.where("status = 'ok'").select("run_id", modes)
     return wanted.join(found, ["run_id", "mode"], "left").select(

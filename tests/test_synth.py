@@ -126,6 +126,26 @@ def test_report_and_closed_loop(spark, tables):
     assert {r["n_tokens"] for r in check if r["run_id"] == 111} == {0}
 
 
+def test_closed_loop_reports_what_does_not_match(spark, tables):
+    # Stems with blanks and capitals, and stems that spell letters and marks.
+    check = synthesis.generated_corpus_check(spark, tables).where("run_id IN (105, 106)").collect()
+    assert {(r["run_id"], r["mode"]) for r in check if not r["matches"]} == {(run, mode) for run in (105, 106) for mode in synth.MODES}
+
+
+def test_check_compares_counts_and_order(spark):
+    def check(text, *answer):
+        lines = spark.createDataFrame([(1, text)], "run_id bigint, text string")
+        rows = spark.createDataFrame([(1, w, n) for w, n in answer], "run_id bigint, word string, cnt bigint")
+        return {r["mode"]: r["matches"] for r in synth.check_corpus(lines, rows).collect()}
+
+    assert check("a b a", ("a", 2), ("b", 1), ("c", 0)) == dict.fromkeys(synth.MODES, True)
+    assert check("a b a", ("a", 2), ("b", 2)) == check("a b a", ("a", 2)) == check("a", ("a", 1), ("b", 1)) == dict.fromkeys(synth.MODES, False)
+    assert check("A a", ("A", 1), ("a", 1)) == {"raw": True, "space": True, "normalized": False}
+    # U+FF21 comes before U+20000 by code point, but after it by UTF-16 code unit.
+    assert check("\uff41 \U00020000", ("\uff41", 1), ("\U00020000", 1)) == {"raw": False, "space": False, "normalized": True}
+    assert check("\uff41 \uff41 \U00020000", ("\uff41", 2), ("\U00020000", 1)) == dict.fromkeys(synth.MODES, True)
+
+
 def test_scaled_counts_equal_replayed_rounds(spark, tables):
     scaled = synthesis.scale_to_total(spark, tables).where("run_id IN (102, 104, 113)")
     replayed = scaled.where(synth.scale_count(F.col("cnt0"), F.col("rounds")) != F.col("cnt"))
