@@ -35,6 +35,14 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or where ``df`` has such a column, that name with underscores added."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -74,15 +82,16 @@ def keep_rows(docs: DataFrame, found: DataFrame, mark: Callable[[bytes], bytes |
     repeated = stored(found.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return filter_by_keys(docs, stored(gone), ["doc_id"], keep=False)
-    place, names = docs.columns.index("text"), [*docs.columns, "_mark"]
+    own_mark = free_name(docs, "_mark")
+    place, names = docs.columns.index("text"), [*docs.columns, own_mark]
 
     def run(batches):
         for part in slices(batches):
             marks = [mark(t or b"") for t in part.column(place).cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(marks)], names)
 
-    schema = StructType([*docs.schema.fields, StructField("_mark", found.schema["mark"].dataType)])
+    schema = StructType([*docs.schema.fields, StructField(own_mark, found.schema["mark"].dataType)])
     marked = filter_by_keys(docs, repeated, ["doc_id"], keep=True).mapInArrow(run, schema)
-    kept = filter_by_keys(found.where("kept"), repeated, ["doc_id"], keep=True).withColumnRenamed("mark", "_mark")
-    several = filter_by_keys(marked, stored(kept), ["doc_id", "_mark"], keep=True).dropDuplicates(["doc_id", "_mark"]).drop("_mark")
+    kept = filter_by_keys(found.where("kept"), repeated, ["doc_id"], keep=True).withColumnRenamed("mark", own_mark)
+    several = filter_by_keys(marked, stored(kept), ["doc_id", own_mark], keep=True).dropDuplicates(["doc_id", own_mark]).drop(own_mark)
     return filter_by_keys(docs, stored(gone.unionByName(repeated)), ["doc_id"], keep=False).unionByName(several)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from lexicount.llm.common import attach_groups, id_and_text, keep_rows, shuffle_partitions, slices, stored, table
 
 ENTRY = "bucket int, digest binary, keep_id long, group_size long"
-BUCKETS = 4096
+BUCKETS = 4096  # at least
+TEXTS_PER_BUCKET = 100_000  # about 30 MB of entries in a task
 STORED, DELETE, INSERT = 0, 1, 2  # the order in which a bucket's rows are applied
 
 _NOT_ONE_SPACE = re.compile(rb"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
@@ -201,7 +202,7 @@ def update_index(
     bucket = F.pmod(F.xxhash64("digest"), F.lit(buckets)).cast("int")
     return (
         changes.select(bucket.alias("bucket"), "digest", "keep_id", "group_size", "action")
-        .repartition(min(buckets, shuffle_partitions(changes)), "bucket")
+        .repartition(min(buckets, max(shuffle_partitions(changes), buckets // BUCKETS)), "bucket")
         .sortWithinPartitions("bucket", "action")
         .mapInArrow(_apply_changes, ENTRY)
     )
@@ -211,7 +212,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``doc_id, keep_id, group_size, kept, digest`` for every row of ``docs``;
     of equal texts the smallest id is the one that stays."""
     digests = stored(text_digests(docs, id_col, text_col))
-    groups = stored(update_index(None, digests)).drop("bucket")
+    buckets = max(BUCKETS, digests.count() // TEXTS_PER_BUCKET)
+    groups = stored(update_index(None, digests, buckets=buckets)).drop("bucket")
     return attach_groups(digests, groups, "digest", "group_size").select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "digest"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexicount.llm.common import slices, stored, table
+from lexicount.llm.common import free_name, slices, stored, table
 
 LABELLED_ROWS = 20_000  # most labelled documents that a model learns from
 KEPT_FROM = 0.3  # least score of a text that counts as good
@@ -170,7 +170,8 @@ def train(
 
 
 def with_scores(docs: DataFrame, model: AdditiveModel, score_col: str = "score", text_col: str = "text") -> DataFrame:
-    """``docs`` with one more column: the probability that a text is good."""
+    """``docs`` with one more column: the probability that a text is good. A column of that name is replaced."""
+    docs = docs.drop(score_col)
     place = docs.columns.index(text_col)
 
     def run(batches):
@@ -194,7 +195,8 @@ def label_model(docs: DataFrame, tables_dir: str) -> AdditiveModel:
 
 def drop_poor(docs: DataFrame, model: AdditiveModel, least: float = KEPT_FROM) -> DataFrame:
     """``docs`` without the texts that score below ``least``."""
-    return with_scores(docs, model, "_score").where(F.col("_score") >= least).drop("_score")
+    score = free_name(docs, "_score")
+    return with_scores(docs, model, score).where(F.col(score) >= least).drop(score)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
