@@ -1,5 +1,5 @@
-"""Reports that compare parts of a corpus: phrases, keywords, late lines, and
-what normalising does to word frequencies.
+"""Reports that compare parts of a corpus: phrases, keywords, late lines, line
+lengths, new words, and what normalising does to word frequencies.
 
 Each query takes a SparkSession and a folder of Parquet tables. The ``*_SQL``
 constants state the same results in DuckDB SQL for the tests.
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.paths import path_part
-from ..functions.text import normalized_tokens
+from ..functions.paths import path_ancestors, path_part
+from ..functions.text import normalized_tokens, raw_tokens
 from ..operators.aggregate import corpus_word_counts, counts_all_modes
 from ..operators.dedupe import distinct_by_key
 from ..operators.joins import bounded_broadcast
@@ -167,3 +167,63 @@ NORMALIZED_FREQUENCY_DELTA_SQL = CORPUS_LINES_SQL + (
     "SELECT cnt, sum(raw)::BIGINT AS raw_words, sum(normalized)::BIGINT AS normalized_words,\n"
     "(sum(normalized) - sum(raw))::BIGINT AS delta FROM both_counts GROUP BY cnt"
 )
+
+# --- new words by day ------------------------------------------------------
+
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+
+
+def daily_growth(lines: DataFrame) -> DataFrame:
+    """``day, n_tokens, new_words, total_words``: normalised tokens of each day (UTC) of
+    ``arrived_at``, and how many distinct ones no earlier day had."""
+    checkpoint_root(lines.sparkSession)
+    day = F.date_from_unix_date(F.floor(F.unix_micros("arrived_at") / F.lit(MICROS_PER_DAY)).cast("int"))
+    counts = corpus_word_counts(lines.withColumn("day", day), "normalized", keep=["day"]).checkpoint()
+    # Days without new words still have their tokens.
+    first_days = counts.groupBy("word").agg(F.min("day").alias("day")).groupBy("day").agg(F.count("*").alias("new_words"))
+    days = counts.groupBy("day").agg(F.sum("cnt").alias("n_tokens")).join(first_days, "day", "left")
+    days = days.withColumn("new_words", F.coalesce("new_words", F.lit(0).cast("bigint")))
+    return days.withColumn("total_words", F.sum("new_words").over(Window.orderBy("day")))  # one row for each day
+
+
+def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words each day of arrival added to the corpus's vocabulary."""
+    return daily_growth(read_corpus_lines(spark, tables_dir, keep=["arrived_at"]))
+
+
+VOCABULARY_GROWTH_SQL = CORPUS_LINES_SQL + (
+    f", tokens AS (SELECT word, arrived_at::DATE AS day FROM ({_tokens_sql('normalized')})\n"
+    "  JOIN (SELECT DISTINCT line_id, arrived_at FROM text_lines) USING (line_id)),\n"
+    "firsts AS (SELECT day, count(*) AS n FROM (SELECT word, min(day) AS day FROM tokens GROUP BY word) GROUP BY day)\n"
+    "SELECT day, n_tokens, coalesce(n, 0)::BIGINT AS new_words, sum(coalesce(n, 0)) OVER (ORDER BY day)::BIGINT AS total_words\n"
+    "FROM (SELECT day, count(*)::BIGINT AS n_tokens FROM tokens GROUP BY day) LEFT JOIN firsts USING (day)"
+)
+
+# --- line lengths by folder ------------------------------------------------
+
+# Size of the sketches of lengths; quantiles are then off by about 0.1 % of a folder's lines.
+LENGTH_SKETCH_SIZE = 4096
+
+
+def length_quantiles(lines: DataFrame, size: int = LENGTH_SKETCH_SIZE) -> DataFrame:
+    """``folder, n_lines, p50, p90, p99``: raw tokens per line, for every folder above the files of ``lines``.
+
+    Lines are sketched once, for the folder that holds their file, and the folders
+    above it merge those sketches. NULL texts have length 0.
+    """
+    length = F.coalesce(F.size(raw_tokens("text")), F.lit(0)).cast("bigint")
+    rows = lines.select(F.regexp_replace("path", "/+[^/]*$", "").alias("held_by"), F.when(F.col("text").isNull(), 0).otherwise(length).alias("length"))
+    files = rows.groupBy("held_by").agg(F.count("*").alias("n_lines"), F.kll_sketch_agg_bigint("length", size).alias("sketch"))
+
+    below_host = path_part("held_by")
+    host = F.left("held_by", F.char_length("held_by") - F.char_length(below_host))
+    folders = F.filter(path_ancestors(below_host), lambda f: (f != "") & ~f.endswith("/"))
+    above = files.select(host.alias("host"), F.explode(folders).alias("folder"), "n_lines", "sketch")
+    merged = above.groupBy(F.concat("host", "folder").alias("folder")).agg(F.sum("n_lines").alias("n_lines"), F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+    quantiles = [F.kll_sketch_get_quantile_bigint("sketch", F.lit(q / 100)).alias(f"p{q}") for q in (50, 90, 99)]
+    return merged.select("folder", "n_lines", *quantiles)
+
+
+def line_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line lengths in every folder of the corpus, at every level."""
+    return length_quantiles(read_corpus_lines(spark, tables_dir))

@@ -8,6 +8,8 @@ counting job starts from the same visible lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,21 +45,22 @@ def visible_rows(lines: DataFrame) -> DataFrame:
     return lines.where(~is_hidden_path("path"))
 
 
-def corpus_lines(lines: DataFrame) -> DataFrame:
+def corpus_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``line_id`` of a visible file, with a leading
     U+FEFF removed from line 1.  NULL text stays NULL (it has no tokens).
+    ``keep`` names further columns to keep.
 
     The hidden-file filter runs first so that it reaches the Parquet scan;
     the copy check then only looks at the ids of visible rows.
     """
-    visible = visible_rows(lines.select(*LINE_COLUMNS))
+    visible = visible_rows(lines.select(*LINE_COLUMNS, *keep))
     once = spread(distinct_by_key(visible, "line_id"), scan=lines)
     return once.withColumn("text", strip_leading_bom("text", F.col("line_no") == 1))
 
 
-def read_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_corpus_lines(spark: SparkSession, tables_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Visible corpus lines of the ``text_lines`` table in ``tables_dir``."""
-    return corpus_lines(load_table(spark, tables_dir, "text_lines"))
+    return corpus_lines(load_table(spark, tables_dir, "text_lines"), keep)
 
 
 def document_lines(documents: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def _cell(v) -> str:
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
         items = v.tolist() if hasattr(v, "tolist") else list(v)
         return "[" + "\x1f".join(_cell(x) for x in items) + "]"
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.date)):
         ts = pd.Timestamp(v)
         ts = ts.tz_localize("UTC") if ts.tzinfo is None else ts.tz_convert("UTC")
         return ts.isoformat()

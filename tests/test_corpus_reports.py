@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
 from compare import assert_same, duck_over_tables
 from lexicount.plans import corpus_reports as cr
+from lexicount.plans.known_counts import COUNTS_KNOWN_AT_ARRIVAL_SQL, counts_known_at_arrival
+from lexicount.plans.misspellings import MISSPELLING_CANDIDATES_SQL, misspelling_candidates
+from lexicount.sources.corpus import read_corpus_lines
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
@@ -19,8 +23,11 @@ from lexicount.plans import corpus_reports as cr
         (cr.late_line_report, cr.LATE_LINE_REPORT_SQL),
         (cr.normalized_frequency_delta, cr.NORMALIZED_FREQUENCY_DELTA_SQL),
         (cr.corpus_keywords, cr.CORPUS_KEYWORDS_SQL),
+        (cr.vocabulary_growth, cr.VOCABULARY_GROWTH_SQL),
+        (counts_known_at_arrival, COUNTS_KNOWN_AT_ARRIVAL_SQL),
+        (misspelling_candidates, MISSPELLING_CANDIDATES_SQL),
     ],
-    ids=["word_pair_count", "late_line_report", "normalized_frequency_delta", "corpus_keywords"],
+    ids=lambda v: getattr(v, "__name__", ""),
 )
 def test_matches_duckdb_sql(spark, data_root, folder, query, sql):
     tables = os.path.join(data_root, folder)
@@ -49,3 +56,36 @@ def test_late_lines_across_blocks(spark, lines_per_block):
     )
     got = {r["line_id"]: r["late_us"] // 60_000_000 for r in cr.late_lines(lines, lines_per_block=lines_per_block).collect()}
     assert got == {1: 200, 3: 300}
+
+
+def test_line_lengths_of_every_folder(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    lengths = {}
+    for r in read_corpus_lines(spark, tables).collect():
+        scheme, _, rest = r["path"].partition("://")
+        host, *folders = rest.split("/")[:-1]
+        for depth in range(1, len(folders) + 1):
+            lengths.setdefault(f"{scheme}://{'/'.join([host, *folders[:depth]])}", []).append(len(re.findall(r"[^ \t\n\r\f]+", r["text"] or "")))
+    got = {r["folder"]: r for r in cr.line_length_quantiles(spark, tables).collect()}
+    assert {f: r["n_lines"] for f, r in got.items()} == {f: len(v) for f, v in lengths.items()}
+    for folder, r in got.items():
+        own = lengths[folder]
+        for q in (50, 90, 99):
+            value = r[f"p{q}"]
+            assert value in own
+            assert sum(v < value for v in own) <= (q / 100 + 0.005) * len(own)
+            assert sum(v <= value for v in own) >= (q / 100 - 0.005) * len(own)
+
+
+def test_line_lengths_of_plain_paths(spark):
+    lines = spark.createDataFrame([("/f", "a"), ("/x//y/f", "a b"), ("x/f", None), ("s3://h/f", "a")], "path string, text string")
+    got = sorted(map(tuple, cr.length_quantiles(lines).collect()))
+    assert got == [("/x", 1, 2, 2, 2), ("/x//y", 1, 2, 2, 2), ("x", 1, 0, 0, 0)]
+    assert cr.length_quantiles(lines.limit(0)).count() == 0
+
+
+def test_days_without_new_words_are_listed(spark):
+    day = dt.datetime(2026, 1, 1, 23, 59, 59)
+    rows = [(day, "a b"), (day + dt.timedelta(seconds=1), "B!"), (day + dt.timedelta(days=3), "c a"), (day + dt.timedelta(days=9), None)]
+    got = cr.daily_growth(spark.createDataFrame(rows, "arrived_at timestamp, text string"))
+    assert sorted((r["day"].day, r["n_tokens"], r["new_words"], r["total_words"]) for r in got.collect()) == [(1, 2, 2, 2), (2, 1, 0, 2), (4, 2, 1, 3)]
