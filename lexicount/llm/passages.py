@@ -16,9 +16,11 @@ rows, and other texts under the same id, never remove each other's words.
 
 from __future__ import annotations
 
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,10 @@ from lexicount.llm.fm_index import FmIndex
 WINDOW_WORDS = 50
 GRAM_WORDS = 10
 TEXTS_AT_ONCE = 64
+BYTES_AT_ONCE = 4 << 20  # hashing takes about 27 times as much memory
 PASSAGES_AT_ONCE = 20_000  # about 1.4 million words in one index
 
+_SPACE_BYTE = re.compile(rb"[\x09-\x0D\x20]")
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _CODES = np.where(_SPACE, 0, np.random.default_rng(11).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)).astype(np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -41,7 +45,19 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte of each word of a text."""
+    """Hash and first byte of each word of a text, which is read in pieces that end between words."""
+    found, at = [], 0
+    while not found or at < len(text):
+        space = _SPACE_BYTE.search(text, at + BYTES_AT_ONCE)
+        end = space.start() if space else len(text)
+        hashes, starts = _piece_hashes(text[at:end])
+        found.append((hashes, starts + at))
+        at = end
+    hashes, starts = zip(*found)
+    return np.concatenate(hashes), np.concatenate(starts)
+
+
+def _piece_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(text, np.uint8)
     space = _SPACE[data]
     starts = np.flatnonzero(~space & np.append(True, space[:-1])) if len(data) else np.zeros(0, np.int64)
@@ -72,12 +88,21 @@ def hash_spans(words: np.ndarray, length: int) -> np.ndarray:
     return _spans(words, length, lambda a, b: _mixed(a * _ODD + b))
 
 
+def _few_texts(batches):
+    """Slices of a limited number of texts and, unless one alone is longer, about ``BYTES_AT_ONCE``."""
+    for part in slices(batches, TEXTS_AT_ONCE):
+        blocks = np.cumsum(pc.binary_length(part.column(2)).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), part.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield part.slice(start, end - start)
+
+
 def gram_runs(texts: DataFrame, window: int) -> DataFrame:
     """``gram, row, doc_id, first, windows``: from which word on how many windows have that least gram."""
     gram = min(GRAM_WORDS, window)
 
     def run(batches):
-        for part in slices(batches, TEXTS_AT_ONCE):
+        for part in _few_texts(batches):
             batch = part.column(2).cast(pa.binary()).to_pylist()
             words, starts = word_hashes(b" ".join(batch))
             if len(words) < window:
@@ -104,7 +129,7 @@ def shared_passages(texts: DataFrame, window: int) -> DataFrame:
     """``gram, row, doc_id, first, words``: codes of the words around each gram that several documents have."""
     same = Window.partitionBy("gram")
     runs = gram_runs(texts, window).withColumn("shared", F.min("doc_id").over(same) < F.max("doc_id").over(same)).where("shared")
-    places = runs.groupBy("row").agg(F.collect_set(F.struct("gram", "first", "windows")).alias("places"))
+    places = runs.groupBy("row", "doc_id").agg(F.collect_set(F.struct("gram", "first", "windows")).alias("places"))
 
     def cut(batches):
         for part in slices(batches):
@@ -122,7 +147,7 @@ def shared_passages(texts: DataFrame, window: int) -> DataFrame:
                 [*map(pa.array, numbers, types), lists], ["gram", "row", "doc_id", "first", "words"]
             )
 
-    found = texts.join(places, "row").select("row", "doc_id", "text", "places")
+    found = texts.join(places, ["row", "doc_id"]).select("row", "doc_id", "text", "places")
     return found.mapInArrow(cut, "gram long, row long, doc_id long, first int, words array<int>")
 
 
@@ -140,7 +165,7 @@ def _repeated(parts: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
     texts = [np.frombuffer(w, np.int32).astype(np.int64) for w in known]
     first_docs = FmIndex(texts, smallest, window).matches(texts)
 
-    rows, starts, ends = [], [], []
+    rows, ids, starts, ends = [], [], [], []
     for row, doc, first, text in zip(passages.column("row").to_pylist(), docs, passages.column("first").to_pylist(), own):
         hit = np.flatnonzero(first_docs[text] < doc)
         if len(hit):
@@ -148,11 +173,13 @@ def _repeated(parts: list[pa.RecordBatch], window: int) -> pa.RecordBatch:
             starts += (first + hit[np.append(0, gaps + 1)]).tolist()
             ends += (first + hit[np.append(gaps, len(hit) - 1)] + window).tolist()
             rows += [row] * (len(gaps) + 1)
-    return pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), *(pa.array(c, pa.int32()) for c in (starts, ends))], ["row", "start", "end"])
+            ids += [doc] * (len(gaps) + 1)
+    columns = [pa.array(rows, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
+    return pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "start", "end"])
 
 
 def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
-    """``row, start, end``: ranges of words to remove; they may overlap."""
+    """``row, doc_id, start, end``: ranges of words to remove; they may overlap."""
 
     def compare(batches):
         held, rows = [], 0
@@ -170,14 +197,14 @@ def repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
 
     passages = shared_passages(texts, window)
     dealt = passages.repartition(shuffle_partitions(passages), "gram").sortWithinPartitions("gram")
-    return dealt.mapInArrow(compare, "row long, start int, end int")
+    return dealt.mapInArrow(compare, "row long, doc_id long, start int, end int")
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: each text's remaining words, joined by one space."""
     texts = id_and_text(docs, id_col, text_col).withColumn("row", F.xxhash64("doc_id", "text"))
     # An id's repeated rows give repeated ranges, at most one set for each row.
-    ranges = repeated_ranges(texts, window).distinct().groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = repeated_ranges(texts, window).distinct().groupBy("row", "doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def remove(batches):
         for part in slices(batches):
@@ -194,7 +221,7 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, id_col: str = "
             columns = [part.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "kept"])
 
-    joined = texts.join(ranges, "row", "left").select("doc_id", "text", "ranges")
+    joined = texts.join(ranges, ["row", "doc_id"], "left").select("doc_id", "text", "ranges")
     return joined.mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
 
 

@@ -7,6 +7,7 @@ import string
 import time
 
 import numpy as np
+import pytest
 
 from lexicount.llm import html_text, language, neighbours, packing, passages, quality, secrets
 from lexicount.llm.byte_bpe import read_vocabulary
@@ -102,6 +103,16 @@ def test_packing_covers_every_token_once(spark):
     assert all(n <= 1024 and n & (n - 1) == 0 for n in sizes.values())
 
 
+@pytest.mark.parametrize("text", [b"", b" ", b"word", b" ab  cd\te\n", b"a b " * 9 + b"x" * 30 + b" end "])
+def test_words_are_hashed_alike_in_any_pieces(monkeypatch, text):
+    hashes, starts = passages.word_hashes(text)
+    assert [text[s:].split()[0] for s in starts] == text.split()
+    for size in (1, 2, 7):
+        monkeypatch.setattr(passages, "BYTES_AT_ONCE", size)
+        pieces = passages.word_hashes(text)
+        assert pieces[0].tolist() == hashes.tolist() and pieces[1].tolist() == starts.tolist()
+
+
 def test_repeated_passages_against_brute_force(spark):
     rng = np.random.default_rng(2)
     texts = [(i, " ".join(rng.choice(["a", "b"], rng.integers(0, 40)))) for i in range(40)] + [(50, None), (51, "a b " * 9), (51, "a b " * 9)]
