@@ -29,11 +29,11 @@ KEPT_FROM = 0.3  # least score of a text that counts as good
 FEATURES = (
     "words", "word_length", "distinct_words", "repeated_next", "upper_case", "digits", "spaces", "line_ends",
     "stops", "calls", "signs", "bars", "other_marks", "beyond_ascii", "entropy",
-)
+)
 _GROUPS = (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\r\n", b".,;:", b"!?", b"#$%&*@^~", b"|<>{}[]\\", b"\"'()+-/=_`",
     bytes(range(128, 256)),
-)
+)
 _IN_GROUP = np.array([[b in group for b in range(256)] for group in _GROUPS], np.float64)
 
 

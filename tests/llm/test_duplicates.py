@@ -26,7 +26,7 @@ def test_exact_duplicates_of_odd_rows(spark):
     found = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in exact_dedup.duplicate_groups(frame(spark, texts)).collect()}
     assert found == {
         (5, 3, 2, False), (3, 3, 2, True), (9, 9, 1, True), (1, 1, 2, True), (2, 1, 2, False), (4, 4, 2, True), (7, 6, 2, False), (6, 6, 2, True),
-    }
+    }
     assert exact_dedup.duplicate_groups(frame(spark, texts).limit(0)).count() == 0
     kept = exact_dedup.drop_duplicates(frame(spark, texts))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 6, 9] and kept.columns == DOCS.replace(",", "").split()[::2]
