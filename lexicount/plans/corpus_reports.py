@@ -23,13 +23,18 @@ from .corpus_counts import CORPUS_LINES_SQL, TOKENIZE_NORMALIZED_SQL, _counts_sq
 # --- two-word phrases ------------------------------------------------------
 
 
-def pair_counts(lines: DataFrame) -> DataFrame:
-    """``first_word, second_word, cnt`` over neighbouring normalised tokens of a line."""
+def neighbouring_words(lines: DataFrame) -> DataFrame:
+    """``first_word, second_word``: each two neighbouring normalised tokens of a line."""
     # A filter on the number of tokens would move below the projection and clean every line twice.
     tokens = lines.select(normalized_tokens("text").alias("t"))
     n_pairs = F.greatest(F.size("t") - 1, F.lit(0))
     follows = F.arrays_zip(F.slice("t", F.lit(1), n_pairs).alias("first_word"), F.slice("t", F.lit(2), n_pairs).alias("second_word"))
-    return tokens.select(F.inline(follows)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("cnt"))
+    return tokens.select(F.inline(follows))
+
+
+def pair_counts(lines: DataFrame) -> DataFrame:
+    """``first_word, second_word, cnt`` over neighbouring normalised tokens of a line."""
+    return neighbouring_words(lines).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def ranked_pairs(lines: DataFrame) -> DataFrame:

@@ -3,66 +3,101 @@
 Two different words are linked once, however often they stand next to each other. A word
 ranks high if many words that are linked to little else are linked to it.
 
+A corpus has far more links than words. So links name words by 64-bit ids, are dealt out and stored
+once, by word, and stay where they are: in each step only the scores move.
+
 Words without links share one score, which follows from their number, so
-only linked words are iterated. The steps end when no score changes by more than ``tolerance`` times the
-least possible score: then each score is right to within that share of itself.
+only linked words are iterated. The steps end when every score is known to be within ``tolerance`` of
+the exact one, as a share of itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import count
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregate import corpus_word_counts
 from ..operators.joins import broadcast_within
 from ..session import checkpoint_root
 from ..sources.corpus import read_corpus_lines
-from .corpus_reports import pair_counts
+from .corpus_reports import neighbouring_words
 
 DAMPING = 0.85
 
+# Scores are broadcast as rows of two numbers, some 80 bytes each in memory.
+MAX_BROADCAST_SCORES = 8_000_000
+
+
+def word_id(word: Column | str, seed: int = 0) -> Column:
+    """A 64-bit id of ``word``; ``distinct_seed`` finds a seed that gives each word its own."""
+    return F.xxhash64(F.lit(seed), word)
+
+
+def distinct_seed(words: DataFrame) -> int:
+    """The first seed for which no two of the distinct ``words`` share an id."""
+    shared = lambda seed: words.groupBy(word_id("word", seed)).count().where("count > 1")
+    return next(seed for seed in count() if shared(seed).isEmpty())
+
+
+def neighbour_links(lines: DataFrame, seed: int = 0) -> DataFrame:
+    """``id, linked``: the ids of each pair of different neighbouring words, once in either direction."""
+    pairs = neighbouring_words(lines).select(word_id("first_word", seed).alias("a"), word_id("second_word", seed).alias("b"))
+    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    either = [F.struct(F.col(a).alias("id"), F.col(b).alias("linked")) for a, b in ("ab", "ba")]
+    return pairs.select(F.inline(F.array(*either)))
+
 
-def neighbour_links(lines: DataFrame) -> DataFrame:
-    """``word, linked``: each pair of different neighbouring words, once in either direction."""
-    pairs = pair_counts(lines).where("first_word <> second_word")
-    either = [F.struct(F.col(a).alias("word"), F.col(b).alias("linked")) for a, b in (("first_word", "second_word"), ("second_word", "first_word"))]
-    return pairs.select(F.inline(F.array(*either))).distinct()
+def _stored_by_word(links: DataFrame) -> DataFrame:
+    """``links`` written to the checkpoint folder in the order of their words, so that each
+    task reads all links of its words. Those of a very common word may fill many tasks."""
+    folder = f"{checkpoint_root(links.sparkSession)}/word-links-{uuid4().hex}"
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links.repartitionByRange(parts, "id", "linked").sortWithinPartitions("id").write.parquet(folder)
+    return links.sparkSession.read.schema(links.schema).parquet(folder)
 
 
-def link_rank(words: DataFrame, links: DataFrame, tolerance: float = 0.0005) -> DataFrame:
-    """``word, n_links, score`` for each ``word`` of ``words``, from ``links`` (``word, linked``, in both directions).
+def link_rank(words: DataFrame, links: DataFrame, tolerance: float = 0.0005, seed: int = 0) -> DataFrame:
+    """``word, n_links, score`` for each ``word`` of ``words``, from ``links`` (``id, linked``, in both directions;
+    ids by ``word_id`` with ``seed``).
 
     Each step is written to the checkpoint folder, so a lost executor repeats one step at most.
     """
-    checkpoint_root(words.sparkSession)
-    degrees = links.groupBy("word").agg(F.count("*").alias("n_links"))
-    known = words.join(degrees, "word", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("bigint"))).checkpoint()
+    links = _stored_by_word(links)
+    degrees = links.groupBy("id").agg(F.count("*").alias("n_links"))
+    known = words.select("word", word_id("word", seed).alias("id")).join(degrees, "id", "left")
+    known = known.withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("bigint"))).checkpoint()
     n_words, n_alone, n_links = known.agg(F.count("*"), F.count_if(F.col("n_links") == 0), F.coalesce(F.sum("n_links"), F.lit(0))).first()
     # A word without links spreads its score over all words, so the sum of those scores is a geometric series.
     least = (1 - DAMPING) / (n_words - DAMPING * n_alone) if n_words else 0.0
-    linked = known.where("n_links > 0")
 
     # Without damping, scores would be in proportion to the number of links: a good start.
-    start = F.lit(least) + DAMPING * F.col("n_links") / F.lit(max(n_links, 1))
-    scores = linked.select("word", "n_links", start.alias("score"), start.alias("next"), start.alias("previous"))
-    links = links.checkpoint()
-    change, weight = float("inf") if n_links else 0.0, 1.0
-    while change > tolerance * least:
-        shares = broadcast_within(scores.select("word", (F.col("next") / F.col("n_links")).alias("share")), n_words - n_alone)
-        kept = scores.select("word", "n_links", F.col("next").alias("old"), F.col("previous").alias("older"))
-        given = links.join(shares, "word").select(F.col("linked").alias("word"), "share")
-        sums = given.unionByName(kept, allowMissingColumns=True).groupBy("word").agg(*[F.sum(c).alias(c) for c in ("share", "n_links", "old", "older")])
-        sums = sums.select("word", "n_links", "old", "older", (F.lit(least) + DAMPING * F.col("share")).alias("score"))
-        # Links go both ways, so Chebyshev's weights apply: some 30 steps do, whatever the network.
+    undamped = F.col("n_links") / F.lit(max(n_links, 1))
+    start = F.lit(least) + DAMPING * undamped
+    scores = known.where("n_links > 0").select("id", "n_links", start.alias("score"), start.alias("next"), start.alias("previous"))
+    error, weight = float("inf") if n_links else 0.0, 1.0
+    while error > tolerance:
+        shares = scores.select(F.col("id").alias("from"), (F.col("next") / F.col("n_links")).alias("share"))
+        shares = broadcast_within(shares, n_words - n_alone, MAX_BROADCAST_SCORES)
+        given = links.join(shares, F.col("linked") == F.col("from")).groupBy("id").agg(F.sum("share").alias("share"))
+        ahead_of = scores.select("id", "n_links", F.col("next").alias("old"), F.col("previous").alias("older"))
+        sums = given.join(ahead_of, "id").select("id", "n_links", "old", "older", (F.lit(least) + DAMPING * F.col("share")).alias("score"))
+        # Chebyshev's weights apply to such links: some 20 steps do, whatever the network.
         ahead = F.col("older") + weight * (F.col("score") - F.col("older"))
-        scores = sums.select("word", "n_links", "score", ahead.alias("next"), F.col("old").alias("previous")).checkpoint()
-        change = scores.agg(F.max(F.abs(F.col("score") - F.col("previous")))).first()[0]
+        scores = sums.select("id", "n_links", "score", ahead.alias("next"), F.col("old").alias("previous")).checkpoint()
+        # If a step changes no score by more than c times its undamped one, none is further than c * 0.85 / 0.15 times that from the exact one.
+        change, lowest = scores.agg(F.max(F.abs(F.col("score") - F.col("previous")) / undamped), F.min(F.col("score") / undamped)).first()
+        error = change * DAMPING / (1 - DAMPING) / lowest
         weight = 1 / (1 - DAMPING**2 * (weight / 4 if weight > 1 else 1 / 2))
-    alone = known.where("n_links = 0").withColumn("score", F.lit(least))
-    return scores.select("word", "n_links", "score").unionByName(alone)
+    ranked = known.join(scores.select("id", "score"), "id", "left")
+    return ranked.select("word", "n_links", F.coalesce("score", F.lit(least)).alias("score"))
 
 
 def word_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every normalised word of the corpus, ranked by its links to neighbouring words."""
     lines = read_corpus_lines(spark, tables_dir)
-    return link_rank(corpus_word_counts(lines, "normalized").select("word"), neighbour_links(lines))
+    words = corpus_word_counts(lines, "normalized").select("word").checkpoint()
+    seed = distinct_seed(words)
+    return link_rank(words, neighbour_links(lines, seed), seed=seed)
