@@ -191,28 +191,23 @@ def top_k_per_group(
     group_col: str,
     k: int,
     tie_break: str = "utf16",
-    salts: int = 32,
+    salts: int = 1,
 ) -> DataFrame:
     """The ``k`` highest-count words of every group: ``group, rank, word, cnt``,
     ranked by count descending, then word in ``tie_break`` order.
 
-    A group may hold a large share of all rows (one hot file), so ranking is
-    done in two rounds: first within (group, salt) slices, where the salt is
-    a hash of the word, keeping at most ``k`` rows per slice; then within
-    the group over at most ``k * salts`` survivors.  The group's true top k
-    is always among the slices' top k, so the result is exact, and no window
-    partition ever holds more than one slice of a group.
+    A group may hold a large share of all rows (one hot file).  Spark applies
+    such a limit within each partition before it brings a group together, so
+    at most ``k`` rows of each partition meet in one task.  With very many
+    partitions, ``salts`` above 1 ranks slices of each group first, cut by a
+    hash of the word; the group's true top k is always among theirs.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    keyed = counts.select(
-        group_col, "word", "cnt",
-        word_order_key("word", tie_break).alias("__key"),
-        F.pmod(F.xxhash64("word"), F.lit(salts)).alias("__salt"),
-    )
-    order = [F.col("cnt").desc(), F.col("__key").asc()]
-    in_slice = Window.partitionBy(group_col, "__salt").orderBy(*order)
-    survivors = keyed.withColumn("__r", F.row_number().over(in_slice)).where(F.col("__r") <= k)
+    order = [F.col("cnt").desc(), word_order_key("word", tie_break).asc()]
+    if salts > 1:
+        in_slice = Window.partitionBy(group_col, F.pmod(F.xxhash64("word"), F.lit(salts))).orderBy(*order)
+        counts = counts.withColumn("__r", F.row_number().over(in_slice)).where(F.col("__r") <= k)
     in_group = Window.partitionBy(group_col).orderBy(*order)
-    ranked = survivors.withColumn("rank", F.row_number().over(in_group)).where(F.col("rank") <= k)
+    ranked = counts.withColumn("rank", F.row_number().over(in_group)).where(F.col("rank") <= k)
     return ranked.select(group_col, F.col("rank").cast("bigint").alias("rank"), "word", "cnt")

@@ -19,6 +19,8 @@ from ..operators.aggregate import (
     counts_all_modes,
     frequency_of_frequencies,
 )
+from ..operators.ids import distinct_seed, text_id
+from ..operators.joins import bounded_broadcast
 from ..operators.ranking import (
     flatten_groups,
     group_in_parts,
@@ -409,9 +411,14 @@ TOP_WORDS_PER_FILE = 10
 def top_words_per_file(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS_PER_FILE) -> DataFrame:
     """``path, rank, word, cnt``: the ``k`` most frequent raw words of every
     visible file, ties broken by UTF-16 code-unit order.  A top-k report, so
-    the limit is the feature; the hot file is ranked in salted slices."""
-    per_file = count_words(words(_lines(spark, tables_dir), "raw", keep=("path",)), ["path"])
-    return top_k_per_group(per_file, "path", k, "utf16")
+    the limit is the feature; the hot file is cut to it in every partition first."""
+    lines = _lines(spark, tables_dir)
+    # Paths are long, and each would be held in memory once for every word of its file.
+    files = lines.select("path").distinct().checkpoint()
+    seed = distinct_seed(files, "path")
+    per_file = count_words(words(lines.withColumn("file", text_id("path", seed)), "raw", keep=("file",)), ["file"])
+    side, _ = bounded_broadcast(files.withColumn("file", text_id("path", seed)))
+    return top_k_per_group(per_file, "file", k, "utf16").join(side, "file").select("path", "rank", "word", "cnt")
 
 
 TOP_WORDS_PER_FILE_SQL = CORPUS_LINES_SQL + (

@@ -13,13 +13,13 @@ the exact one, as a share of itself.
 
 from __future__ import annotations
 
-from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregate import corpus_word_counts
+from ..operators.ids import distinct_seed, text_id
 from ..operators.joins import broadcast_within
 from ..session import checkpoint_root
 from ..sources.corpus import read_corpus_lines
@@ -31,20 +31,9 @@ DAMPING = 0.85
 MAX_BROADCAST_SCORES = 8_000_000
 
 
-def word_id(word: Column | str, seed: int = 0) -> Column:
-    """A 64-bit id of ``word``; ``distinct_seed`` finds a seed that gives each word its own."""
-    return F.xxhash64(F.lit(seed), word)
-
-
-def distinct_seed(words: DataFrame) -> int:
-    """The first seed for which no two of the distinct ``words`` share an id."""
-    shared = lambda seed: words.groupBy(word_id("word", seed)).count().where("count > 1")
-    return next(seed for seed in count() if shared(seed).isEmpty())
-
-
 def neighbour_links(lines: DataFrame, seed: int = 0) -> DataFrame:
     """``id, linked``: the ids of each pair of different neighbouring words, once in either direction."""
-    pairs = neighbouring_words(lines).select(word_id("first_word", seed).alias("a"), word_id("second_word", seed).alias("b"))
+    pairs = neighbouring_words(lines).select(text_id("first_word", seed).alias("a"), text_id("second_word", seed).alias("b"))
     pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     either = [F.struct(F.col(a).alias("id"), F.col(b).alias("linked")) for a, b in ("ab", "ba")]
     return pairs.select(F.inline(F.array(*either)))
@@ -61,13 +50,13 @@ def _stored_by_word(links: DataFrame) -> DataFrame:
 
 def link_rank(words: DataFrame, links: DataFrame, tolerance: float = 0.0005, seed: int = 0) -> DataFrame:
     """``word, n_links, score`` for each ``word`` of ``words``, from ``links`` (``id, linked``, in both directions;
-    ids by ``word_id`` with ``seed``).
+    ids by ``text_id`` with ``seed``).
 
     Each step is written to the checkpoint folder, so a lost executor repeats one step at most.
     """
     links = _stored_by_word(links)
     degrees = links.groupBy("id").agg(F.count("*").alias("n_links"))
-    known = words.select("word", word_id("word", seed).alias("id")).join(degrees, "id", "left")
+    known = words.select("word", text_id("word", seed).alias("id")).join(degrees, "id", "left")
     known = known.withColumn("n_links", F.coalesce("n_links", F.lit(0).cast("bigint"))).checkpoint()
     n_words, n_alone, n_links = known.agg(F.count("*"), F.count_if(F.col("n_links") == 0), F.coalesce(F.sum("n_links"), F.lit(0))).first()
     # A word without links spreads its score over all words, so the sum of those scores is a geometric series.
@@ -99,5 +88,5 @@ def word_link_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every normalised word of the corpus, ranked by its links to neighbouring words."""
     lines = read_corpus_lines(spark, tables_dir)
     words = corpus_word_counts(lines, "normalized").select("word").checkpoint()
-    seed = distinct_seed(words)
+    seed = distinct_seed(words, "word")
     return link_rank(words, neighbour_links(lines, seed), seed=seed)

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from lexicount.operators.aggregate import corpus_word_counts
-from lexicount.plans.word_links import distinct_seed, link_rank, neighbour_links, word_id
+from lexicount.operators.ids import distinct_seed, text_id
+from lexicount.plans.word_links import link_rank, neighbour_links
 
 
 def exact(words: list[str], links: set[tuple[str, str]]) -> dict[str, tuple[int, float]]:
@@ -47,8 +48,8 @@ def test_links_are_pairs_of_numbers(spark):
     """Links outnumber words by far, so they must not repeat the words' text."""
     lines = spark.createDataFrame([("b a, a B",), ("a c",)], "text string")
     words = spark.createDataFrame([("a",), ("b",), ("c",)], "word string")
-    seed = distinct_seed(words)
+    seed = distinct_seed(words, "word")
     links = neighbour_links(lines, seed)
     assert [t for _, t in links.dtypes] == ["bigint", "bigint"]
-    ids = {r["id"]: r["word"] for r in words.select("word", word_id("word", seed).alias("id")).collect()}
+    ids = {r["id"]: r["word"] for r in words.select("word", text_id("word", seed).alias("id")).collect()}
     assert sorted((ids[a], ids[b]) for a, b in links.collect()) == [("a", "b"), ("a", "c"), ("b", "a"), ("c", "a")]
